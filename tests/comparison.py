@@ -19,30 +19,34 @@ def run_sql(folder, statement):
         for name in TABLES:
             path = Path(folder) / f"{name}.parquet"
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result, *columns):
     """The rows of a DataFrame or Arrow table as sorted tuples, nulls first, with times as naive UTC."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _arrow(result)
     values = (table[name].to_pylist() for name in columns or table.column_names)
     return sorted((tuple(map(_plain, row)) for row in zip(*values)), key=_sort_key)
 
 
 def assert_same_rows(actual, expected):
     """Both hold the same rows in any order. Floating-point numbers may differ in their last digits."""
-    actual, expected = (sorted(rows, key=_sort_key) if isinstance(rows, list) else rows_of(rows) for rows in (actual, expected))
+    actual = rows_of(actual)
+    expected = sorted(expected, key=_sort_key) if isinstance(expected, list) else rows_of(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_matches, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(spark, query, folder):
-    """The query gives the columns, types and rows of its defining SQL. Returns the number of rows."""
-    actual, expected = query(spark, str(folder)).toArrow(), run_sql(folder, defining_sql(query))
+def assert_matches_sql(result, query, folder):
+    """The result has the columns, types and rows that the query's defining SQL gives for the tables in `folder`."""
+    actual, expected = _arrow(result), run_sql(folder, defining_sql(query))
     assert _described(actual.schema) == _described(expected.schema)
     assert_same_rows(actual, expected)
-    return actual.num_rows
+
+
+def _arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
 
 
 def _described(schema):

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.builders import awkward_tables, write_dataset
 from tillflow import Lake, build_session
 
 
@@ -27,6 +28,26 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sample(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample(data_root):
+    return f"{data_root}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillflow.functions.times import utc_date
+from tillflow.models.anomalies import learn_norms
 from tillflow.operators.events import combine_history, stack
 from tillflow.operators.products import category_history
 from tillflow.operators.sketches import daily_audience_sketches
@@ -38,6 +39,11 @@ def store_audience_sketches(lake: Lake, views: DataFrame) -> None:
         table.rewrite(months, lambda stored: stored.join(sketches, "view_date", "anti").unionByName(sketches))
 
 
+def store_sale_norms(lake: Lake, sales: DataFrame) -> None:
+    """Learn `sale_norms` anew. A running scoring job picks them up with its next batch."""
+    lake.table("sale_norms").replace(learn_norms(sales))
+
+
 def _history_rows(history: Table, records: Mapping[str, DataFrame]) -> DataFrame:
     """The records with all of the table's columns, also those of kinds that are not among them."""
     return history.clustered(stack(combine_history(records), no_rows(history.spark, history.layout.columns)))

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.models.anomalies import learn_norms
+from tillflow.maintenance.history import store_sale_norms
 from tillflow.operators import alerts
 from tillflow.operators.events import parse_events, stack
 from tillflow.plans.periods import FEED_DAY_STARTS
@@ -119,7 +119,7 @@ def stream_platform_silence(spark: SparkSession, folder: str) -> DataFrame:
 def sale_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from history what is normal for each product and customer, and score the live sales against it."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark)
-    lake.table("sale_norms").replace(learn_norms(data.sales.read()))
+    store_sale_norms(lake, data.sales.read())
     jobs.sale_scoring_job(data.topic, lake).catch_up()
     return lake.read("sale_scores")
 

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.session import is_local
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared folder that `spark.checkpoint.dir` names."""
@@ -40,7 +42,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.split("[")[0] != "local":
+    if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
     return context.getCheckpointDir()
