@@ -112,8 +112,9 @@ class _AwkwardMaker:
         "product_name": ["desk"] * 5 + ["lamp", "lamp", "Lamp", "", '27" screen \\ é', "\U0001f9f8", "ｚ\nline", None],
         "category": ["home", "home", "home", "tech", "", None],
         "quantity": [1, 1, 2, 3, 5, 12, 0, -1, None],
-        "unit_price": [1.005, 2.675, 0.335, 10.0, 10.0, 1500.0, 1500.005, 0.0, None, math.nan],
-        "total": [1.005, 5.35, 10.0, 20.0, 1500.0, 3000.0, 3000.004, 5000.0, 1.25e7, 0.0, 0.001, -2.675, None, math.inf],
+        "unit_price": [1.005, 2.675, 0.335, 10.0, 10.0, 1500.0, 1500.005, 0.0, None, math.nan, math.inf],
+        "total": [1.005, 5.35, 10.0, 20.0, 1500.0, 3000.0, 3000.004, 5000.0, 1.25e7, 0.0, 0.001, -2.675] * 2
+        + [None, math.nan, math.inf, -math.inf],
         "customer_id": ["c1"] * 6 + ["c2", "c2", "c3", "c4", "c5", "C1", "", None, None],
         "region": ["north", "south", "", None],
         "payment_method": ["card", "cash", None],

@@ -1,6 +1,7 @@
 """Money arrives and leaves as doubles, and is added up in whole cents.
 
-Integer sums are exact, so a result does not depend on how rows were partitioned or batched.
+Integer sums are exact, so a result does not depend on how rows were partitioned or batched. NaN and infinite
+values are no amounts and count as null.
 """
 
 import math
@@ -12,12 +13,14 @@ from tillflow.functions.columns import ColumnOrName, as_column
 
 
 def finite(amount: ColumnOrName) -> Column:
-    """The amount, or null if it is NaN or infinite.
+    """The amount, or null if it is NaN or infinite."""
+    return F.when(exceeds(amount, -math.inf), as_column(amount))
 
-    Spark sees through `if` in a filter, so comparisons with the result still reach the file scan.
-    """
+
+def exceeds(amount: ColumnOrName, limit: float) -> Column:
+    """Whether the amount is finite and above `limit`. A bare comparison would let NaN and infinity through."""
     amount = as_column(amount)
-    return F.call_function("if", F.abs(amount) < math.inf, amount, F.lit(None))
+    return (amount > limit) & (amount < math.inf)
 
 
 def to_cents(amount: ColumnOrName) -> Column:

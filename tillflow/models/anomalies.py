@@ -7,6 +7,7 @@ move. A score says how many spreads a sale lies from the median.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.money import exceeds
 from tillflow.operators.events import having, stack
 
 REVIEW_ABOVE = 4.0
@@ -29,7 +30,7 @@ def learn_norms(sales: DataFrame) -> DataFrame:
         quartiles = F.percentile_approx(F.log(measure), [0.25, 0.5, 0.75], 200)
         seen, n = (quartiles[2] - quartiles[0]) / _QUARTILES_TO_DEVIATION, F.count("*")
         spread = F.sqrt((n * seen**2 + _PRIOR_SALES * _PRIOR_SPREAD[measure] ** 2) / (n + _PRIOR_SALES))
-        positive = having(sales, subject).where(F.col(measure) > 0)
+        positive = having(sales, subject).where(exceeds(measure, 0))
         return positive.groupBy(F.lit(measure).alias("measure"), F.col(subject).alias("subject")).agg(
             quartiles[1].alias("center"), F.greatest(spread, F.lit(_LEAST_SPREAD[measure])).alias("spread")
         )
@@ -62,6 +63,7 @@ def score_sales(sales: DataFrame, norms: DataFrame, review_above: float = REVIEW
         "arithmetic": F.abs(mismatch) / _ARITHMETIC_SPREAD,
     }
     scored = sales.withColumns({f"{name}_score": score for name, score in parts.items()})
+    scored = scored.drop(*(f"{measure}_norm" for measure in _NORMS))
     scored = scored.withColumn("anomaly_score", F.greatest(F.lit(0.0), *(f"{name}_score" for name in parts)))
     reason = F.coalesce(*(F.when(F.col(f"{name}_score") == F.col("anomaly_score"), name) for name in parts))
     return scored.withColumns({"reason": reason, "needs_review": F.col("anomaly_score") > review_above})

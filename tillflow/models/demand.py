@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.money import exceeds, finite
 from tillflow.functions.times import DAY, midnight, utc_date
 from tillflow.operators.events import having
 from tillflow.operators.trends import daily_series
@@ -58,8 +59,8 @@ def price_elasticity(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     price = F.col("unit_price")
     # Equal sales are counted first, which keeps a best seller from being a hot key in the join.
-    points = sales.where((F.col("quantity") > 0) & (price > 0)).groupBy("product_name", "unit_price", "quantity").count()
-    in_range = price.between(F.coalesce("price_min", price), F.coalesce("price_max", price))
+    points = sales.where((F.col("quantity") > 0) & exceeds(price, 0)).groupBy("product_name", "unit_price", "quantity").count()
+    in_range = price.between(F.coalesce(finite("price_min"), price), F.coalesce(finite("price_max"), price))
     points = materialize(points.join(having(catalog, "category"), "product_name").where(in_range))
 
     # Measuring from each product's own lowest values keeps the sums small, and exactly 0 where nothing varies.

@@ -2,20 +2,19 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import HOUR, shifted
 from tillflow.operators.events import having, purchases, stack
 from tillflow.operators.sequences import Sequences, following, previous, running_sum
-from tillflow.sources.workspace import materialize
+from tillflow.sources.workspace import cached, materialize
 
 _ENTRY_FEATURES = ("referrer", "device_type", "platform")
-_HISTORY_FEATURES = ("earlier_visits", "earlier_purchases", "just_bought")
+# Rarer referrers, devices and platforms get no weight of their own, which also bounds the size of the model.
+_RAREST_VALUE = 0.005
 
 
 def describe_visits(views: DataFrame, sales: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
@@ -40,8 +39,8 @@ def describe_visits(views: DataFrame, sales: DataFrame, horizon: timedelta = HOU
     )
     facts = history.rows.select(
         *moment,
-        F.log("visits").alias("earlier_visits"),
-        F.log1p(F.col("sales") - is_sale).alias("earlier_purchases"),
+        (F.col("visits") - 1).alias("earlier_visits"),
+        (F.col("sales") - is_sale).alias("earlier_purchases"),
         (F.col("last_sale") >= shifted("event_time", -horizon)).eqNullSafe(True).alias("just_bought"),
         (F.coalesce("sale_time", "next_sale") <= shifted("event_time", horizon)).eqNullSafe(True).alias("bought"),
     )
@@ -51,14 +50,25 @@ def describe_visits(views: DataFrame, sales: DataFrame, horizon: timedelta = HOU
 def score_visits(views: DataFrame, sales: DataFrame, cutoff: datetime, horizon: timedelta = HOUR) -> DataFrame:
     """Fit a logistic regression to the visits whose outcome was settled before `cutoff`, and score all later ones."""
     visits = materialize(describe_visits(views, sales, horizon))
-    settled = visits.where(F.col("started_at") < cutoff - horizon).withColumn("label", F.col("bought").cast("double"))
+    probability = _fit_probability(visits.where(F.col("started_at") < cutoff - horizon)).alias("probability")
     later = visits.where(F.col("started_at") >= cutoff)
-    examples, buyers = settled.agg(F.count("*"), F.count_if("bought")).first()
-    if 0 < buyers < examples:
-        # Hashing needs no vocabulary, so the model keeps its size however many referrers there are.
-        hasher = FeatureHasher(inputCols=[*_ENTRY_FEATURES, *_HISTORY_FEATURES], outputCol="features", numFeatures=4096)
-        model = Pipeline(stages=[hasher, LogisticRegression(regParam=10 / examples, tol=1e-4)]).fit(settled)
-        scored = model.transform(later).withColumn("probability", vector_to_array("probability")[1])
-    else:
-        scored = later.withColumn("probability", F.lit((buyers + 1) / (examples + 2)))
-    return scored.select("customer_id", "session_id", "started_at", "bought", "probability")
+    return later.select("customer_id", "session_id", "started_at", "bought", probability)
+
+
+def _fit_probability(visits: DataFrame) -> Column:
+    """The fitted chance of buying, as a plain expression over the columns of `describe_visits`."""
+    examples, buyers = visits.agg(F.count("*"), F.count_if("bought")).first()
+    if not 0 < buyers < examples:
+        return F.lit((buyers + 1) / (examples + 2))
+
+    values = visits.unpivot([], list(_ENTRY_FEATURES), "name", "value").groupBy("name", "value").count()
+    common = having(values, "value").where(F.col("count") >= _RAREST_VALUE * examples).collect()
+    flags = [F.col("just_bought"), *(F.col(name).eqNullSafe(value) for name, value, _ in sorted(common))]
+    features = [F.log1p("earlier_visits"), F.log1p("earlier_purchases"), *(flag.cast("double") for flag in flags)]
+
+    # Most visits look like many others, so the iterations run over the distinct cases with their counts as weights.
+    cases = visits.groupBy(F.array(*features).alias("features"), F.col("bought").cast("double").alias("label")).count()
+    with cached(cases.withColumn("features", array_to_vector("features"))) as training:
+        model = LogisticRegression(weightCol="count", regParam=10 / examples, tol=1e-4).fit(training)
+    terms = (feature * weight for feature, weight in zip(features, model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-F.aggregate(F.array(*terms), F.lit(model.intercept), lambda total, term: total + term)))

@@ -10,13 +10,15 @@ from tillflow.sources.workspace import cached
 
 _MEASURES = ("recency_days", "frequency", "monetary")
 _CELLS_PER_DEVIATION = 20
+# The iterations end when no center moves by this many deviations.
+_SETTLED = 0.01
 
 
-def segment_customers(sales: DataFrame, segments: int = 5, attempts: int = 3) -> DataFrame:
+def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Cluster customers by k-means on the standardized logarithms of their recency, frequency and money spent.
 
     Customers are first pooled in the cells of a fine grid. The iterations then run over weighted cells, whose number
-    hardly grows with the customers, and it is cheap to keep the best of several `attempts`.
+    hardly grows with the customers. Segments are numbered from the one that spends least.
     """
     customers = customer_values(sales)
     coordinates = _standardized(customers, [F.log1p(name) for name in _MEASURES])
@@ -27,10 +29,10 @@ def segment_customers(sales: DataFrame, segments: int = 5, attempts: int = 3) ->
         array_to_vector(F.array(*map(F.avg, coordinates))).alias("features"), F.count("*").alias("customers")
     )
     with cached(cells.select("features", "customers")) as points:
-        k_means = KMeans(k=segments, weightCol="customers", predictionCol="segment", maxIter=100, tol=5e-3)
-        fits = [k_means.setSeed(seed).fit(points) for seed in range(attempts)]
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(customers.withColumn("features", array_to_vector(F.array(*coordinates)))).drop("features")
+        model = KMeans(k=segments, weightCol="customers", maxIter=100, tol=_SETTLED, seed=seed).fit(points)
+    centers = sorted((center.tolist() for center in model.clusterCenters()), key=lambda center: center[::-1])
+    distances = F.array(*(sum((value - at) ** 2 for value, at in zip(coordinates, center)) for center in centers))
+    return customers.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
 def _standardized(rows: DataFrame, values: list[Column]) -> list[Column]:

@@ -1,7 +1,7 @@
 """Rules that raise alerts from single events, and alerts that need a run of events."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -10,9 +10,9 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import from_cents, to_cents
+from tillflow.functions.money import exceeds, from_cents, to_cents
 from tillflow.functions.times import shifted
-from tillflow.operators.events import stack
+from tillflow.operators.events import parse_events, possibly_of_kind, stack
 from tillflow.operators.sequences import Sequences, running_sum
 from tillflow.schemas import SALE, STOCK_UPDATE
 
@@ -33,12 +33,17 @@ VELOCITY_SPAN = timedelta(minutes=10)
 
 @dataclass(frozen=True)
 class AlertRule:
-    """Raise `alert_type`, with `message`, for every event on which `condition` is true."""
+    """Raise `alert_type`, with `message`, for every event of `event_type` on which `condition` is true."""
 
     alert_type: str
+    event_type: str
     condition: Column
     message: Column
 
+    @property
+    def matches(self) -> Column:
+        return (F.col("event_type") == self.event_type) & self.condition
+
 
 def message_from(template: str) -> Column:
     """Fill the `{column}` places of a template. The message is null if any inserted value is."""
@@ -52,32 +57,40 @@ def message_from(template: str) -> Column:
 
 def low_stock_rule(below: int = LOW_STOCK_BELOW) -> AlertRule:
     """A stock update reports fewer than `below` units."""
-    is_low = (F.col("event_type") == STOCK_UPDATE) & (F.col("stock_quantity") < below)
-    return AlertRule(LOW_STOCK, is_low, message_from(LOW_STOCK_MESSAGE))
+    return AlertRule(LOW_STOCK, STOCK_UPDATE, F.col("stock_quantity") < below, message_from(LOW_STOCK_MESSAGE))
 
 
 def high_ticket_rule(above: float = HIGH_TICKET_ABOVE) -> AlertRule:
     """A sale's unrounded total is more than `above`."""
-    is_high = (F.col("event_type") == SALE) & (F.col("total") > above)
-    return AlertRule(HIGH_TICKET, is_high, message_from(HIGH_TICKET_MESSAGE))
+    return AlertRule(HIGH_TICKET, SALE, exceeds("total", above), message_from(HIGH_TICKET_MESSAGE))
+
+
+def standard_rules() -> list[AlertRule]:
+    """The low-stock and high-ticket rules with their usual thresholds."""
+    return [low_stock_rule(), high_ticket_rule()]
 
 
-def detect_alerts(events: DataFrame, rules: Sequence[AlertRule] | None = None) -> DataFrame:
-    """One row per event and matching rule, with `alert_type` and `message` added. Defaults to the standard rules.
+def detect_alerts(events: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    """One row per event and matching rule, with `alert_type` and `message` added.
 
     All rules are checked in a single pass, so a source is read once however many there are.
     """
-    rules = [low_stock_rule(), high_ticket_rule()] if rules is None else rules
-    if not rules:
-        raise ValueError("at least one alert rule is needed")
     outcomes = [
-        F.when(rule.condition, F.struct(F.lit(rule.alert_type).alias("alert_type"), rule.message.alias("message")))
+        F.when(rule.matches, F.struct(F.lit(rule.alert_type).alias("alert_type"), rule.message.alias("message")))
         for rule in rules
     ]
-    matching = events.where(reduce(operator.or_, (rule.condition for rule in rules)))
+    matching = events.where(reduce(operator.or_, (rule.matches for rule in rules)))
     return matching.select("*", F.inline(F.array(*outcomes))).where(F.col("alert_type").isNotNull())
 
 
+def message_alerts(messages: DataFrame, rules: Sequence[AlertRule], fields: Iterable[str] = ALERT_FIELDS) -> DataFrame:
+    """Decode `fields` of the messages that the rules are about, and apply the rules. Works on a stream."""
+    if not rules:
+        raise ValueError("at least one alert rule is needed")
+    kinds = sorted({rule.event_type for rule in rules})
+    return detect_alerts(parse_events(possibly_of_kind(messages, *kinds), fields), rules)
+
+
 def historical_alerts(stock: DataFrame, sales: DataFrame) -> DataFrame:
     """The standard alerts from the stock and sales histories in one feed, each with its own details."""
     shared = ("event_id", "event_time", "platform", "alert_type", "product_name")

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import from_cents, to_cents
+from tillflow.functions.money import exceeds, from_cents, to_cents
 from tillflow.functions.times import DAY, shifted
 from tillflow.operators.events import having, purchases, stack
 from tillflow.operators.sequences import Sequences, following, latest, previous, running_sum
@@ -20,7 +20,7 @@ _NEGLIGIBLE_CHANCE = 1e-12
 def last_touch_revenue(sales: DataFrame, views: DataFrame, lookback: timedelta = 7 * DAY) -> DataFrame:
     """Sales and revenue by the referrer and device of the buyer's last view on that platform within `lookback`."""
     moment = ("customer_id", "platform", "event_time")
-    paid = sales.where(F.col("total") > 0).select(*moment, F.lit(1).alias("sales"), to_cents("total").alias("cents"))
+    paid = sales.where(exceeds("total", 0)).select(*moment, F.lit(1).alias("sales"), to_cents("total").alias("cents"))
     touch = F.struct("event_time", "event_id", "referrer", "device_type").alias("touch")
     timeline = having(stack(having(views, "referrer").select(*moment, touch), paid), *moment)
     traced = (

@@ -1,12 +1,14 @@
 """From messages to typed events and back. Everything here works on batches and streams alike."""
 
+import math
+import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import finite
+from tillflow.functions.money import exceeds, finite
 from tillflow.functions.times import WIRE_TIME_OPTIONS, parse_time, utc_date
 from tillflow.schemas import COMMON_FIELDS, EVENT_FIELDS, KIND_FIELDS, SALE, ddl, event_columns
 
@@ -23,9 +25,13 @@ def parse_events(messages: DataFrame, fields: Iterable[str] = EVENT_FIELDS) -> D
     """
     columns = event_columns(fields)
     # Filters cannot move below a generator, so each payload is parsed once however many conditions follow.
-    events = messages.select("*", F.inline(F.array(F.from_json(payload_text(), ddl(columns)))))
-    amounts = {name: finite(name) for name, data_type in columns.items() if data_type == "double"}
-    return events.withColumns(amounts) if amounts else events
+    return with_finite_amounts(messages.select("*", F.inline(F.array(F.from_json(payload_text(), ddl(columns))))))
+
+
+def with_finite_amounts(rows: DataFrame) -> DataFrame:
+    """Turn NaN and infinite values of all double columns into nulls."""
+    amounts = {name: finite(name) for name, data_type in rows.dtypes if data_type == "double"}
+    return rows.withColumns(amounts) if amounts else rows
 
 
 def with_event_time(events: DataFrame) -> DataFrame:
@@ -36,7 +42,16 @@ def with_event_time(events: DataFrame) -> DataFrame:
 
 def events_of_kind(messages: DataFrame, kind: str, fields: Iterable[str]) -> DataFrame:
     """Decode the messages whose `event_type` is exactly `kind`."""
-    return parse_events(messages, ["event_type", *fields]).where(F.col("event_type") == kind)
+    return parse_events(possibly_of_kind(messages, kind), ["event_type", *fields]).where(F.col("event_type") == kind)
+
+
+def possibly_of_kind(messages: DataFrame, *kinds: str) -> DataFrame:
+    """Skip the messages that cannot be of one of the kinds. Searching bytes costs a fraction of parsing them.
+
+    No match is lost: a payload either spells its kind out or escapes at least one of its characters.
+    """
+    signs = [f'{kind}"' for kind in kinds] + sorted({f"\\u{ord(letter) >> 4:03x}" for letter in "".join(kinds)})
+    return messages.where(reduce(operator.or_, (F.contains("payload", F.lit(sign.encode())) for sign in signs)))
 
 
 def timed_events(messages: DataFrame, kind: str, fields: Iterable[str]) -> DataFrame:
@@ -55,13 +70,15 @@ def timed_sales(messages: DataFrame, *fields: str) -> DataFrame:
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """Rows in which none of the columns is null. Unlike `dropna`, this filter reaches the file scan."""
-    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+    """Rows with a value in all the columns, a finite one for amounts. Unlike `dropna`, this reaches the file scan."""
+    types = dict(rows.dtypes)
+    present = (exceeds(name, -math.inf) if types[name] == "double" else F.col(name).isNotNull() for name in columns)
+    return rows.where(reduce(operator.and_, present))
 
 
 def purchases(sales: DataFrame, *columns: str) -> DataFrame:
     """Sales in which a known customer paid something at a known time, and that have the further columns."""
-    return having(sales, "customer_id", "event_time", *columns).where(F.col("total") > 0)
+    return having(sales, "customer_id", "event_time", *columns).where(exceeds("total", 0))
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -82,7 +99,7 @@ def combine_history(records: Mapping[str, DataFrame]) -> DataFrame:
 
 def encode_events(records: Mapping[str, DataFrame]) -> DataFrame:
     """One JSON `payload` per history record, as a producer would send it: its kind's fields, nulls spelled out."""
-    return stack(*(rows.select(_payload(kind)) for kind, rows in records.items()))
+    return stack(*(with_finite_amounts(rows).select(_payload(kind)) for kind, rows in records.items()))
 
 
 def _payload(kind: str) -> Column:

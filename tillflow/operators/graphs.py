@@ -1,12 +1,14 @@
 """Graph algorithms as repeated joins and aggregations. Each pass is stored, so lineage stays short."""
 
-from pyspark.sql import Column, DataFrame, Observation
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.events import stack
 from tillflow.sources.workspace import materialize
 
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 8
 _LINKS_PER_TASK = 1_000_000
 
 
@@ -47,28 +49,25 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    nodes, moves = _numbered_graph(nodes, links, links_per_task)
+    nodes, moves = _numbered_graph(nodes, links, damping, links_per_task)
     is_dead_end = F.col("shards") == 0
-    node_count, dead_ends, most_shards = nodes.agg(F.count("*"), F.count_if(is_dead_end), F.max("shards")).first()
+    node_count, stranded, most_shards = nodes.agg(F.count("*"), F.count_if(is_dead_end), F.max("shards")).first()
     scores = nodes.select("id", "shards", F.lit(1.0).alias("score"))
-    totals = {"score": node_count, "stranded": dead_ends, "change": 1.0 if node_count else 0.0}
+    total, change = node_count, math.inf if node_count else 0.0
 
-    while totals["change"] > tolerance:
-        # What dead ends add to the jumps is held fixed within a pass. The fixed point is the same.
-        jump = ((1 - damping) * totals["score"] + damping * totals["stranded"]) / node_count
-        landings = scores.select("id", "shards", F.col("score").alias("before"), F.lit(jump).alias("score"))
+    while change > tolerance:
+        # Scores are scaled so that the jumps, those from dead ends included, bring every node exactly 1.
+        jump = ((1 - damping) * total + damping * stranded) / node_count
+        walked = start = scores.select("id", "shards", (F.col("score") / jump).alias("score"))
         for _ in range(_STEPS_PER_PASS):
-            scores = _walk_one_step(scores, moves, landings, damping, sharded=most_shards > 1)
-        progress = Observation()
-        watched = scores.observe(
-            progress,
-            F.sum("score").alias("score"),
-            F.sum(F.when(is_dead_end, F.col("score")).otherwise(0)).alias("stranded"),
-            F.max(F.abs(F.col("score") / F.col("before") - 1)).alias("change"),
-        )
-        scores = materialize(watched.drop("before"))
-        totals = progress.get
-    return scores.join(nodes, "id").select("node", F.try_divide("score", F.lit(totals["score"])).alias("score"))
+            walked = _walk_one_step(walked, moves, sharded=most_shards > 1)
+        scores = materialize(walked.join(start.select("id", F.col("score").alias("before")), "id"))
+        total, stranded, change = scores.agg(
+            F.sum("score"),
+            F.sum(F.when(is_dead_end, F.col("score")).otherwise(0)),
+            F.max(F.abs(F.col("score") / F.col("before") - 1)),
+        ).first()
+    return scores.join(nodes, "id").select("node", F.try_divide("score", F.lit(total)).alias("score"))
 
 
 def _stored_edges(links: DataFrame) -> DataFrame:
@@ -84,26 +83,32 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(ends.groupBy("node").agg(F.min("best")["node"].alias("component")))
 
 
-def _numbered_graph(nodes: DataFrame, links: DataFrame, links_per_task: int) -> tuple[DataFrame, DataFrame]:
+def _numbered_graph(
+    nodes: DataFrame, links: DataFrame, damping: float, links_per_task: int
+) -> tuple[DataFrame, DataFrame]:
     """Nodes with numeric ids, and the chance of each move. The links of a hub are dealt out to several `shards`."""
     leaving = stack(nodes, links.select(F.col("source").alias("node"), "weight")).groupBy("node")
     degrees = leaving.agg(F.sum("weight").alias("outgoing"), F.ceil(F.count("weight") / links_per_task).alias("shards"))
     # Ids are drawn from stored rows, whose order stays the same when a task is retried.
     nodes = materialize(materialize(degrees).withColumn("id", F.monotonically_increasing_id()))
-    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
-    moves = links.join(nodes.withColumnRenamed("node", "source"), "source").join(targets, "target")
-    shard = F.pmod(F.xxhash64("target_id"), F.col("shards")).alias("shard")
-    return nodes, materialize(moves.select("id", shard, "target_id", (F.col("weight") / F.col("outgoing")).alias("chance")))
+    destination = F.struct("id", "shards").alias("to")
+    moves = (
+        links.join(nodes.withColumnRenamed("node", "source"), "source")
+        .join(nodes.select(F.col("node").alias("target"), destination), "target")
+        .select(
+            "id",
+            F.pmod(F.xxhash64("to.id"), F.col("shards")).alias("shard"),
+            "to",
+            (F.col("weight") / F.col("outgoing") * damping).alias("chance"),
+        )
+    )
+    # A move that never happens keeps a node in the result even if nothing links to it.
+    stays = nodes.select("id", F.lit(0).alias("shard"), destination, F.lit(0.0).alias("chance"))
+    return nodes, materialize(moves.unionByName(stays))
 
 
-def _walk_one_step(
-    scores: DataFrame, moves: DataFrame, landings: DataFrame, damping: float, sharded: bool
-) -> DataFrame:
+def _walk_one_step(scores: DataFrame, moves: DataFrame, sharded: bool) -> DataFrame:
     if sharded:
-        copies = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        leaving = copies.join(moves, ["id", "shard"])
-    else:
-        leaving = scores.join(moves, "id")
-    arriving = leaving.select(F.col("target_id").alias("id"), (F.col("score") * F.col("chance") * damping).alias("score"))
-    by_node = stack(arriving, landings).groupBy("id")
-    return by_node.agg(F.max("shards").alias("shards"), F.max("before").alias("before"), F.sum("score").alias("score"))
+        scores = scores.withColumn("shard", F.explode(F.expr("sequence(0, greatest(shards - 1, 0))")))
+    leaving = scores.join(moves, ["id", "shard"] if sharded else "id")
+    return leaving.groupBy("to.id", "to.shards").agg(F.expr("1 + sum(score * chance) AS score"))

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import from_cents, line_total, to_cents
+from tillflow.functions.money import exceeds, finite, from_cents, line_total, to_cents
 from tillflow.functions.times import utc_week
 from tillflow.operators.alerts import HIGH_TICKET_ABOVE
-from tillflow.operators.events import having
+from tillflow.operators.events import having, with_finite_amounts
 from tillflow.operators.quantiles import quantile, ranked_values
 from tillflow.sources.workspace import materialize
 
 
 def with_line_total(sales: DataFrame) -> DataFrame:
     """Add `line_total`, what each sale should have cost."""
-    return sales.withColumn("line_total", line_total("unit_price", "quantity"))
+    return with_finite_amounts(sales).withColumn("line_total", line_total("unit_price", "quantity"))
 
 
 def audit_totals(sales: DataFrame) -> DataFrame:
@@ -39,8 +39,8 @@ def price_outliers(sales: DataFrame, catalog: DataFrame, tolerance: float = 2.0)
     )
     bounds = products.join(catalog, "product_name", "left").withColumns(
         {
-            "lower_bound": F.coalesce("price_min", F.col("median_price") / tolerance),
-            "upper_bound": F.coalesce("price_max", F.col("median_price") * tolerance),
+            "lower_bound": F.coalesce(finite("price_min"), F.col("median_price") / tolerance),
+            "upper_bound": F.coalesce(finite("price_max"), F.col("median_price") * tolerance),
         }
     )
     limits = ("median_price", "lower_bound", "upper_bound")
@@ -57,7 +57,7 @@ def price_gaps(sales: DataFrame) -> DataFrame:
     """Per product and UTC week, the cheapest and dearest platform, going by each platform's latest sale."""
     priced = having(sales, "platform", "product_name", "event_time")
     latest_sales = (
-        priced.where((F.col("unit_price") > 0) & (F.col("quantity") > 0))
+        priced.where(exceeds("unit_price", 0) & (F.col("quantity") > 0))
         .groupBy("product_name", utc_week("event_time").alias("week_start"), "platform")
         .agg(F.min(F.struct(-F.unix_micros("event_time"), to_cents("unit_price").alias("cents"))).alias("sale"))
     )

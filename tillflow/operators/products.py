@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import from_cents, to_cents
+from tillflow.functions.money import exceeds, from_cents, to_cents
 from tillflow.functions.times import utc_week
 from tillflow.operators.events import having, stack
 from tillflow.operators.sequences import Sequences, following, key_total, previous, running_sum
@@ -78,7 +78,7 @@ def conversion_funnel(views: DataFrame, sales: DataFrame) -> DataFrame:
         return having(events, *listing, "event_time").select(*listing, "customer_id", F.col("event_time").alias(time))
 
     customers = (
-        stack(steps(views, "viewed_at"), steps(sales.where(F.col("total") > 0), "bought_at"))
+        stack(steps(views, "viewed_at"), steps(sales.where(exceeds("total", 0)), "bought_at"))
         .groupBy(*listing, "customer_id")
         .agg(
             F.count("viewed_at").alias("views"),

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.money import exceeds
 from tillflow.functions.times import utc_date, utc_week
 from tillflow.operators.events import having, stack
 from tillflow.operators.revenue import LATENESS
@@ -93,7 +94,7 @@ def ticket_quantiles(sales: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     estimates = F.percentile_approx("total", [0.5, 0.9, 0.99], math.ceil(1 / rank_error))
     return (
         having(sales, "event_time")
-        .where(F.col("total") > 0)
+        .where(exceeds("total", 0))
         .groupBy("region", utc_week("event_time").alias("week_start"))
         .agg(
             F.count("*").alias("sale_count"),

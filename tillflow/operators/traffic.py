@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.money import exceeds
 from tillflow.functions.times import HOUR, micros_between, period_start, shifted, utc_date
 from tillflow.operators.events import having, stack
 from tillflow.operators.graphs import page_rank
@@ -85,7 +86,7 @@ def summarize_visits(parts: DataFrame) -> DataFrame:
 def product_touches(views: DataFrame, sales: DataFrame) -> DataFrame:
     """The moments at which a known customer viewed or paid for a product. Works on streams."""
     touches = stack(
-        views.withColumn("is_sale", F.lit(False)), sales.where(F.col("total") > 0).withColumn("is_sale", F.lit(True))
+        views.withColumn("is_sale", F.lit(False)), sales.where(exceeds("total", 0)).withColumn("is_sale", F.lit(True))
     )
     return having(touches, *INTEREST, "event_time").select(*INTEREST, "event_time", "is_sale")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.maintenance.history import store_sale_norms
 from tillflow.operators import alerts
-from tillflow.operators.events import parse_events, stack
+from tillflow.operators.events import stack
 from tillflow.plans.periods import FEED_DAY_STARTS
 from tillflow.schemas import SALE, STOCK_UPDATE
 from tillflow.sources.dataset import Dataset
@@ -31,7 +31,7 @@ def high_ticket_alerts(spark: SparkSession, folder: str, above: float = alerts.H
 
 def all_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Both kinds of standard alert on the topic, in one batch pass."""
-    return _topic_alerts(spark, folder, None)
+    return _topic_alerts(spark, folder, alerts.standard_rules())
 
 
 def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,17 +77,16 @@ def merge_alert_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_rule_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the alert stream with five rules of the caller's own, several of which may match one event."""
-    is_sale, is_stock = F.col("event_type") == SALE, F.col("event_type") == STOCK_UPDATE
-    conditions = {
-        "LOW_STOCK": is_stock & (F.col("stock_quantity") < 25),
-        "OUT_OF_STOCK": is_stock & (F.col("stock_quantity") <= 0),
-        "HIGH_TICKET": is_sale & (F.col("total") > 5000),
-        "REFUND": is_sale & (F.col("total") < 0),
-        "BULK_ORDER": is_sale & (F.col("quantity") >= 5),
-    }
+    conditions = [
+        ("LOW_STOCK", STOCK_UPDATE, F.col("stock_quantity") < 25),
+        ("OUT_OF_STOCK", STOCK_UPDATE, F.col("stock_quantity") <= 0),
+        ("HIGH_TICKET", SALE, F.col("total") > 5000),
+        ("REFUND", SALE, F.col("total") < 0),
+        ("BULK_ORDER", SALE, F.col("quantity") >= 5),
+    ]
     rules = [
-        alerts.AlertRule(name, condition, alerts.message_from(name + ": {product_name}"))
-        for name, condition in conditions.items()
+        alerts.AlertRule(name, kind, condition, alerts.message_from(name + ": {product_name}"))
+        for name, kind, condition in conditions
     ]
     fields = ["event_id", "event_type", "platform", "product_name", "quantity", "total", "stock_quantity"]
     lake = Lake.scratch(spark)
@@ -124,6 +123,5 @@ def sale_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read("sale_scores")
 
 
-def _topic_alerts(spark: SparkSession, folder: str, rules: Sequence[alerts.AlertRule] | None) -> DataFrame:
-    events = parse_events(Dataset(spark, folder).topic.read(), alerts.ALERT_FIELDS)
-    return alerts.detect_alerts(events, rules).select(*alerts.ALERT_COLUMNS)
+def _topic_alerts(spark: SparkSession, folder: str, rules: Sequence[alerts.AlertRule]) -> DataFrame:
+    return alerts.message_alerts(Dataset(spark, folder).topic.read(), rules).select(*alerts.ALERT_COLUMNS)

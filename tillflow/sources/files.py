@@ -6,7 +6,6 @@ from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.functions.money import finite
 from tillflow.schemas import Columns, ddl
 from tillflow.sources.filesystem import Folder
 
@@ -26,7 +25,7 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class FileSource:
-    """One file or a folder of files. Doubles are money, so NaN and infinite ones read as null."""
+    """One file or a folder of files."""
 
     spark: SparkSession
     path: str
@@ -47,6 +46,4 @@ class FileSource:
         return self._load(self.spark.readStream, path)
 
     def _load(self, reader, path: str) -> DataFrame:
-        rows = reader.format(self.format).schema(ddl(self.columns)).options(**self.options).load(path)
-        amounts = {name: finite(name) for name, data_type in self.columns.items() if data_type == "double"}
-        return rows.withColumns(amounts) if amounts else rows
+        return reader.format(self.format).schema(ddl(self.columns)).options(**self.options).load(path)

@@ -13,12 +13,12 @@ from tillflow.operators.alerts import (
     LOW_STOCK_BELOW,
     VELOCITY_SPAN,
     AlertRule,
-    detect_alerts,
     high_ticket_rule,
     low_stock_rule,
+    message_alerts,
     velocity_alerts,
 )
-from tillflow.operators.events import events_of_kind, parse_events, purchases, timed_events, timed_sales, valid_sales
+from tillflow.operators.events import events_of_kind, purchases, timed_events, timed_sales, valid_sales
 from tillflow.operators.silence import LONGEST_PAUSE, heartbeats, silences
 from tillflow.operators.stock import complete_readings, last_accepted, stock_transitions
 from tillflow.schemas import ARRIVAL_ORDER, EVENT_FIELDS, SALE, STOCK_KEY, STOCK_UPDATE
@@ -50,10 +50,7 @@ def rule_alert_job(
     There is no state, shuffle or watermark, so an event alerts however late it is. Old news is of no use to whoever
     is on call, so by default a first start begins at the end of the topic, and batches follow without pause.
     """
-
-    def alerts(messages: DataFrame) -> DataFrame:
-        return detect_alerts(parse_events(messages, fields), rules)
-
+    alerts = partial(message_alerts, rules=rules, fields=tuple(fields))
     return StreamJob(table, topic, lake, alerts, lake.table(table), trigger=WITHOUT_PAUSE, position=LATEST)
 
 
