@@ -1,4 +1,4 @@
-"""Lets a function take either a column or its name."""
+"""Small helpers for building columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the one of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """The value, for `withColumn`, in a form that later filters use as it is.
+
+    Spark pushes a filter down by copying the expressions it refers to, so a costly one would run again for every
+    mention. Filters cannot move below a generator.
+    """
+    return F.explode(F.array(value))

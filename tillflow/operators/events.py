@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.columns import computed_once
 from tillflow.functions.money import exceeds, finite
 from tillflow.functions.times import WIRE_TIME_OPTIONS, parse_time, utc_date
 from tillflow.schemas import COMMON_FIELDS, EVENT_FIELDS, KIND_FIELDS, SALE, ddl, event_columns
@@ -36,8 +37,7 @@ def with_finite_amounts(rows: DataFrame) -> DataFrame:
 
 def with_event_time(events: DataFrame) -> DataFrame:
     """Add `event_time`, the instant that the producer put in `timestamp`; null if that is unreadable."""
-    # The generator keeps a later null check from parsing the text a second time.
-    return events.withColumn("event_time", F.explode(F.array(parse_time("timestamp"))))
+    return events.withColumn("event_time", computed_once(parse_time("timestamp")))
 
 
 def events_of_kind(messages: DataFrame, kind: str, fields: Iterable[str]) -> DataFrame:

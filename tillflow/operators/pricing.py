@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.columns import computed_once
 from tillflow.functions.money import exceeds, finite, from_cents, line_total, to_cents
 from tillflow.functions.times import utc_week
 from tillflow.operators.alerts import HIGH_TICKET_ABOVE
@@ -13,7 +14,7 @@ from tillflow.sources.workspace import materialize
 
 def with_line_total(sales: DataFrame) -> DataFrame:
     """Add `line_total`, what each sale should have cost."""
-    return with_finite_amounts(sales).withColumn("line_total", line_total("unit_price", "quantity"))
+    return with_finite_amounts(sales).withColumn("line_total", computed_once(line_total("unit_price", "quantity")))
 
 
 def audit_totals(sales: DataFrame) -> DataFrame:

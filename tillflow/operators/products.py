@@ -104,9 +104,13 @@ def category_history(views: DataFrame, stock: DataFrame, sales: DataFrame) -> Da
     totals, and no range join is needed.
     """
     observed = ("product_name", "event_time", "category")
+    observations = having(stack(views.select(*observed), stock.select(*observed)), *observed)
+    # Most products never change category. Of these, the first observation says everything.
+    firsts = materialize(observations.groupBy("product_name", "category").agg(F.min("event_time").alias("event_time")))
+    changing = materialize(firsts.groupBy("product_name").count().where(F.col("count") > 1))
     timeline = stack(
-        having(views, *observed).select(*observed),
-        having(stock, *observed).select(*observed),
+        firsts,
+        materialize(observations.join(changing, "product_name", "semi")),
         having(sales, "product_name", "event_time").select("product_name", "event_time", "total"),
     )
     earned_before = F.col("earned") - F.col("cents")

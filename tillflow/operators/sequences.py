@@ -85,7 +85,8 @@ class Sequences:
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _is_hot: Column | None
+    _is_hot: Column | None = None
+    _has_hot_position: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -95,13 +96,15 @@ class Sequences:
         """
         key_hash = F.xxhash64(F.lit(0), *keys)
         positions = rows.select(key_hash.alias("_key"), *order)
-        hot_keys, cuts = _find_cuts(positions)
-        if not hot_keys:
-            return cls(rows, keys, order, None)
-        is_hot = key_hash.isin(hot_keys)
-        listed = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema), WIRE_TIME_OPTIONS)
-        passed = _count_up_to(F.sort_array(listed), len(cuts), F.struct(key_hash.alias("_key"), *order))
-        return cls(rows.withColumn(_SLICE, F.when(is_hot, passed).otherwise(0)), keys, order, is_hot)
+        cuts = _find_cuts(positions)
+        if not cuts:
+            return cls(rows, keys, order)
+        is_hot = key_hash.isin(sorted({key for key, _ in cuts}))
+        distinct = sorted({position for _, position in cuts})
+        listed = F.from_json(F.lit(f"[{','.join(distinct)}]"), ArrayType(positions.schema), WIRE_TIME_OPTIONS)
+        position = F.when(is_hot, F.struct(key_hash.alias("_key"), *order))
+        sliced = _with_slice(rows, position, F.sort_array(listed), len(distinct))
+        return cls(sliced, keys, order, is_hot, len(distinct) < len(cuts))
 
     @property
     def rows(self) -> DataFrame:
@@ -111,12 +114,13 @@ class Sequences:
         return replace(self, _rows=self._rows.where(condition))
 
     def merge_ties(self, **aggregates: Column) -> Sequences:
-        """Reduce the rows at one position of one key to a single row, however many copies there are."""
-        if self._is_hot is None:
-            # One shuffle then serves this aggregation and every later scan.
-            rows, groups = self._rows.repartition(*self._keys or self._order), [*self._keys, *self._order]
-        else:
-            rows, groups = self._rows, [*self._keys, _SLICE, *self._order]
+        """Reduce the rows at one position of one key to a single row.
+
+        Usually one shuffle serves this and every later scan. But no cut can split a heap of copies at a single
+        position, so if there is one, rows are reduced before they are brought together.
+        """
+        rows = self._rows if self._has_hot_position else self._rows.repartition(*self._slice_keys or self._order)
+        groups = [*self._slice_keys, *self._order]
         if not aggregates:
             return replace(self, _rows=rows.select(*groups).distinct())
         return replace(self, _rows=rows.groupBy(*groups).agg(*(v.alias(name) for name, v in aggregates.items())))
@@ -124,17 +128,20 @@ class Sequences:
     def scan(self, **measures: Measure) -> Sequences:
         """Add a column for each measure. No two rows of a key may share a position; see `merge_ties`."""
         rows = self._rows.withColumns({name: as_column(measure.value) for name, measure in measures.items()})
-        slice_keys = self._keys if self._is_hot is None else [*self._keys, _SLICE]
-        in_order = Window.partitionBy(*slice_keys).orderBy(*self._order)
+        in_order = Window.partitionBy(*self._slice_keys).orderBy(*self._order)
         scanned = rows.withColumns({name: measure.within_slice(name, in_order) for name, measure in measures.items()})
         if self._is_hot is None:
             return replace(self, _rows=scanned)
         # There are a few slices per shuffle task, whatever the size of the data.
         carried = F.broadcast(self._carry_over(rows, measures))
-        joined = scanned.join(carried, F.struct(*slice_keys) == F.col("_slice_key"), "left")
+        joined = scanned.join(carried, F.struct(*self._slice_keys) == F.col("_slice_key"), "left")
         combined = {name: m.combine(F.col(name), F.col(f"_carried.{name}")) for name, m in measures.items()}
         return replace(self, _rows=joined.withColumns(combined).drop("_slice_key", "_carried"))
 
+    @property
+    def _slice_keys(self) -> Sequence[str]:
+        return self._keys if self._is_hot is None else [*self._keys, _SLICE]
+
     def _carry_over(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         position = F.struct(*self._order)
         summaries = [measure.summarize(name, position).alias(name) for name, measure in measures.items()]
@@ -144,12 +151,12 @@ class Sequences:
         return slices.select(F.struct(*self._keys, _SLICE).alias("_slice_key"), F.struct(*carried).alias("_carried"))
 
 
-def _find_cuts(positions: DataFrame) -> tuple[list[int], list[str]]:
-    """The hashes of the hot keys and, as JSON, the positions to cut them at: a few per shuffle task at most."""
+def _find_cuts(positions: DataFrame) -> list[tuple[int, str]]:
+    """Where to cut hot keys, as a key's hash and a position in JSON: a few cuts per shuffle task at most."""
     tasks = max(shuffle_width(positions.sparkSession), _FEWEST_TASKS)
     row_count = positions.count()
     if not row_count:
-        return [], []
+        return []
     sample_size = min(row_count, tasks * _SAMPLED_ROWS_PER_TASK)
     task_share = max(sample_size // tasks, _SLICES_PER_TASK)
     in_order = Window.partitionBy("_key").orderBy(*positions.columns[1:])
@@ -160,18 +167,17 @@ def _find_cuts(positions: DataFrame) -> tuple[list[int], list[str]]:
         F.count("*").over(in_order.rowsBetween(*_WHOLE)).alias("key_rows"),
     )
     is_cut = (F.col("key_rows") > task_share) & (F.col("place") % (task_share // _SLICES_PER_TASK) == 0)
-    cuts = ranked.where(is_cut).collect()
-    return sorted({row["_key"] for row in cuts}), sorted({row["cut"] for row in cuts})
-
-
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(length.bit_length()))))
+    return ranked.where(is_cut).select("_key", "cut").collect()
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(ascending, passed + stride) <= value, passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+def _with_slice(rows: DataFrame, position: Column, cuts: Column, cut_count: int) -> DataFrame:
+    """Number each row by how many of the sorted cuts its position has reached: a binary search, a column per step."""
+    rows = rows.withColumns({"_position": position, _SLICE: F.lit(0)})
+    for bit in reversed(range(cut_count.bit_length())):
+        further = F.col(_SLICE) + (1 << bit)
+        is_reached = F.col("_position") >= F.try_element_at(cuts, further)
+        rows = rows.withColumn(_SLICE, F.when(is_reached, further).otherwise(F.col(_SLICE)))
+    return rows.drop("_position")
 
 
 def _over(aggregate: Callable[[str], Column], frame: tuple[int, int]) -> _OverWindow:

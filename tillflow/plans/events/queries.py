@@ -32,7 +32,7 @@ def valid_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_events(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the whole history as JSON messages that the streaming jobs can replay, and decode them again."""
-    topic = FileTopic(spark, scratch_folder(spark, "topic"), "text")
+    topic = FileTopic(spark, scratch_folder(spark, "topic"), "text", {"compression": "lz4"})
     topic.publish(events.encode_events(Dataset(spark, folder).history()))
     return events.parse_events(topic.read()).select(*EVENT_FIELDS)
 

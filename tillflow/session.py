@@ -3,7 +3,8 @@
 No result depends on them: every function takes the caller's session, whatever its time zone.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,8 @@ SETTINGS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A cached batch is read a few times and dropped, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Streams and iterative jobs run the same plans again and again; this keeps their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,6 +42,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session leaves unset."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def is_local(master: str) -> bool:
     """Whether a master URL runs everything in one process."""
     return master.partition("[")[0] == "local"

@@ -158,7 +158,8 @@ _RESULT_LAYOUTS = {
 # What streaming jobs remember between batches.
 _STATE_LAYOUTS = {
     "counted_sales": Layout(
-        {**_texts("event_id", "platform"), **_times("broker_time", "window_start"), **_counts("message_id", "cents")}
+        {**_texts("event_id", "platform"), **_times("broker_time", "window_start"), **_counts("message_id", "cents")},
+        _by_date_of("broker_time", "arrival_date"),
     ),
     "product_days": Layout(
         {"platform": "string", "sale_date": "date", "product": "string", "cents": "bigint"}, _by_date("sale_date")

@@ -38,7 +38,7 @@ class FileTopic:
             rows = messages.select(F.col("payload").cast("string"))
         else:
             rows = messages.select(F.current_timestamp().alias("broker_time"), "payload")
-        rows.write.format(self.format).mode("append").save(self.path)
+        rows.write.format(self.format).options(**self.options).mode("append").save(self.path)
 
     def _files(self) -> FileSource:
         columns = {"value": "string"} if self.format == "text" else MESSAGE_COLUMNS

@@ -1,13 +1,14 @@
 """Jobs that follow visitors: who is on the site, their visits and what comes of their views."""
 
+import operator
 from dataclasses import dataclass
-from datetime import timedelta
-from functools import partial
+from datetime import date, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import HOUR, shifted
+from tillflow.functions.times import DAY, HOUR, midnight, shifted
 from tillflow.operators.events import timed_events
 from tillflow.operators.sketches import live_audience
 from tillflow.operators.traffic import (
@@ -26,7 +27,7 @@ from tillflow.sources.lake import Lake
 from tillflow.sources.tables import Table, WriteId
 from tillflow.sources.topic import Topic
 from tillflow.sources.workspace import cached
-from tillflow.streaming.incremental import revise_nearby
+from tillflow.streaming.incremental import dates_near, revise_nearby
 from tillflow.streaming.job import StreamJob
 
 
@@ -47,6 +48,9 @@ def visit_job(views: Source, lake: Lake, gap: timedelta = VISIT_GAP) -> StreamJo
     visits, parts = lake.table("customer_visits"), lake.table("visit_products")
 
     def store(batch: DataFrame, write_id: WriteId) -> None:
+        near = dates_near(batch, "first_view_at", gap)
+        if not near:
+            return
         spans = batch.groupBy(F.struct(*VISITOR).alias("visitor")).agg(
             shifted(F.min("first_view_at"), -gap).alias("since"), shifted(F.max("last_view_at"), gap).alias("until")
         )
@@ -54,6 +58,7 @@ def visit_job(views: Source, lake: Lake, gap: timedelta = VISIT_GAP) -> StreamJo
             (F.struct(*VISITOR) == F.col("visitor"))
             & (F.col("last_view_at") >= F.col("since"))
             & (F.col("first_view_at") <= F.col("until"))
+            & _under_way_on(near)
         )
         with (
             cached(parts.read().join(spans, is_reopened, "semi")) as reopened,
@@ -81,6 +86,17 @@ def view_outcome_job(views: Source, sales: Source, lake: Lake, within: timedelta
     return StreamJob("view_outcomes", _Touches(views, sales), lake, lambda touches: touches, store)
 
 
+def _under_way_on(dates: set[date]) -> Column:
+    """Whether a visit touches one of the dates, in constant bounds that let a scan skip the files of other days."""
+    firsts = sorted(day for day in dates if day - DAY not in dates)
+    lasts = sorted(day for day in dates if day + DAY not in dates)
+    overlaps = (
+        (F.col("last_view_at") >= midnight(first)) & (F.col("first_view_at") < midnight(last + DAY))
+        for first, last in zip(firsts, lasts)
+    )
+    return reduce(operator.or_, overlaps)
+
+
 @dataclass(frozen=True)
 class _Touches:
     """The view stream and the sale stream as one."""

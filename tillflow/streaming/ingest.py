@@ -22,11 +22,14 @@ def validation_job(topic: Topic, lake: Lake) -> StreamJob:
     """Append each message either to `accepted_events` or, with its payload and a reason, to `quarantine`."""
     accepted, quarantine = lake.table("accepted_events"), lake.table("quarantine")
 
+    def verdicts(messages: DataFrame) -> DataFrame:
+        return validate_messages(messages).withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+
     def store(batch: DataFrame, write_id: WriteId) -> None:
         accepted.append(batch.where(F.isnull("reason")), write_id)
         quarantine.append(batch.where(F.isnotnull("reason")), write_id)
 
-    return StreamJob("quarantine", topic, lake, validate_messages, store)
+    return StreamJob("quarantine", topic, lake, verdicts, store)
 
 
 def stock_level_job(topic: Topic, lake: Lake) -> StreamJob:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillflow.session import default_settings
 from tillflow.sources.files import EARLIEST, LATEST, Source
 from tillflow.sources.filesystem import Folder
 from tillflow.sources.lake import Lake
@@ -21,6 +22,13 @@ AVAILABLE_NOW = "available-now"
 
 _WRITER_FILE = "writer"
 _POLL_SECONDS = 0.1
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 BatchHandler = Callable[[DataFrame, WriteId], None]
 
@@ -42,6 +50,8 @@ class StreamJob:
     output_mode: str = "append"
     trigger: str = DEFAULT_TRIGGER
     position: str = EARLIEST
+    large_state: bool = False
+    """Set if the state can outgrow executor memory. It then goes to RocksDB, unless the session names a store."""
 
     def start(
         self, trigger: str | None = None, position: str | None = None, after_batch: Callable[[], None] | None = None
@@ -68,14 +78,15 @@ class StreamJob:
         self, rows: DataFrame, writer: str, trigger: str, after_batch: Callable[[], None] | None = None
     ) -> StreamingQuery:
         timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-        return (
+        prepared = (
             self._stream_writer(self.transform(rows), writer, after_batch)
             .queryName(writer)
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.lake.checkpoint(self.name))
             .trigger(**timing)
-            .start()
         )
+        with default_settings(rows.sparkSession, _STATE_ON_DISK if self.large_state else {}):
+            return prepared.start()
 
     def _stream_writer(self, rows: DataFrame, writer: str, after_batch: Callable[[], None] | None) -> DataStreamWriter:
         if isinstance(self.sink, Table) and self.sink.has_stream_sink:
