@@ -127,7 +127,8 @@ class _AwkwardMaker:
     _STEPS = [timedelta(minutes=minutes) for minutes in (-60, -30, -2, -1, 0, 0, 1, 2, 3, 10, 30, 60, 90, 125)]
     _NUDGES = [timedelta(microseconds=count) for count in (0, 0, 0, 1, -1, 30_000_000)]
     _DELAYS = [timedelta(seconds=seconds) for seconds in (0, 0, 0, 1, 120, 180, -75, 90_000)]
-    _BROKEN = [None, b"", b"not json", b"[]", b'[{"event_type": "sale"}]', b'{"event_type": "sale", "to', b"\xff\xfe", b"{}"]
+    _BROKEN = [None, b"", b"not json", b"[]", b'[{"event_type": "sale"}]', b'{"event_type": "sale", "to']
+    _BROKEN += [b"\xff\xfe", b"{}"]
     _MISTAKES = [
         {"total": "12.5"},
         {"quantity": 1.5},

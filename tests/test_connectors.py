@@ -29,7 +29,8 @@ def test_a_file_topic_returns_what_was_published(spark, tmp_path, file_format):
 
 def test_kafka_gets_the_subscription_and_its_records_become_messages(spark, monkeypatch):
     options = {}
-    records = frame(spark, KAFKA_COLUMNS, [(b"a", 0, 7, at("10:00")), (b"b", 1, 7, at("10:00")), (b"c", 0, 8, at("10:01"))])
+    time = at("10:00")
+    records = frame(spark, KAFKA_COLUMNS, [(b"a", 0, 7, time), (b"b", 1, 7, time), (b"c", 0, 8, time)])
     monkeypatch.setattr(DataStreamReader, "options", lambda reader, **more: options.update(more) or reader)
     monkeypatch.setattr(DataStreamReader, "load", lambda reader: records)
 

@@ -18,7 +18,8 @@ def decimal_cents(amount, times=1):
 
 def amounts_near_halves():
     generator = random.Random(3)
-    halves = [(generator.randrange(-(10**digits), 10**digits) * 10 + 5) / 1000 for digits in range(13) for _ in range(30)]
+    cents = [generator.randrange(-(10**digits), 10**digits) for digits in range(13) for _ in range(30)]
+    halves = [(whole * 10 + 5) / 1000 for whole in cents]
     beside = [math.nextafter(half, direction) for half in halves for direction in (-math.inf, math.inf)]
     return [*halves, *beside, 0.0, 1.005, 2.675, 1079.6399999999999, *(generator.uniform(-99, 99) for _ in range(200))]
 
@@ -58,7 +59,8 @@ def test_only_iso_dates_with_times_are_read(spark):
         "2025-04-28T10:00:00.123456789": at("10:00:00.123456"),
         "2025-09-28T03:00:00": at("2025-09-28 03:00"),
     }
-    unreadable = ["", "unknown", "now", "2025", "10:00:00", "29/04/2025 08:15:00", "2025-04-31T09:00:00", "1745900000000"]
+    unreadable = ["", "unknown", "now", "2025", "10:00:00", "29/04/2025 08:15:00", "1745900000000"]
+    unreadable += ["2025-04-31T09:00:00", "2025-04-28T25:00:00"]
     texts = frame(spark, {"text": "string"}, [(text,) for text in [*expected, *unreadable]])
     assert dict(rows_of(texts.withColumn("time", parse_time("text")))) == expected | dict.fromkeys(unreadable)
 

@@ -20,7 +20,8 @@ from tillflow.plans.products.queries import frequent_product_sets, product_navig
 
 def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     groups = [[f"chain{n:03}" for n in range(200)], ["", *(f"spoke{n}" for n in range(50))], ["x", "y"]]
-    links = [*pairwise(groups[0]), *(("", spoke) for spoke in groups[1]), ("x", "y"), ("y", "x"), ("z", "z"), ("x", None)]
+    links = [*pairwise(groups[0]), *(("", spoke) for spoke in groups[1])]
+    links += [("x", "y"), ("y", "x"), ("z", "z"), ("x", None)]
     found = defaultdict(list)
     for node, component in rows_of(connected_components(frame(spark, {"a": "string", "b": "string"}, links))):
         found[component].append(node)
@@ -57,7 +58,8 @@ def test_navigation_rank_solves_the_walk(request, spark, tables):
 
     incoming = [(product, sum(weights[source, product] for source in products)) for product in products]
     assert rows_of(ranks, "product_name", "incoming_weight") == incoming
-    assert dict(rows_of(ranks, "product_name", "score")) == pytest.approx(stationary_shares(products, weights), rel=1e-8)
+    shares = stationary_shares(products, weights)
+    assert dict(rows_of(ranks, "product_name", "score")) == pytest.approx(shares, rel=1e-8)
 
 
 def journeys_in(folder):
@@ -138,4 +140,5 @@ def test_similar_products_misses_no_pair(spark, min_similarity, min_shared):
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_frequent_sets_are_the_same_when_large_baskets_are_only_searched(request, spark, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(frequent_sets(Dataset(spark, folder).sales.read(), large_basket=3), frequent_product_sets, folder)
+    found = frequent_sets(Dataset(spark, folder).sales.read(), large_basket=3)
+    assert_matches_sql(found, frequent_product_sets, folder)

@@ -11,7 +11,7 @@ from tests.builders import SALE_COLUMNS, at, frame
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tillflow import Dataset
 from tillflow.functions.times import midnight
-from tillflow.models.anomalies import learn_norms, score_sales
+from tillflow.models.anomalies import customer_norms, product_norms, score_sales
 from tillflow.models.demand import forecast_demand
 from tillflow.models.propensity import score_visits
 from tillflow.models.segments import segment_customers
@@ -107,7 +107,7 @@ def test_segments_are_tight_and_settled(request, spark, tables):
 
 @pytest.mark.parametrize("totals", [[5.0, 5.0, 5.0], [5.0, 5.0, 900.0]])
 def test_equal_customers_share_a_segment_even_with_too_few_to_cluster(spark, totals):
-    sales = [{"customer_id": str(number), "event_time": at("10:00"), "total": total} for number, total in enumerate(totals)]
+    sales = [{"customer_id": name, "event_time": at("10:00"), "total": total} for name, total in zip("abc", totals)]
     found = set(rows_of(segment_customers(frame(spark, SALE_COLUMNS, sales)), "monetary", "segment"))
     assert len(found) == len({segment for _, segment in found}) == len(set(totals))
 
@@ -161,7 +161,8 @@ def test_each_kind_of_anomaly_is_named(spark):
         sale("spend", 9000.0, product="new"),
         sale("arithmetic", 100.0, total=10.0),
     ]
-    scores = score_sales(frame(spark, SALE_COLUMNS, live), learn_norms(frame(spark, SALE_COLUMNS, history)))
+    past = frame(spark, SALE_COLUMNS, history)
+    scores = score_sales(frame(spark, SALE_COLUMNS, live), product_norms(past), customer_norms(past))
     assert scores.count() == len(live)
     flagged = rows_of(scores.where("needs_review"), "event_id", "reason")
     assert flagged == [(reason, reason) for reason in ("arithmetic", "price", "quantity", "spend")]

@@ -58,7 +58,8 @@ def test_scans_equal_a_walk_through_each_sequence(spark, keys, key_values, fille
 
 
 def test_copies_are_merged_before_the_scan(spark):
-    rows = [("a", at("10:00"), "", 1)] * 500 + [("a", at("09:00"), "", 2), ("a", at("11:00"), "", 3), ("b", None, "", 4)]
+    rows = [("a", at("10:00"), "", 1)] * 500
+    rows += [("a", at("09:00"), "", 2), ("a", at("11:00"), "", 3), ("b", None, "", 4)]
     merged = Sequences.of(frame(spark, COLUMNS, rows), ["key"], ["time"]).merge_ties(value=F.sum("value"))
     assert rows_of(merged.scan(value=running_sum("value")).rows, "value") == [(2,), (4,), (502,), (505,)]
 

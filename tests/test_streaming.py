@@ -7,15 +7,26 @@ from itertools import count
 
 import pytest
 
-from tests.builders import SALE_COLUMNS, VIEW_COLUMNS, add_file, as_messages, at, awkward_tables, sale_payload, write_dataset
-from tests.comparison import assert_matches_sql, rows_of
+from tests.builders import (
+    SALE_COLUMNS,
+    VIEW_COLUMNS,
+    add_file,
+    as_messages,
+    at,
+    awkward_tables,
+    sale_payload,
+    write_dataset,
+)
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tillflow import Dataset, FileTopic, serving
+from tillflow.operators.revenue import top_products
+from tillflow.operators.stock import stock_levels
 from tillflow.plans.registry import all_queries
 from tillflow.schemas import MESSAGE_COLUMNS, PRODUCT_VIEW
 from tillflow.sources.files import EARLIEST, LATEST
 from tillflow.sources.versioned import VersionedTable
 from tillflow.streaming import alerts, audience, dashboard, ingest, revenue
-from tillflow.streaming.job import AVAILABLE_NOW, run_together
+from tillflow.streaming.job import AVAILABLE_NOW, StreamJob, run_together
 
 
 @pytest.fixture
@@ -154,7 +165,8 @@ def test_a_late_view_joins_two_visits_across_midnight(spark, tmp_path, lake):
     def view(time, product):
         return {"customer_id": "c", "platform": "alpha", "event_time": at(time), "product_name": product}
 
-    views = Dataset(spark, write_dataset(tmp_path, views=[view("2025-04-27 23:30", "desk"), view("00:30", "lamp")])).views
+    folder = write_dataset(tmp_path, views=[view("2025-04-27 23:30", "desk"), view("00:30", "lamp")])
+    views = Dataset(spark, folder).views
     audience.visit_job(views, lake).catch_up()
     assert lake.read("customer_visits").count() == 2
     add_file(views.path, VIEW_COLUMNS, [view("00:00", "desk")])
@@ -162,6 +174,32 @@ def test_a_late_view_joins_two_visits_across_midnight(spark, tmp_path, lake):
     assert rows_of(lake.read("customer_visits")) == [("c", "alpha", at("2025-04-27 23:30"), at("00:30"), 3, 2)]
 
 
+@pytest.mark.parametrize(
+    "make_job", [revenue.deduplicated_revenue_job, revenue.leaderboard_job, alerts.purchase_velocity_job]
+)
+def test_placeholder_dates_at_the_ends_of_the_calendar_stop_no_job(topic, send, lake, make_job):
+    times = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-01:00"]
+    job = make_job(topic, lake)
+    for totals in ([2000, 2001], [2002]):
+        send(*(sale_payload(time, total, customer_id="c", product_name="desk") for time in times for total in totals))
+        job.catch_up()
+    stored = lake.read(job.name)
+    [amount] = [name for name, data_type in stored.dtypes if data_type == "double"]
+    assert rows_of(stored.select(amount)) == [(6003.0,)] * 2
+
+
+def test_top_products_and_stock_levels_also_run_on_a_stream(spark, awkward, lake):
+    data, final = Dataset(spark, awkward), {}
+
+    def keep(name):
+        return lambda batch, _: final.update({name: batch.toArrow()})
+
+    StreamJob("top", data.sales, lake, top_products, keep("top"), output_mode="complete").catch_up()
+    StreamJob("levels", data.stock, lake, stock_levels, keep("levels"), output_mode="update").catch_up()
+    assert_same_rows(final["top"], top_products(data.sales.read()))
+    assert_same_rows(final["levels"], stock_levels(data.stock.read()))
+
+
 # For each query: its job, and the table that a batch of that job writes last.
 INCREMENTAL_JOBS = {
     "stream_dedup_revenue": (lambda data, lake: revenue.deduplicated_revenue_job(data.topic, lake), "counted_sales"),
@@ -170,14 +208,20 @@ INCREMENTAL_JOBS = {
         lambda data, lake: revenue.category_revenue_job(data.topic, lake, data.catalog),
         "category_hours",
     ),
-    "stream_low_stock_transitions": (lambda data, lake: alerts.stock_transition_job(data.topic, lake), "accepted_readings"),
+    "stream_low_stock_transitions": (
+        lambda data, lake: alerts.stock_transition_job(data.topic, lake),
+        "accepted_readings",
+    ),
     "stream_purchase_velocity_alerts": (
         lambda data, lake: alerts.purchase_velocity_job(data.topic, lake),
         "customer_purchases",
     ),
     "stream_platform_silence": (lambda data, lake: alerts.platform_silence_job(data.topic, lake), "platform_silences"),
     "stream_customer_visits": (lambda data, lake: audience.visit_job(data.views, lake), "visit_products"),
-    "stream_view_outcomes": (lambda data, lake: audience.view_outcome_job(data.views, data.sales, lake), "product_touches"),
+    "stream_view_outcomes": (
+        lambda data, lake: audience.view_outcome_job(data.views, data.sales, lake),
+        "product_touches",
+    ),
 }
 
 

@@ -193,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, topic, lake, data)
     stream.add_argument("jobs", nargs="+", **one_of(_JOBS, "JOB"))
-    stream.add_argument("--trigger", help=f"an interval or {AVAILABLE_NOW} (default: {DEFAULT_TRIGGER}; alerts: at once)")
+    stream.add_argument("--trigger", help=f"a pause or {AVAILABLE_NOW}; default: {DEFAULT_TRIGGER}; alerts: no pause")
     stream.add_argument("--start", choices=[EARLIEST, LATEST], help=f"default: {EARLIEST}; alerts: {LATEST}")
 
     command("refresh", _refresh, topic, lake, zone)

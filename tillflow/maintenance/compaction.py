@@ -23,9 +23,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
         raise ValueError(f"{table.path} is not a versioned table")
     in_order = Window.partitionBy("partition").orderBy("modified_at", "file")
     group = F.floor((F.sum("bytes").over(in_order) - F.col("bytes")) / target_bytes)
-    label = F.concat_ws("", F.col("partition").cast("string"))
+    label = F.coalesce(F.col("partition").cast("string"), F.lit(""))
     with cached(table.files().withColumns({"group": group, "label": label})) as files:
-        sizes = files.groupBy("partition", "label").agg((F.max("group") + 1).alias("after"), F.count("*").alias("before"))
+        sizes = files.groupBy("label").agg((F.max("group") + 1).alias("after"), F.count("*").alias("before"))
         fragmented = sizes.where(F.col("after") < F.col("before")).collect()
         if not fragmented:
             return
@@ -38,7 +38,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
             placed = stored.withColumn("file", file_id("_metadata.file_path")).join(tasks, "file", "left")
             return placed.repartitionById(task_count, F.coalesce("task", F.lit(0)))
 
-        table.rewrite([row.partition for row in fragmented], packed)
+        table.rewrite([row.label or None for row in fragmented], packed)
 
 
 def file_counts(table: VersionedTable, version: int | None = None) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillflow.functions.times import utc_date
-from tillflow.models.anomalies import learn_norms
-from tillflow.operators.events import combine_history, stack
+from tillflow.models.anomalies import customer_norms, product_norms
+from tillflow.operators.events import combine_history
 from tillflow.operators.products import category_history
+from tillflow.operators.rows import stack
 from tillflow.operators.sketches import daily_audience_sketches
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import Table, no_rows
@@ -40,8 +41,9 @@ def store_audience_sketches(lake: Lake, views: DataFrame) -> None:
 
 
 def store_sale_norms(lake: Lake, sales: DataFrame) -> None:
-    """Learn `sale_norms` anew. A running scoring job picks them up with its next batch."""
-    lake.table("sale_norms").replace(learn_norms(sales))
+    """Learn `product_norms` and `customer_norms` anew. A running scoring job picks them up with its next batch."""
+    lake.table("product_norms").replace(product_norms(sales))
+    lake.table("customer_norms").replace(customer_norms(sales))
 
 
 def _history_rows(history: Table, records: Mapping[str, DataFrame]) -> DataFrame:

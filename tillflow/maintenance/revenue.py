@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import sum_money
 from tillflow.functions.times import BUSINESS_ZONE, MINUTE, local_date, period_start, shifted
-from tillflow.operators.events import having, stack
 from tillflow.operators.revenue import WINDOW_SIZE, daily_revenue, windowed_revenue
+from tillflow.operators.rows import having, lacking_keys, stack
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import WriteId
 from tillflow.sources.workspace import cached, materialize
@@ -79,8 +79,9 @@ def window_repairs(stored: DataFrame, correct: DataFrame) -> DataFrame:
         correct.withColumnRenamed("total_revenue", "correct_revenue"),
     )
     compared = both.groupBy(*_WINDOW).agg(*(F.max(side).alias(side) for side in ("stored_revenue", "correct_revenue")))
-    repair = F.when(F.isnull("stored_revenue"), "insert").when(F.isnull("correct_revenue"), "delete").otherwise("update")
-    return compared.where(~F.equal_null("stored_revenue", "correct_revenue")).withColumn("repair", repair)
+    repair = F.when(F.isnull("stored_revenue"), "insert").when(F.isnull("correct_revenue"), "delete")
+    differing = compared.where(~F.equal_null("stored_revenue", "correct_revenue"))
+    return differing.withColumn("repair", repair.otherwise("update"))
 
 
 def repair_windows(lake: Lake, sales: DataFrame) -> DataFrame:
@@ -92,9 +93,8 @@ def repair_windows(lake: Lake, sales: DataFrame) -> DataFrame:
     repairs = materialize(window_repairs(windows.read(), windowed_revenue(final_sales(sales))))
 
     def repaired(stored: DataFrame) -> DataFrame:
-        wrong = repairs.select(F.struct(*_WINDOW).alias("wrong"))
         corrected = having(repairs, "correct_revenue").select(*_WINDOW, F.col("correct_revenue").alias("total_revenue"))
-        return windows.clustered(stored.join(wrong, F.struct(*_WINDOW) == F.col("wrong"), "anti").unionByName(corrected))
+        return windows.clustered(lacking_keys(stored, repairs, _WINDOW).unionByName(corrected))
 
     windows.rewrite(windows.partitions_of(repairs), repaired)
     return repairs.drop("window_end")

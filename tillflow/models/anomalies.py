@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import exceeds
-from tillflow.operators.events import having, stack
+from tillflow.operators.rows import having
 
 REVIEW_ABOVE = 4.0
 
-# The value that each norm describes, and whose norm it is.
-_NORMS = {"unit_price": "product_name", "quantity": "product_name", "total": "customer_id"}
 # The spread assumed before anything is known, which weighs as much as a few sales, and the least ever assumed.
 _PRIOR_SPREAD = {"unit_price": 0.25, "quantity": 0.5, "total": 1.5}
 _LEAST_SPREAD = {"unit_price": 0.1, "quantity": 0.5, "total": 0.75}
@@ -23,50 +21,56 @@ _ARITHMETIC_SPREAD = 0.1
 _QUARTILES_TO_DEVIATION = 1.349
 
 
-def learn_norms(sales: DataFrame) -> DataFrame:
-    """The `center` and `spread` of each product's prices and quantities and of each customer's totals."""
+def product_norms(sales: DataFrame) -> DataFrame:
+    """The center and spread of each product's prices and quantities."""
+    return having(sales, "product_name").groupBy("product_name").agg(*_norm_of("unit_price"), *_norm_of("quantity"))
 
-    def norms_of(measure: str, subject: str) -> DataFrame:
-        quartiles = F.percentile_approx(F.log(measure), [0.25, 0.5, 0.75], 200)
-        seen, n = (quartiles[2] - quartiles[0]) / _QUARTILES_TO_DEVIATION, F.count("*")
-        spread = F.sqrt((n * seen**2 + _PRIOR_SALES * _PRIOR_SPREAD[measure] ** 2) / (n + _PRIOR_SALES))
-        positive = having(sales, subject).where(exceeds(measure, 0))
-        return positive.groupBy(F.lit(measure).alias("measure"), F.col(subject).alias("subject")).agg(
-            quartiles[1].alias("center"), F.greatest(spread, F.lit(_LEAST_SPREAD[measure])).alias("spread")
-        )
 
-    return stack(*(norms_of(measure, subject) for measure, subject in _NORMS.items()))
+def customer_norms(sales: DataFrame) -> DataFrame:
+    """The center and spread of each customer's totals."""
+    return having(sales, "customer_id").groupBy("customer_id").agg(*_norm_of("total"))
 
 
-def score_sales(sales: DataFrame, norms: DataFrame, review_above: float = REVIEW_ABOVE) -> DataFrame:
+def score_sales(
+    sales: DataFrame, products: DataFrame, customers: DataFrame, review_above: float = REVIEW_ABOVE
+) -> DataFrame:
     """Add four part scores, the greatest of them as `anomaly_score`, its `reason`, and `needs_review`.
 
-    A price is unusual in either direction, a quantity or a customer's spending only upwards. Refunds are judged by
-    their size. A part is null where a value or its norm is unknown.
+    `products` and `customers` are their norms. A price is unusual in either direction, a quantity or a customer's
+    spending only upwards. Refunds are judged by their size. A part is null where a value or its norm is unknown.
     """
-    for measure, subject in _NORMS.items():
-        norm = F.struct("center", "spread").alias(f"{measure}_norm")
-        known = norms.where(F.col("measure") == measure).select(F.col("subject").alias(subject), norm)
-        sales = sales.join(known, subject, "left")
-
-    def excess(measure: str) -> Column:
-        return (_log_size(F.col(measure)) - F.col(f"{measure}_norm.center")) / F.col(f"{measure}_norm.spread")
-
-    def upwards(score: Column) -> Column:
-        return F.when(score < 0, 0.0).otherwise(score)
-
     mismatch = _log_size(F.col("total")) - _log_size(F.col("unit_price") * F.col("quantity"))
     parts = {
-        "price": F.abs(excess("unit_price")),
-        "quantity": upwards(excess("quantity")),
-        "spend": upwards(excess("total")),
+        "price": F.abs(_excess("unit_price")),
+        "quantity": _upwards(_excess("quantity")),
+        "spend": _upwards(_excess("total")),
         "arithmetic": F.abs(mismatch) / _ARITHMETIC_SPREAD,
     }
-    scored = sales.withColumns({f"{name}_score": score for name, score in parts.items()})
-    scored = scored.drop(*(f"{measure}_norm" for measure in _NORMS))
-    scored = scored.withColumn("anomaly_score", F.greatest(F.lit(0.0), *(f"{name}_score" for name in parts)))
     reason = F.coalesce(*(F.when(F.col(f"{name}_score") == F.col("anomaly_score"), name) for name in parts))
-    return scored.withColumns({"reason": reason, "needs_review": F.col("anomaly_score") > review_above})
+    return (
+        sales.join(products, "product_name", "left")
+        .join(customers, "customer_id", "left")
+        .select(*sales.columns, *(score.alias(f"{name}_score") for name, score in parts.items()))
+        .withColumn("anomaly_score", F.greatest(F.lit(0.0), *(f"{name}_score" for name in parts)))
+        .withColumns({"reason": reason, "needs_review": F.col("anomaly_score") > review_above})
+    )
+
+
+def _norm_of(measure: str) -> tuple[Column, Column]:
+    logarithm = F.when(exceeds(measure, 0), F.log(measure))
+    quartiles, n = F.percentile_approx(logarithm, [0.25, 0.5, 0.75], 200), F.count(logarithm)
+    seen = (quartiles[2] - quartiles[0]) / _QUARTILES_TO_DEVIATION
+    spread = F.sqrt((n * seen**2 + _PRIOR_SALES * _PRIOR_SPREAD[measure] ** 2) / (n + _PRIOR_SALES))
+    floored = F.greatest(spread, F.lit(_LEAST_SPREAD[measure]))
+    return quartiles[1].alias(f"{measure}_center"), floored.alias(f"{measure}_spread")
+
+
+def _excess(measure: str) -> Column:
+    return (_log_size(F.col(measure)) - F.col(f"{measure}_center")) / F.col(f"{measure}_spread")
+
+
+def _upwards(score: Column) -> Column:
+    return F.when(score < 0, 0.0).otherwise(score)
 
 
 def _log_size(value: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import exceeds, finite
 from tillflow.functions.times import DAY, midnight, utc_date
-from tillflow.operators.events import having
+from tillflow.operators.rows import having
 from tillflow.operators.trends import daily_series
 from tillflow.sources.workspace import materialize
 
@@ -59,7 +59,7 @@ def price_elasticity(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     price = F.col("unit_price")
     # Equal sales are counted first, which keeps a best seller from being a hot key in the join.
-    points = sales.where((F.col("quantity") > 0) & exceeds(price, 0)).groupBy("product_name", "unit_price", "quantity").count()
+    points = sales.where((F.col("quantity") > 0) & exceeds(price, 0)).groupBy("product_name", price, "quantity").count()
     in_range = price.between(F.coalesce(finite("price_min"), price), F.coalesce(finite("price_max"), price))
     points = materialize(points.join(having(catalog, "category"), "product_name").where(in_range))
 
@@ -69,14 +69,14 @@ def price_elasticity(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     n, x, y = F.col("count"), F.log(price / F.col("base_price")), F.log(F.col("quantity") / F.col("base_quantity"))
     products = (
         points.join(origins, "product_name")
-        .groupBy("category", "product_name")
+        .groupBy(F.struct("category", "product_name").alias("product"))
         .agg(
             F.sum(n).alias("sales"),
             (F.sum(n * x * y) - F.sum(n * x) * F.sum(n * y) / F.sum(n)).alias("covariation"),
             (F.sum(n * x * x) - F.sum(n * x) * F.sum(n * x) / F.sum(n)).alias("variation"),
         )
     )
-    return products.groupBy("category").agg(
+    return products.groupBy("product.category").agg(
         F.sum("sales").alias("sale_count"),
         F.count("*").alias("product_count"),
         F.try_divide(F.sum("covariation"), F.sum("variation")).alias("elasticity"),

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import HOUR, shifted
-from tillflow.operators.events import having, purchases, stack
+from tillflow.operators.events import purchases
+from tillflow.operators.rows import having, stack
 from tillflow.operators.sequences import Sequences, following, previous, running_sum
 from tillflow.sources.workspace import cached, materialize
 

@@ -7,10 +7,13 @@ how much of theirs goes to products that shoppers tend to look at right before o
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.events import having, purchases, stack
+from tillflow.operators.events import purchases
+from tillflow.operators.rows import having, stack
 from tillflow.operators.sequences import Sequences, key_total, previous, running_sum
 from tillflow.sources.workspace import materialize
 
+_INTEREST = ("customer_id", "product_name")
+
 _OWN_WEIGHT = 0.5
 _RELATED_WEIGHT = 3.0
 # Added to the denominator of a share, so that one or two events do not pass for certainty.
@@ -25,12 +28,12 @@ def recommend(views: DataFrame, sales: DataFrame, count: int = 10) -> DataFrame:
     These are the best of all products, though few are scored. One without a personal score has only its popularity,
     so it can make the list only from among the `count` most popular that the customer has not bought.
     """
-    touched = ("customer_id", "product_name", "event_time")
+    touched = (*_INTEREST, "event_time")
     touches = stack(
         having(views, *touched).select(*touched, F.lit(False).alias("bought")),
         purchases(sales, "product_name").select(*touched, F.lit(True).alias("bought")),
     )
-    by_interest = touches.groupBy("customer_id", "product_name")
+    by_interest = touches.groupBy(*_INTEREST)
     interests = materialize(by_interest.agg(F.count("*").alias("touches"), F.max("bought").alias("bought")))
     customers = materialize(
         interests.groupBy("customer_id").agg(
@@ -38,33 +41,36 @@ def recommend(views: DataFrame, sales: DataFrame, count: int = 10) -> DataFrame:
         )
     )
     products = _popularity(interests)
+    share = (F.col("touches") / F.col("attention")).alias("share")
+    tastes = materialize(interests.join(customers, "customer_id").select(*_INTEREST, share, "bought"))
 
-    own = interests.select("customer_id", "product_name", (F.col("touches") * _OWN_WEIGHT).alias("pull"), "bought")
-    related = interests.join(_related_products(touches), "product_name").select(
+    own = tastes.select(*_INTEREST, (F.col("share") * _OWN_WEIGHT).alias("pull"), "bought")
+    related = tastes.join(_related_products(touches), "product_name").select(
         "customer_id",
         F.col("related").alias("product_name"),
-        (F.col("touches") * F.col("tie") * _RELATED_WEIGHT).alias("pull"),
+        (F.col("share") * F.col("tie") * _RELATED_WEIGHT).alias("pull"),
     )
     shortlist = products.where(F.col("rank") <= customers.agg(F.max("depth")).scalar()).select("rank", "product_name")
     ranks = customers.select("customer_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
     popular = ranks.join(materialize(shortlist), "rank").drop("rank")
 
-    by_candidate = stack(own, related, popular).groupBy("customer_id", "product_name")
+    by_candidate = stack(own, related, popular).groupBy(*_INTEREST)
     candidates = by_candidate.agg(F.sum("pull").alias("pull"), F.count_if("bought").alias("purchases"))
     # Rounding keeps the order of equal scores from depending on the order of addition.
-    score = F.rint((F.col("popularity") + F.coalesce("pull", F.lit(0.0)) / F.col("attention")) * 1e12) / 1e12
-    scored = candidates.where(F.col("purchases") == 0).join(products, "product_name").join(customers, "customer_id")
+    score = F.rint((F.col("popularity") + F.coalesce("pull", F.lit(0.0))) * 1e12) / 1e12
+    scored = candidates.where(F.col("purchases") == 0).join(products, "product_name")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_name")
     placed = scored.withColumn("score", score).withColumn("place", F.row_number().over(best_first))
     return placed.where(F.col("place") <= count).select("customer_id", "place", "product_name", "score")
 
 
 def _popularity(interests: DataFrame) -> DataFrame:
-    """Each product's share of all interest, and its `rank` by that. A customer counts once, or thrice if they bought."""
+    """Each product's share of all interest, and its `rank` by that. A viewer counts once and a buyer thrice."""
     votes = interests.groupBy("product_name").agg((F.count("*") + 2 * F.count_if("bought")).alias("votes"))
     ranked = Sequences.of(materialize(votes).withColumn("deficit", -F.col("votes")), [], ["deficit", "product_name"])
     scanned = ranked.scan(rank=running_sum(F.lit(1)), all_votes=key_total("votes")).rows
-    return materialize(scanned.select("product_name", "rank", (F.col("votes") / F.col("all_votes")).alias("popularity")))
+    popularity = (F.col("votes") / F.col("all_votes")).alias("popularity")
+    return materialize(scanned.select("product_name", "rank", popularity))
 
 
 def _related_products(touches: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import exceeds, from_cents, to_cents
 from tillflow.functions.times import shifted
-from tillflow.operators.events import parse_events, possibly_of_kind, stack
+from tillflow.operators.events import parse_events, possibly_of_kind
+from tillflow.operators.rows import stack
 from tillflow.operators.sequences import Sequences, running_sum
 from tillflow.schemas import SALE, STOCK_UPDATE
 

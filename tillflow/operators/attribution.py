@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import exceeds, from_cents, to_cents
 from tillflow.functions.times import DAY, shifted
-from tillflow.operators.events import having, purchases, stack
+from tillflow.operators.events import purchases
+from tillflow.operators.rows import having, stack
 from tillflow.operators.sequences import Sequences, following, latest, previous, running_sum
 from tillflow.sources.workspace import materialize
 
@@ -77,7 +78,8 @@ def removal_effects(views: DataFrame, sales: DataFrame, direct_limit: int = _DIR
     counts = steps.groupBy("referrer", "next_referrer", "converts").agg(
         F.count("*").alias("steps"), F.count_if("opens").alias("openings")
     )
-    reach = materialize(steps.groupBy("referrer").agg(F.count_distinct("customer_id", "journey").alias("journey_count")))
+    journeys = F.count_distinct("customer_id", "journey").alias("journey_count")
+    reach = materialize(steps.groupBy("referrer").agg(journeys))
     solve = _solve_directly if reach.count() <= direct_limit else _solve_by_walking
     return reach.join(solve(counts), "referrer", "left")
 
@@ -101,7 +103,7 @@ def _solve_directly(counts: DataFrame) -> DataFrame:
     through = (openings @ visits) / np.diag(visits) * converts_from
     effects = (through / (openings @ converts_from)).tolist() if conversions.any() else [None] * len(index)
     by_referrer = F.map_from_arrays(F.lit(list(index)).cast("array<string>"), F.lit(effects).cast("array<double>"))
-    return counts.sparkSession.range(1, numPartitions=1).select(F.explode(by_referrer).alias("referrer", "removal_effect"))
+    return counts.sparkSession.tvf.explode(by_referrer).toDF("referrer", "removal_effect")
 
 
 def _solve_by_walking(counts: DataFrame) -> DataFrame:

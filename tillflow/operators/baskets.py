@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import utc_date
-from tillflow.operators.events import purchases, stack
+from tillflow.operators.events import purchases
+from tillflow.operators.rows import stack
 from tillflow.sources.workspace import materialize
 
 _LARGE_BASKET = 50
@@ -27,7 +28,8 @@ def frequent_sets(
     if max_size < 2:
         raise ValueError(f"max_size must be at least 2, got {max_size}")
     basket = F.concat_ws(" ", utc_date("event_time"), "customer_id").alias("basket")
-    items = materialize(purchases(sales, "product_name").select(basket, F.col("product_name").alias("product")).distinct())
+    bought = purchases(sales, "product_name").select(basket, F.col("product_name").alias("product"))
+    items = materialize(bought.distinct())
     baskets = items.groupBy("basket").agg(F.count("*").alias("bulk"))
     basket_total, largest = baskets.agg(F.count("*"), F.max("bulk")).first()
     large = materialize(baskets.where(F.col("bulk") > large_basket)) if (largest or 0) > large_basket else None
@@ -75,7 +77,7 @@ def _grow(occurrences: DataFrame, large: DataFrame | None, min_baskets: int) ->
 
 
 def _as_addition(occurrences: DataFrame) -> DataFrame:
-    return occurrences.select("basket", "stem", F.col("product").alias("addition"), F.col("share").alias("addition_share"))
+    return occurrences.drop("stem_chance").withColumnsRenamed({"product": "addition", "share": "addition_share"})
 
 
 def _joined(pairs: DataFrame) -> DataFrame:

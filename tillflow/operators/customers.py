@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import from_cents, to_cents
 from tillflow.functions.times import utc_date, utc_week
-from tillflow.operators.events import having, purchases, stack
+from tillflow.operators.events import purchases
 from tillflow.operators.graphs import connected_components
 from tillflow.operators.quantiles import quantile, ranked_values
+from tillflow.operators.rows import having, stack
 from tillflow.sources.workspace import materialize
 
 
@@ -124,7 +125,8 @@ def linked_groups(views: DataFrame, sales: DataFrame) -> DataFrame:
     groups = linked.groupBy("component").agg(
         F.min("customer_id").alias("group_id"), F.count("*").alias("group_size"), F.sum("cents").alias("cents")
     )
-    alone = customers.where(F.isnull("component")).withColumns({"group_id": F.col("customer_id"), "group_size": F.lit(1)})
+    own_group = {"group_id": F.col("customer_id"), "group_size": F.lit(1)}
+    alone = customers.where(F.isnull("component")).withColumns(own_group)
     return stack(linked.drop("cents").join(materialize(groups), "component"), alone).select(
         "customer_id", "group_id", "group_size", from_cents(F.coalesce("cents", F.lit(0))).alias("group_revenue")
     )

@@ -1,6 +1,5 @@
 """From messages to typed events and back. Everything here works on batches and streams alike."""
 
-import math
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -9,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import computed_once
-from tillflow.functions.money import exceeds, finite
+from tillflow.functions.money import exceeds
 from tillflow.functions.times import WIRE_TIME_OPTIONS, parse_time, utc_date
+from tillflow.operators.rows import having, stack, with_finite_amounts
 from tillflow.schemas import COMMON_FIELDS, EVENT_FIELDS, KIND_FIELDS, SALE, ddl, event_columns
 
 
@@ -29,12 +29,6 @@ def parse_events(messages: DataFrame, fields: Iterable[str] = EVENT_FIELDS) -> D
     return with_finite_amounts(messages.select("*", F.inline(F.array(F.from_json(payload_text(), ddl(columns))))))
 
 
-def with_finite_amounts(rows: DataFrame) -> DataFrame:
-    """Turn NaN and infinite values of all double columns into nulls."""
-    amounts = {name: finite(name) for name, data_type in rows.dtypes if data_type == "double"}
-    return rows.withColumns(amounts) if amounts else rows
-
-
 def with_event_time(events: DataFrame) -> DataFrame:
     """Add `event_time`, the instant that the producer put in `timestamp`; null if that is unreadable."""
     return events.withColumn("event_time", computed_once(parse_time("timestamp")))
@@ -69,23 +63,11 @@ def timed_sales(messages: DataFrame, *fields: str) -> DataFrame:
     return valid_sales(timed_events(messages, SALE, ["total", *fields]))
 
 
-def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """Rows with a value in all the columns, a finite one for amounts. Unlike `dropna`, this reaches the file scan."""
-    types = dict(rows.dtypes)
-    present = (exceeds(name, -math.inf) if types[name] == "double" else F.col(name).isNotNull() for name in columns)
-    return rows.where(reduce(operator.and_, present))
-
-
 def purchases(sales: DataFrame, *columns: str) -> DataFrame:
     """Sales in which a known customer paid something at a known time, and that have the further columns."""
     return having(sales, "customer_id", "event_time", *columns).where(exceeds("total", 0))
 
 
-def stack(*parts: DataFrame) -> DataFrame:
-    """All rows of all parts, matched by column name. Columns that a part lacks are null."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
-
-
 def archive_events(messages: DataFrame) -> DataFrame:
     """Every message, broken ones too, with its payload, all decoded fields and its event time and date."""
     events = with_event_time(parse_events(messages.select("message_id", "payload")))

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.events import stack
+from tillflow.operators.rows import stack
 from tillflow.sources.workspace import materialize
 
 _STEPS_PER_PASS = 8

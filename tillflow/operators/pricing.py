@@ -7,8 +7,8 @@ from tillflow.functions.columns import computed_once
 from tillflow.functions.money import exceeds, finite, from_cents, line_total, to_cents
 from tillflow.functions.times import utc_week
 from tillflow.operators.alerts import HIGH_TICKET_ABOVE
-from tillflow.operators.events import having, with_finite_amounts
 from tillflow.operators.quantiles import quantile, ranked_values
+from tillflow.operators.rows import having, with_finite_amounts
 from tillflow.sources.workspace import materialize
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import exceeds, from_cents, to_cents
 from tillflow.functions.times import utc_week
-from tillflow.operators.events import having, stack
+from tillflow.operators.rows import having, stack
 from tillflow.operators.sequences import Sequences, following, key_total, previous, running_sum
 from tillflow.sources.workspace import materialize
 

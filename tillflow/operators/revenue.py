@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import from_cents, sum_money, to_cents
 from tillflow.functions.times import BUSINESS_ZONE, local_date
-from tillflow.operators.events import having
+from tillflow.operators.rows import having
 
 # Live revenue is reported per minute, and a minute waits this long for stragglers.
 WINDOW_SIZE = "1 minute"

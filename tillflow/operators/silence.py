@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import micros, micros_between, period_start
-from tillflow.operators.events import having, parse_events
+from tillflow.operators.events import parse_events
+from tillflow.operators.rows import having
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -16,7 +17,8 @@ def heartbeats(messages: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFra
 
     No longer pause fits inside such a period, so these few rows a day show every silence, whatever the traffic.
     """
-    periods = parse_events(messages, ["platform"]).groupBy("platform", period_start("broker_time", pause).alias("period"))
+    period = period_start("broker_time", pause).alias("period")
+    periods = parse_events(messages, ["platform"]).groupBy("platform", period)
     return periods.agg(F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen"))
 
 

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.events import having
+from tillflow.operators.rows import having
 from tillflow.operators.sequences import Sequences, key_total, running_sum
 from tillflow.sources.workspace import materialize
 
@@ -26,14 +26,10 @@ def similar_products(views: DataFrame, min_similarity: float = 0.3, min_shared:
         raise ValueError("min_similarity must be above 0 and at most 1, and min_shared at least 1")
     audiences = _ranked_audiences(views, min_shared)
     candidates = materialize(_candidates(audiences, similarity, min_shared))
-
-    def members(product: str) -> DataFrame:
-        listed = audiences.select(F.col("product_name").alias(product), "customer_id")
-        return listed.join(candidates, product, "semi")
-
+    members = audiences.select("product_name", "customer_id")
     shared = (
-        candidates.join(members("product_a"), "product_a")
-        .join(members("product_b"), ["product_b", "customer_id"], "semi")
+        candidates.join(members.toDF("product_a", "customer_id"), "product_a")
+        .join(members.toDF("product_b", "customer_id"), ["product_b", "customer_id"], "semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_customers"))
     )
@@ -46,9 +42,14 @@ def _ranked_audiences(views: DataFrame, min_size: int) -> DataFrame:
     """Each product's customers, with the audience's `size` and how many less selective ones come `after` each."""
     members = materialize(having(views, "product_name", "customer_id").select("product_name", "customer_id").distinct())
     breadth = materialize(members.groupBy("customer_id").agg(F.count("*").alias("breadth")))
-    ranked = Sequences.of(materialize(members.join(breadth, "customer_id")), ["product_name"], ["breadth", "customer_id"])
-    placed = ranked.scan(place=running_sum(F.lit(1)), size=key_total(F.lit(1))).rows.where(F.col("size") >= min_size)
-    return materialize(placed.select("product_name", "customer_id", "size", (F.col("size") - F.col("place")).alias("after")))
+    described = materialize(members.join(breadth, "customer_id"))
+    placed = (
+        Sequences.of(described, ["product_name"], ["breadth", "customer_id"])
+        .scan(place=running_sum(F.lit(1)), size=key_total(F.lit(1)))
+        .where(F.col("size") >= min_size)
+    )
+    after = (F.col("size") - F.col("place")).alias("after")
+    return materialize(placed.rows.select("product_name", "customer_id", "size", after))
 
 
 def _candidates(audiences: DataFrame, similarity: Fraction, min_shared: int) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import exceeds
 from tillflow.functions.times import utc_date, utc_week
-from tillflow.operators.events import having, stack
 from tillflow.operators.revenue import LATENESS
+from tillflow.operators.rows import having, stack
 from tillflow.operators.sequences import Sequences, running_sum
 from tillflow.sources.workspace import materialize
 

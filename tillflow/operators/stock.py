@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import DAY, midnight, utc_date
 from tillflow.operators.alerts import LOW_STOCK, LOW_STOCK_BELOW
-from tillflow.operators.events import having, stack
+from tillflow.operators.rows import having, sharing_keys, stack
 from tillflow.operators.sequences import Sequences, earlier_max, following, latest, previous, running_sum
 from tillflow.schemas import ARRIVAL_ORDER, STOCK_KEY
 from tillflow.sources.workspace import materialize
@@ -92,7 +92,7 @@ def stock_transitions(readings: DataFrame, accepted: DataFrame, below: int = LOW
     A reading counts only if it is newer than every earlier arrival. `accepted` holds each key's last such reading
     from before; having no arrival time, it sorts first.
     """
-    arrivals = stack(readings, accepted.join(readings, list(STOCK_KEY), "semi"))
+    arrivals = stack(readings, sharing_keys(accepted, readings, STOCK_KEY))
     ordered = Sequences.of(arrivals, STOCK_KEY, ARRIVAL_ORDER).scan(standing=earlier_max(_claim_to_stand())).rows
     is_news = F.col("standing").isNull() | (F.col("event_time") > F.col("standing.event_time"))
     is_low = F.col("stock_quantity") < below

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import exceeds
 from tillflow.functions.times import HOUR, micros_between, period_start, shifted, utc_date
-from tillflow.operators.events import having, stack
 from tillflow.operators.graphs import page_rank
+from tillflow.operators.rows import having, stack
 from tillflow.operators.sequences import Sequences, following, previous
 from tillflow.sources.workspace import materialize
 
@@ -110,7 +110,8 @@ def navigation_rank(views: DataFrame, damping: float = 0.85) -> DataFrame:
     steps = pages.merge_ties().scan(source=previous("product_name")).rows
     # Entries and reloads count as steps from nowhere: they are no links, but they make their product a node.
     source = F.nullif("source", "product_name").alias("source")
-    arrivals = materialize(steps.groupBy(source, F.col("product_name").alias("target")).agg(F.count("*").alias("weight")))
+    target = F.col("product_name").alias("target")
+    arrivals = materialize(steps.groupBy(source, target).agg(F.count("*").alias("weight")))
     links = having(arrivals, "source")
     scores = page_rank(arrivals.select(F.col("target").alias("node")).distinct(), links, damping)
     incoming = links.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("weight"))

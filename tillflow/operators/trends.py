@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import from_cents, to_cents
 from tillflow.functions.times import BUSINESS_ZONE, DAY, HOUR, local_date, micros, utc_date, utc_hour
-from tillflow.operators.events import having
+from tillflow.operators.rows import having
 
 
 def daily_series(

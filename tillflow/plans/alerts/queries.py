@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.maintenance.history import store_sale_norms
 from tillflow.operators import alerts
-from tillflow.operators.events import stack
+from tillflow.operators.rows import stack
 from tillflow.plans.periods import FEED_DAY_STARTS
 from tillflow.schemas import SALE, STOCK_UPDATE
 from tillflow.sources.dataset import Dataset

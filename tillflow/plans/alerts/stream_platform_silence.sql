@@ -4,6 +4,7 @@ WITH gaps AS (
            max(broker_time) OVER () AS newest
     FROM (SELECT DISTINCT platform, broker_time FROM messages)
 )
-SELECT platform, silent_from, resumed_at, epoch_us(coalesce(resumed_at, newest) - silent_from) // 1000000 AS silent_seconds
+SELECT platform, silent_from, resumed_at,
+       epoch_us(coalesce(resumed_at, newest) - silent_from) // 1000000 AS silent_seconds
 FROM gaps
 WHERE platform IS NOT NULL AND coalesce(resumed_at, newest) > silent_from + INTERVAL 30 MINUTE

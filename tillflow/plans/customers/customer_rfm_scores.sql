@@ -1,5 +1,6 @@
 WITH customers AS (
-    SELECT customer_id, ((SELECT max(event_time)::DATE FROM purchases) - max(event_time)::DATE)::INTEGER AS recency_days,
+    SELECT customer_id,
+           ((SELECT max(event_time)::DATE FROM purchases) - max(event_time)::DATE)::INTEGER AS recency_days,
            count(*) AS frequency, sum(cents) / 100 AS monetary
     FROM purchases
     GROUP BY customer_id

@@ -32,11 +32,15 @@ payload_fields AS (
     FROM payloads
 ),
 messages AS (
-    SELECT * REPLACE (if(isfinite(total), total, NULL) AS total, if(isfinite(unit_price), unit_price, NULL) AS unit_price),
+    SELECT * REPLACE (
+               if(isfinite(total), total, NULL) AS total,
+               if(isfinite(unit_price), unit_price, NULL) AS unit_price
+           ),
            (try_cast(total::VARCHAR AS DECIMAL(18, 2))::DECIMAL(24, 2) * 100)::BIGINT AS cents,
            make_timestamp(epoch_us(try_cast(CASE
                WHEN regexp_full_match("timestamp", '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?') THEN "timestamp" || 'Z'
-               WHEN regexp_full_match("timestamp", '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)') THEN "timestamp"
+               WHEN regexp_full_match("timestamp", '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
+               THEN "timestamp"
            END AS TIMESTAMPTZ))) AS event_time
     FROM payload_fields
 ),
@@ -63,7 +67,8 @@ live_alerts AS (
            'Venda Alta na ' || platform || ': R$ ' || if(
                total < 1e7,
                total::VARCHAR,
-               regexp_replace(replace(total::VARCHAR, '.', ''), '^(\d)(\d+?)0*$', '\1.\2') || 'E' || floor(log10(total))::INTEGER
+               regexp_replace(replace(total::VARCHAR, '.', ''), '^(\d)(\d+?)0*$', '\1.\2') || 'E'
+               || floor(log10(total))::INTEGER
            ),
            event_id
     FROM messages
@@ -83,7 +88,10 @@ purchases AS (
     SELECT * FROM sales WHERE customer_id IS NOT NULL AND event_time IS NOT NULL AND total > 0
 ),
 stock AS (
-    SELECT * REPLACE (make_timestamp(epoch_us(event_time)) AS event_time, make_timestamp(epoch_us(received_at)) AS received_at)
+    SELECT * REPLACE (
+               make_timestamp(epoch_us(event_time)) AS event_time,
+               make_timestamp(epoch_us(received_at)) AS received_at
+           )
     FROM stock_events
 ),
 readings AS (
@@ -93,16 +101,22 @@ readings AS (
 ),
 -- The reading that holds at each instant, and until when it does.
 levels AS (
-    SELECT *, lead(event_time, 1, 'infinity') OVER (PARTITION BY platform, product_name, warehouse ORDER BY event_time) AS holds_until
+    SELECT *, lead(event_time, 1, 'infinity') OVER (
+               PARTITION BY platform, product_name, warehouse ORDER BY event_time
+           ) AS holds_until
     FROM (
         SELECT * FROM readings
         QUALIFY row_number() OVER (
-            PARTITION BY platform, product_name, warehouse, event_time ORDER BY event_id DESC NULLS LAST, stock_quantity DESC
+            PARTITION BY platform, product_name, warehouse, event_time
+            ORDER BY event_id DESC NULLS LAST, stock_quantity DESC
         ) = 1
     )
 ),
 page_views AS (
-    SELECT * REPLACE (make_timestamp(epoch_us(event_time)) AS event_time, make_timestamp(epoch_us(received_at)) AS received_at)
+    SELECT * REPLACE (
+               make_timestamp(epoch_us(event_time)) AS event_time,
+               make_timestamp(epoch_us(received_at)) AS received_at
+           )
     FROM view_events
 ),
 history AS (

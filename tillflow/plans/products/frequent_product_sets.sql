@@ -1,5 +1,7 @@
 WITH RECURSIVE items AS (
-    SELECT DISTINCT customer_id, event_time::DATE AS bought_on, product_name FROM purchases WHERE product_name IS NOT NULL
+    SELECT DISTINCT customer_id, event_time::DATE AS bought_on, product_name
+    FROM purchases
+    WHERE product_name IS NOT NULL
 ),
 baskets AS (
     SELECT count(DISTINCT (customer_id, bought_on)) AS n FROM items

@@ -2,7 +2,8 @@ WITH prices AS (
     SELECT product_name, date_trunc('week', event_time)::DATE AS week_start, platform,
            (unit_price::VARCHAR::DECIMAL(18, 2) * 100)::BIGINT AS price
     FROM sales
-    WHERE platform IS NOT NULL AND product_name IS NOT NULL AND event_time IS NOT NULL AND unit_price > 0 AND quantity > 0
+    WHERE platform IS NOT NULL AND product_name IS NOT NULL AND event_time IS NOT NULL AND unit_price > 0
+      AND quantity > 0
     QUALIFY row_number() OVER (PARTITION BY product_name, week_start, platform ORDER BY event_time DESC, unit_price) = 1
 )
 SELECT product_name, week_start, count(*) AS platform_count,

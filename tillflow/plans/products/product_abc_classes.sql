@@ -1,8 +1,13 @@
 WITH products AS (
-    SELECT product_name AS product, sum(cents) AS earned FROM sales WHERE product_name IS NOT NULL GROUP BY ALL HAVING earned > 0
+    SELECT product_name AS product, sum(cents) AS earned
+    FROM sales
+    WHERE product_name IS NOT NULL
+    GROUP BY ALL
+    HAVING earned > 0
 ),
 ranked AS (
-    SELECT *, row_number() OVER best_first AS place, sum(earned) OVER best_first AS so_far, sum(earned) OVER () AS overall
+    SELECT *, row_number() OVER best_first AS place, sum(earned) OVER best_first AS so_far,
+           sum(earned) OVER () AS overall
     FROM products
     WINDOW best_first AS (ORDER BY earned DESC, product)
 )

@@ -16,5 +16,6 @@ periods AS (
 SELECT periods.*, coalesce(sum(cents), 0) / 100 AS revenue
 FROM periods
 LEFT JOIN sales
-  ON sales.product_name = periods.product_name AND event_time >= valid_from AND event_time < coalesce(valid_to, 'infinity')
+  ON sales.product_name = periods.product_name AND event_time >= valid_from
+ AND event_time < coalesce(valid_to, 'infinity')
 GROUP BY ALL

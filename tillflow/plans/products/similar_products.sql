@@ -1,6 +1,7 @@
 WITH audiences AS (
     SELECT *, count(*) OVER (PARTITION BY product_name) AS size
-    FROM (SELECT DISTINCT product_name, customer_id FROM page_views WHERE product_name IS NOT NULL AND customer_id IS NOT NULL)
+    FROM (SELECT DISTINCT product_name, customer_id FROM page_views)
+    WHERE product_name IS NOT NULL AND customer_id IS NOT NULL
 )
 SELECT a.product_name AS product_a, b.product_name AS product_b, count(*) AS shared_customers,
        count(*) / (a.size + b.size - count(*)) AS similarity

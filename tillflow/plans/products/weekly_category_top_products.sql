@@ -6,7 +6,8 @@ WITH weeks AS (
     GROUP BY ALL
 ),
 ranked AS (
-    SELECT *, (row_number() OVER (PARTITION BY week_start, category ORDER BY cents DESC, product))::INTEGER AS place FROM weeks
+    SELECT *, (row_number() OVER (PARTITION BY week_start, category ORDER BY cents DESC, product))::INTEGER AS place
+    FROM weeks
 )
 SELECT ranked.week_start, ranked.category, ranked.place, ranked.product, ranked.cents / 100 AS revenue,
        earlier.place AS previous_place

@@ -1,7 +1,8 @@
 WITH recomputed AS (
     SELECT *, round(unit_price::VARCHAR::DECIMAL(28, 17) * quantity * 100)::BIGINT AS line_cents FROM sales
 )
-SELECT event_id, platform, quantity, unit_price, total, line_cents / 100 AS line_total, (cents - line_cents) / 100 AS difference,
+SELECT event_id, platform, quantity, unit_price, total, line_cents / 100 AS line_total,
+       (cents - line_cents) / 100 AS difference,
        CASE
            WHEN line_cents IS NULL THEN 'not_computable'
            WHEN total IS NULL THEN 'missing_total'

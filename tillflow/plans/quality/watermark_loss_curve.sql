@@ -1,6 +1,8 @@
 WITH arrivals AS (
     SELECT window_end, cents,
-           max(event_time) OVER (ORDER BY broker_time, message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+           max(event_time) OVER (
+               ORDER BY broker_time, message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) AS newest
     FROM live_sales
 )
 SELECT delay_minutes, (SELECT count(*) FROM arrivals) AS sale_count, count(newest) AS lost_sales,

@@ -15,7 +15,8 @@ compared AS (
 ),
 baselines AS (
     SELECT platform, hour_start, max(amount) FILTER (days_back = 0) AS revenue,
-           avg(amount) FILTER (days_back > 0) AS baseline_mean, stddev_samp(amount) FILTER (days_back > 0) AS baseline_stddev
+           avg(amount) FILTER (days_back > 0) AS baseline_mean,
+           stddev_samp(amount) FILTER (days_back > 0) AS baseline_stddev
     FROM compared
     GROUP BY ALL
     HAVING count(DISTINCT amount) FILTER (days_back > 0) > 1

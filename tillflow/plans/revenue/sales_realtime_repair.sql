@@ -13,6 +13,11 @@ windows AS (
     FROM timed
     GROUP BY ALL
 )
-SELECT *, CASE WHEN stored_revenue IS NULL THEN 'insert' WHEN correct_revenue IS NULL THEN 'delete' ELSE 'update' END AS repair
+SELECT *,
+       CASE
+           WHEN stored_revenue IS NULL THEN 'insert'
+           WHEN correct_revenue IS NULL THEN 'delete'
+           ELSE 'update'
+       END AS repair
 FROM windows
 WHERE stored_revenue IS DISTINCT FROM correct_revenue

@@ -1,5 +1,9 @@
 WITH deliveries AS (
-    SELECT CASE WHEN broker_time < TIMESTAMP '2025-04-29' THEN 1 WHEN broker_time < TIMESTAMP '2025-04-30' THEN 2 ELSE 3 END AS delivery,
+    SELECT CASE
+               WHEN broker_time < TIMESTAMP '2025-04-29' THEN 1
+               WHEN broker_time < TIMESTAMP '2025-04-30' THEN 2
+               ELSE 3
+           END AS delivery,
            platform, sum(cents) AS cents
     FROM messages
     WHERE event_type = 'sale' AND total IS NOT NULL AND platform IS NOT NULL

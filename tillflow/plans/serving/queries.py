@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import serving
-from tillflow.operators.events import events_of_kind, stack, valid_sales
+from tillflow.operators.events import events_of_kind, valid_sales
 from tillflow.operators.revenue import top_products
+from tillflow.operators.rows import stack
 from tillflow.plans.periods import FEED_DAY_STARTS
 from tillflow.schemas import SALE
 from tillflow.sources.dataset import Dataset

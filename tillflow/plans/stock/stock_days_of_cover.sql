@@ -10,6 +10,7 @@ sold AS (
     WHERE quantity > 0 AND event_time >= TIMESTAMP '2025-03-31' AND event_time < TIMESTAMP '2025-04-28'
     GROUP BY ALL
 )
-SELECT platform, product_name, units_in_stock, coalesce(units, 0) AS units_sold, 28 * units_in_stock / units AS days_of_cover
+SELECT platform, product_name, units_in_stock, coalesce(units, 0) AS units_sold,
+       28 * units_in_stock / units AS days_of_cover
 FROM stocked
 LEFT JOIN sold USING (platform, product_name)

@@ -3,5 +3,6 @@ FROM (SELECT * FROM stock UNION ALL BY NAME SELECT * FROM messages WHERE event_t
 WHERE platform IS NOT NULL AND product_name IS NOT NULL AND warehouse IS NOT NULL
   AND event_time IS NOT NULL AND stock_quantity IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY platform, product_name, warehouse ORDER BY event_time DESC, event_id DESC NULLS LAST, stock_quantity DESC
+    PARTITION BY platform, product_name, warehouse
+    ORDER BY event_time DESC, event_id DESC NULLS LAST, stock_quantity DESC
 ) = 1

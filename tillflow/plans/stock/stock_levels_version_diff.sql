@@ -1,6 +1,7 @@
 WITH versions AS (
     SELECT *
-    FROM (SELECT *, 0 AS version FROM readings WHERE received_at < TIMESTAMP '2025-04-21' UNION ALL SELECT *, 1 FROM readings)
+    FROM (SELECT *, 0 AS version FROM readings WHERE received_at < TIMESTAMP '2025-04-21' UNION ALL SELECT *,
+          1 FROM readings)
     QUALIFY row_number() OVER (
         PARTITION BY version, platform, product_name, warehouse
         ORDER BY event_time DESC, event_id DESC NULLS LAST, stock_quantity DESC

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import sum_money
-from tillflow.operators.events import stack
 from tillflow.operators.revenue import revenue_by_platform, top_products
+from tillflow.operators.rows import stack
 from tillflow.schemas import SALE
 from tillflow.sources.lake import Lake
 from tillflow.sources.layouts import SERVING_LAYOUTS

@@ -57,6 +57,10 @@ def _texts(*names: str) -> Columns:
     return dict.fromkeys(names, "string")
 
 
+def _norm(measure: str) -> Columns:
+    return _doubles(f"{measure}_center", f"{measure}_spread")
+
+
 _BY_WINDOW_DATE = _by_date_of("window_start", "window_date")
 _BY_EVENT_DATE = _by_date_of("event_time", "event_date")
 _BY_VISIT_END = _by_date_of("last_view_at", "visit_date")
@@ -143,7 +147,8 @@ _RESULT_LAYOUTS = {
     "product_categories": Layout(
         {"product_name": "string", **_times("valid_from", "valid_to"), "category": "string", "revenue": "double"}
     ),
-    "sale_norms": Layout({**_texts("measure", "subject"), **_doubles("center", "spread")}),
+    "product_norms": Layout({"product_name": "string", **_norm("unit_price"), **_norm("quantity")}),
+    "customer_norms": Layout({"customer_id": "string", **_norm("total")}),
     "sale_scores": Layout(
         {
             "message_id": "bigint",

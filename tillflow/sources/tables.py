@@ -13,7 +13,8 @@ from tillflow.schemas import Columns, ddl
 from tillflow.sources.filesystem import Folder
 from tillflow.sources.layouts import Layout
 
-Partitions = Collection[date | int | None]
+Partitions = Collection[date | int | str | None]
+"""Values of a table's partition column, or their text. Text also holds the far-off dates that Python's type cannot."""
 
 
 class WriteId(NamedTuple):
@@ -88,7 +89,8 @@ class Table(ABC):
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that the rows fall in. These are days or buckets, so there are few."""
-        return {row[0] for row in rows.select(self.layout.partitioning.value()).distinct().collect()}
+        values = rows.select(self.layout.partitioning.value().alias("value")).distinct()
+        return {value for (value,) in values.select(F.col("value").cast("string")).collect()}
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that they make few, even files: small partitions share a task and large ones are split."""

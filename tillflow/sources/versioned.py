@@ -87,9 +87,8 @@ class VersionedTable(Table):
         partition_type = partitioning.data_type if partitioning else "int"
         paths = [f"{self.path}/{folder}" for folder in self._version(version).folders]
         if not paths:
-            return no_rows(
-                self.spark, {"partition": partition_type, "file": "string", "bytes": "bigint", "modified_at": "timestamp"}
-            )
+            columns = {"partition": partition_type, "file": "string", "bytes": "bigint", "modified_at": "timestamp"}
+            return no_rows(self.spark, columns)
         return self.spark.read.load(paths, "binaryFile", basePath=self.path).select(
             (F.col(partitioning.name) if partitioning else F.lit(None)).cast(partition_type).alias("partition"),
             file_id("path").alias("file"),

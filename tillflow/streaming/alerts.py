@@ -96,7 +96,7 @@ def platform_silence_job(topic: Topic, lake: Lake, pause: timedelta = LONGEST_PA
 
 
 def sale_scoring_job(topic: Topic, lake: Lake, review_above: float = REVIEW_ABOVE) -> StreamJob:
-    """Append every sale to `sale_scores` with how unusual it is. Each batch uses the newest `sale_norms`."""
+    """Append every sale to `sale_scores` with how unusual it is. Each batch uses the newest stored norms."""
     scores = lake.table("sale_scores")
     fields = [name for name in scores.layout.columns if name in EVENT_FIELDS]
 
@@ -104,6 +104,7 @@ def sale_scoring_job(topic: Topic, lake: Lake, review_above: float = REVIEW_ABOV
         return valid_sales(events_of_kind(messages, SALE, fields)).select("message_id", *fields)
 
     def store(batch: DataFrame, write_id: WriteId) -> None:
-        scores.append(score_sales(batch, lake.read("sale_norms"), review_above), write_id)
+        scored = score_sales(batch, lake.read("product_norms"), lake.read("customer_norms"), review_above)
+        scores.append(scored, write_id)
 
     return StreamJob("sale_scores", topic, lake, sales, store)

@@ -1,14 +1,15 @@
 """Jobs that follow visitors: who is on the site, their visits and what comes of their views."""
 
 import operator
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import DAY, HOUR, midnight, shifted
+from tillflow.functions.times import DAY, HOUR, micros, shifted
 from tillflow.operators.events import timed_events
 from tillflow.operators.sketches import live_audience
 from tillflow.operators.traffic import (
@@ -51,9 +52,10 @@ def visit_job(views: Source, lake: Lake, gap: timedelta = VISIT_GAP) -> StreamJo
         near = dates_near(batch, "first_view_at", gap)
         if not near:
             return
-        spans = batch.groupBy(F.struct(*VISITOR).alias("visitor")).agg(
+        visitors = batch.groupBy(*VISITOR).agg(
             shifted(F.min("first_view_at"), -gap).alias("since"), shifted(F.max("last_view_at"), gap).alias("until")
         )
+        spans = visitors.select(F.struct(*VISITOR).alias("visitor"), "since", "until")
         is_reopened = (
             (F.struct(*VISITOR) == F.col("visitor"))
             & (F.col("last_view_at") >= F.col("since"))
@@ -86,13 +88,14 @@ def view_outcome_job(views: Source, sales: Source, lake: Lake, within: timedelta
     return StreamJob("view_outcomes", _Touches(views, sales), lake, lambda touches: touches, store)
 
 
-def _under_way_on(dates: set[date]) -> Column:
-    """Whether a visit touches one of the dates, in constant bounds that let a scan skip the files of other days."""
-    firsts = sorted(day for day in dates if day - DAY not in dates)
-    lasts = sorted(day for day in dates if day + DAY not in dates)
+def _under_way_on(days: Collection[int]) -> Column:
+    """Whether a visit touches one of these days since the epoch, in constant bounds that let a scan skip files."""
+    starts = sorted(day * micros(DAY) for day in days if day - 1 not in days)
+    ends = sorted((day + 1) * micros(DAY) for day in days if day + 1 not in days)
     overlaps = (
-        (F.col("last_view_at") >= midnight(first)) & (F.col("first_view_at") < midnight(last + DAY))
-        for first, last in zip(firsts, lasts)
+        (F.col("last_view_at") >= F.timestamp_micros(F.lit(start)))
+        & (F.col("first_view_at") < F.timestamp_micros(F.lit(end)))
+        for start, end in zip(starts, ends)
     )
     return reduce(operator.or_, overlaps)
 

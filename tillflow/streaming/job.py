@@ -98,8 +98,9 @@ class StreamJob:
             if isinstance(self.sink, Table):
                 self.sink.append(batch, WriteId(writer, number))
             else:
-                with cached(batch):
-                    self.sink(batch, WriteId(writer, number))
+                # Projecting first drops the batch's claim to a sort order, which Spark's cache can fail to resolve.
+                with cached(batch.toDF(*batch.columns)) as kept:
+                    self.sink(kept, WriteId(writer, number))
             if after_batch:
                 after_batch()
 
