@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.session import default_settings
@@ -98,8 +99,7 @@ class StreamJob:
             if isinstance(self.sink, Table):
                 self.sink.append(batch, WriteId(writer, number))
             else:
-                # Projecting first drops the batch's claim to a sort order, which Spark's cache can fail to resolve.
-                with cached(batch.toDF(*batch.columns)) as kept:
+                with cached(_without_sort_order(batch)) as kept:
                     self.sink(kept, WriteId(writer, number))
             if after_batch:
                 after_batch()
@@ -124,3 +124,8 @@ def run_together(jobs: Iterable[StreamJob], trigger: str | None = None, position
     with running(job.start(trigger, position) for job in jobs) as active:
         while active:
             active = [query for query in active if not query.awaitTermination(_POLL_SECONDS)]
+
+
+def _without_sort_order(batch: DataFrame) -> DataFrame:
+    """The same rows. An aggregated batch can claim an order on columns it no longer has, which breaks the cache."""
+    return batch.select(F.inline(F.array(F.struct("*"))))
