@@ -44,23 +44,24 @@ def recommend(views: DataFrame, sales: DataFrame, count: int = 10) -> DataFrame:
     share = (F.col("touches") / F.col("attention")).alias("share")
     tastes = materialize(interests.join(customers, "customer_id").select(*_INTEREST, share, "bought"))
 
-    own = tastes.select(*_INTEREST, (F.col("share") * _OWN_WEIGHT).alias("pull"), "bought")
-    related = tastes.join(_related_products(touches), "product_name").select(
+    # Each source of candidates looks up popularity before it fans out, while it still has few rows.
+    own = tastes.join(products, "product_name").withColumn("pull", F.col("share") * _OWN_WEIGHT)
+    ties = _related_products(touches).join(products.withColumnRenamed("product_name", "related"), "related")
+    related = tastes.join(materialize(ties), "product_name").select(
         "customer_id",
         F.col("related").alias("product_name"),
+        "popularity",
         (F.col("share") * F.col("tie") * _RELATED_WEIGHT).alias("pull"),
     )
-    shortlist = products.where(F.col("rank") <= customers.agg(F.max("depth")).scalar()).select("rank", "product_name")
-    ranks = customers.select("customer_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-    popular = ranks.join(materialize(shortlist), "rank").drop("rank")
+    shortlist = materialize(products.where(F.col("rank") <= customers.agg(F.max("depth")).scalar()))
+    popular = customers.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth"))).join(shortlist, "rank")
 
-    by_candidate = stack(own, related, popular).groupBy(*_INTEREST)
-    candidates = by_candidate.agg(F.sum("pull").alias("pull"), F.count_if("bought").alias("purchases"))
     # Rounding keeps the order of equal scores from depending on the order of addition.
-    score = F.rint((F.col("popularity") + F.coalesce("pull", F.lit(0.0))) * 1e12) / 1e12
-    scored = candidates.where(F.col("purchases") == 0).join(products, "product_name")
+    score = F.rint((F.max("popularity") + F.coalesce(F.sum("pull"), F.lit(0.0))) * 1e12) / 1e12
+    by_candidate = stack(own, related, popular).groupBy(*_INTEREST)
+    scored = by_candidate.agg(score.alias("score"), F.count_if("bought").alias("purchases")).where("purchases = 0")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_name")
-    placed = scored.withColumn("score", score).withColumn("place", F.row_number().over(best_first))
+    placed = scored.withColumn("place", F.row_number().over(best_first))
     return placed.where(F.col("place") <= count).select("customer_id", "place", "product_name", "score")
 
 
@@ -83,4 +84,4 @@ def _related_products(touches: DataFrame) -> DataFrame:
     pairs = materialize(steps.select(F.inline(F.array(forth, back))).groupBy("product_name", "related").count())
     totals = materialize(pairs.groupBy("product_name").agg((F.sum("count") + _PRIOR_EVENTS).alias("steps")))
     ties = pairs.join(totals, "product_name").withColumn("tie", F.col("count") / F.col("steps"))
-    return materialize(ties.where(F.col("tie") >= _WEAKEST_TIE).select("product_name", "related", "tie"))
+    return ties.where(F.col("tie") >= _WEAKEST_TIE).select("product_name", "related", "tie")

@@ -16,6 +16,7 @@ from tillflow.sources.workspace import materialize
 # Up to this many referrers, their matrix of step counts is a few megabytes and is inverted directly.
 _DIRECT_LIMIT = 500
 _NEGLIGIBLE_CHANCE = 1e-12
+_STEPS_PER_PASS = 6
 
 
 def last_touch_revenue(sales: DataFrame, views: DataFrame, lookback: timedelta = 7 * DAY) -> DataFrame:
@@ -110,29 +111,33 @@ def _solve_by_walking(counts: DataFrame) -> DataFrame:
     """Start a walk at every referrer and follow all of them on the cluster until next to nothing is under way."""
     counts = materialize(counts)
     referrers = materialize(counts.groupBy("referrer").agg(F.sum("steps").alias("views")))
-    moves = materialize(
-        counts.join(referrers, "referrer").select(
-            F.col("referrer").alias("at"), "next_referrer", "converts", (F.col("steps") / F.col("views")).alias("share")
-        )
-    )
-    walks = referrers.select("referrer", F.col("referrer").alias("at"), F.lit(1.0).alias("chance"))
-    tally = referrers.select("referrer", F.lit(1.0).alias("visits"), F.lit(0.0).alias("converted"))
-    while not walks.isEmpty():
-        moved = materialize(
-            walks.join(moves, "at")
-            .groupBy("referrer", F.col("next_referrer").alias("at"), "converts")
-            .agg(F.sum(F.col("chance") * F.col("share")).alias("chance"))
-        )
-        arrivals = moved.select(
-            "referrer",
-            F.when(F.col("at") == F.col("referrer"), F.col("chance")).alias("visits"),
-            F.when(F.col("converts"), F.col("chance")).alias("converted"),
-        )
-        by_origin = tally.unionByName(arrivals).groupBy("referrer")
-        tally = materialize(by_origin.agg(F.sum("visits").alias("visits"), F.sum("converted").alias("converted")))
-        walks = having(moved, "at").where(F.col("chance") > _NEGLIGIBLE_CHANCE).drop("converts")
+    onward = counts.join(referrers, "referrer").withColumn("share", F.col("steps") / F.col("views"))
+    # One more row per referrer, leading nowhere, lets a walk note its visit there exactly once.
+    moves = stack(onward, referrers.withColumn("notes_visit", F.lit(True))).withColumnRenamed("referrer", "at")
+    moves = materialize(moves.select("at", "next_referrer", "converts", "share", "notes_visit"))
+
+    walks = referrers.selectExpr("referrer", "referrer AS at", "1D AS chance", "NULL AS visits", "NULL AS converted")
+    while not having(walks, "at").isEmpty():
+        for _ in range(_STEPS_PER_PASS):
+            walks = _walk_on(walks, moves)
+        walks = materialize(walks)
 
     # The chain reproduces the observed numbers of views per referrer and of conversions, so these need no walk.
     conversions = counts.where("converts").agg(F.sum("steps")).scalar()
-    effect = F.col("views") / F.col("visits") * F.col("converted") / conversions
-    return tally.join(referrers, "referrer").select("referrer", effect.alias("removal_effect"))
+    effect = F.col("views") / F.col("visits") * F.coalesce("converted", F.lit(0.0)) / conversions
+    return walks.join(referrers, "referrer").select("referrer", effect.alias("removal_effect"))
+
+
+def _walk_on(walks: DataFrame, moves: DataFrame) -> DataFrame:
+    """One step of all walks. A walk's row that is `at` null keeps its `visits` home and how much of it `converted`."""
+    arriving = F.col("chance") * F.col("share")
+    is_home = F.col("notes_visit") & (F.col("at") == F.col("referrer"))
+    moved = walks.join(moves, "at", "left").select(
+        "referrer",
+        F.col("next_referrer").alias("at"),
+        arriving.alias("chance"),
+        F.when(is_home, F.col("chance")).otherwise(F.col("visits")).alias("visits"),
+        F.when(F.col("converts"), arriving).otherwise(F.col("converted")).alias("converted"),
+    )
+    sums = (F.sum(name).alias(name) for name in ("chance", "visits", "converted"))
+    return moved.groupBy("referrer", "at").agg(*sums).where(F.isnull("at") | (F.col("chance") > _NEGLIGIBLE_CHANCE))

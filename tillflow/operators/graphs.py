@@ -1,28 +1,35 @@
 """Graph algorithms as repeated joins and aggregations. Each pass is stored, so lineage stays short."""
 
-import math
+from collections.abc import Iterable
+from itertools import count, product
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillflow.operators.rows import stack
 from tillflow.sources.workspace import materialize
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 6
+_PASSES_BLENDED = 5
+# Blending nearly always helps, but only plain passes are sure to converge.
+_LAST_BLENDED_PASS = 30
+_RECENT_PASSES = "array<struct<score: double, change: double>>"
 _LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between columns `a` and `b`, each linked `node` with a `component` that it shares with all it reaches.
 
-    In each pass every node merges into the neighbour that a fresh hash ranks first. The graph shrinks by a constant
-    share on average, so even a long chain takes a logarithmic number of passes (Boegeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    In each pass every node takes the name that a fresh hash ranks first among its own and its neighbours'. The graph
+    shrinks by a constant share on average, so even a long chain takes a logarithmic number of passes (Boegeholz, Brand
+    and Todor, "In-database connected component analysis", 2020). In every other pass a node with only one neighbour
+    always takes that one's name, which folds up the star around a shared session at once.
     """
     edges = _stored_edges(links)
     merges = []
     while not edges.isEmpty():
-        merge = _merge_into_neighbours(edges, seed=len(merges))
+        merge = _merge_into_neighbours(edges, len(merges))
         merges.append(merge)
         for end in ("a", "b"):
             edges = edges.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
@@ -45,29 +52,38 @@ def page_rank(
     """Each `node` with its long-run share, `score`, of a random walk along `source`, `target`, `weight` links.
 
     The walk follows a link with probability `damping` and otherwise, or from a dead end, jumps to any node. Passes
-    go on until no score changes by more than `tolerance` of itself.
+    of a few steps go on until no score changes by more than `tolerance` of itself. Each starts from the blend of the
+    last results whose changes cancel best (Anderson acceleration), which saves up to half of the steps.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
     nodes, moves = _numbered_graph(nodes, links, damping, links_per_task)
     is_dead_end = F.col("shards") == 0
     node_count, stranded, most_shards = nodes.agg(F.count("*"), F.count_if(is_dead_end), F.max("shards")).first()
-    scores = nodes.select("id", "shards", F.lit(1.0).alias("score"))
-    total, change = node_count, math.inf if node_count else 0.0
+    if not node_count:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    scores = nodes.select("id", "shards", F.lit(1.0).alias("start"), F.array().cast(_RECENT_PASSES).alias("recent"))
+    total = node_count
 
-    while change > tolerance:
+    for passes in count(1):
         # Scores are scaled so that the jumps, those from dead ends included, bring every node exactly 1.
         jump = ((1 - damping) * total + damping * stranded) / node_count
-        walked = start = scores.select("id", "shards", (F.col("score") / jump).alias("score"))
+        walked = scores.select("id", "shards", (F.col("start") / jump).alias("score"))
         for _ in range(_STEPS_PER_PASS):
             walked = _walk_one_step(walked, moves, sharded=most_shards > 1)
-        scores = materialize(walked.join(start.select("id", F.col("score").alias("before")), "id"))
-        total, stranded, change = scores.agg(
-            F.sum("score"),
-            F.sum(F.when(is_dead_end, F.col("score")).otherwise(0)),
-            F.max(F.abs(F.col("score") / F.col("before") - 1)),
-        ).first()
-    return scores.join(nodes, "id").select("node", F.try_divide("score", F.lit(total)).alias("score"))
+        score = F.col("score") * jump
+        result = F.struct(score.alias("score"), (score - F.col("start")).alias("change"))
+        depth = min(passes, _PASSES_BLENDED) if passes < _LAST_BLENDED_PASS else 1
+        recent = F.slice(F.array_prepend("recent", result), 1, depth).alias("recent")
+        scores = materialize(walked.join(scores.drop("shards"), "id").select("id", "shards", recent))
+
+        change, totals, strandings, products = _progress(scores, depth, least_score=jump)
+        if change <= tolerance:
+            return scores.join(nodes, "id").select("node", (F.col("recent")[0]["score"] / totals[0]).alias("score"))
+        weights = _blend_weights(np.reshape(products, (depth, depth)))
+        total, stranded = float(weights @ totals), float(weights @ strandings)
+        blend = sum(F.col("recent")[age]["score"] * weight for age, weight in enumerate(weights.tolist()))
+        scores = scores.withColumn("start", blend)
 
 
 def _stored_edges(links: DataFrame) -> DataFrame:
@@ -75,12 +91,15 @@ def _stored_edges(links: DataFrame) -> DataFrame:
     return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+def _merge_into_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
+    def rank(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(pass_number), name).alias("lot"), F.col(name).alias("name"))
 
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(rank("a"), rank("b")).alias("best"))
-    return materialize(ends.groupBy("node").agg(F.min("best")["node"].alias("component")))
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    nodes = both_ways.groupBy("node").agg(F.min(rank("neighbour")).alias("best"), F.count("*").alias("neighbours"))
+    gives_way = (F.col("neighbours") == 1) & F.lit(pass_number % 2 == 0)
+    choice = F.when(gives_way, F.col("best")).otherwise(F.least("best", rank("node")))
+    return materialize(nodes.select("node", choice["name"].alias("component")))
 
 
 def _numbered_graph(
@@ -112,3 +131,30 @@ def _walk_one_step(scores: DataFrame, moves: DataFrame, sharded: bool) -> DataFr
         scores = scores.withColumn("shard", F.explode(F.expr("sequence(0, greatest(shards - 1, 0))")))
     leaving = scores.join(moves, ["id", "shard"] if sharded else "id")
     return leaving.groupBy("to.id", "to.shards").agg(F.expr("1 + sum(score * chance) AS score"))
+
+
+def _progress(scores: DataFrame, depth: int, least_score: float) -> Row:
+    """The newest pass's greatest relative change, and what it takes to blend the last `depth` passes.
+
+    That is each pass's total score, its score at dead ends, and the inner products of all passes' relative changes.
+    """
+
+    def sums(terms: Iterable[str]) -> str:
+        return f"array({', '.join(f'sum({term})' for term in terms)})"
+
+    ages = range(depth)
+    changes = [f"(recent[{age}].change / size)" for age in ages]
+    return scores.withColumn("size", F.greatest(F.col("recent")[0]["score"], F.lit(least_score))).selectExpr(
+        f"max(abs({changes[0]}))",
+        sums(f"recent[{age}].score" for age in ages),
+        sums(f"if(shards = 0, recent[{age}].score, 0)" for age in ages),
+        sums(f"{one} * {other}" for one, other in product(changes, repeat=2)),
+    ).first()
+
+
+def _blend_weights(products: np.ndarray) -> np.ndarray:
+    """Weights that sum to 1 and make the blended change least, given the inner products of the changes."""
+    scale = 1 / np.sqrt(np.diag(products))
+    conditioned = products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
+    weights = scale * np.linalg.solve(conditioned, scale)
+    return weights / weights.sum()
