@@ -47,6 +47,11 @@ def test_a_query_is_shown(data, capsys):
     assert "3501.0" in capsys.readouterr().out
 
 
+def test_what_a_table_cannot_do_is_said_plainly(data, tmp_path):
+    with pytest.raises(SystemExit, match="append-only"):
+        main(["load", "backfill", "--data", data, "--lake", str(tmp_path / "lake")])
+
+
 def test_a_missing_option_is_named(spark, tmp_path):
     with pytest.raises(SystemExit, match="--topic"):
         main(["stream", "revenue", "--lake", str(tmp_path)])

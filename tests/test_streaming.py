@@ -88,6 +88,16 @@ def test_only_sales_close_windows_and_a_restart_keeps_open_ones(topic, send, any
         assert minutes(any_lake) == [(at("10:00"), 111.0)]
 
 
+def test_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark, topic, send, lake):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    send(sale_payload("10:00", 1))
+    query = revenue.revenue_job(replace(topic, spark=session), replace(lake, spark=session)).start(AVAILABLE_NOW)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions <= 128
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_the_revenue_job_can_start_at_the_end(topic, send, any_lake):
     send(sale_payload("10:00:10", 100), sale_payload("11:00:00", 1))
     revenue.revenue_job(topic, any_lake).catch_up(LATEST)

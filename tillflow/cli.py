@@ -20,6 +20,7 @@ from tillflow.sources.dataset import Dataset
 from tillflow.sources.files import EARLIEST, LATEST
 from tillflow.sources.lake import Lake
 from tillflow.sources.layouts import LAYOUTS
+from tillflow.sources.tables import TableError
 from tillflow.sources.topic import FileTopic, KafkaTopic, Topic
 from tillflow.streaming import alerts, audience, dashboard, ingest, revenue
 from tillflow.streaming.job import AVAILABLE_NOW, DEFAULT_TRIGGER, StreamJob, run_together
@@ -106,7 +107,11 @@ _REPORTS: dict[str, Callable[[_Call], DataFrame]] = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
-    options.run(_Call(SparkSession.getActiveSession() or build_session(options.master), options))
+    spark = SparkSession.getActiveSession() or build_session(options.master, {"spark.log.level": options.log_level})
+    try:
+        options.run(_Call(spark, options))
+    except TableError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _stream(call: _Call) -> None:
@@ -181,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tillflow", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--log-level", default="WARN", help="how much Spark logs (default: WARN)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable[[_Call], None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:

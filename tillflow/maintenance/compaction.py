@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.sources.tables import Table
+from tillflow.sources.tables import Table, TableError
 from tillflow.sources.versioned import VersionedTable, file_id
 from tillflow.sources.workspace import cached
 
@@ -20,7 +20,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     result becomes visible as one new version, so an interrupted run leaves the table as it was.
     """
     if not isinstance(table, VersionedTable):
-        raise ValueError(f"{table.path} is not a versioned table")
+        raise TableError(f"{table.path} is not a versioned table, so it cannot be compacted here")
     in_order = Window.partitionBy("partition").orderBy("modified_at", "file")
     group = F.floor((F.sum("bytes").over(in_order) - F.col("bytes")) / target_bytes)
     label = F.coalesce(F.col("partition").cast("string"), F.lit(""))

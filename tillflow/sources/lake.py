@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.functions.times import days_between
 from tillflow.sources.filesystem import Folder
 from tillflow.sources.layouts import LAYOUTS, Layout
-from tillflow.sources.tables import DeltaTable, SinkTable, Table
+from tillflow.sources.tables import DeltaTable, SinkTable, Table, TableError
 from tillflow.sources.versioned import VersionedTable
 from tillflow.sources.workspace import scratch_folder
 
 
-class UnknownTableError(LookupError):
+class UnknownTableError(TableError, LookupError):
     """No table of this name is configured."""
 
 

@@ -24,7 +24,11 @@ class WriteId(NamedTuple):
     number: int = 0
 
 
-class AppendOnlyTableError(RuntimeError):
+class TableError(Exception):
+    """A table cannot do what was asked of it."""
+
+
+class AppendOnlyTableError(TableError):
     """The table belongs to Spark's file sink, which neither keeps versions nor lets others write."""
 
     def __init__(self, path: str):

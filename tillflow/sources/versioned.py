@@ -22,13 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.schemas import ddl
-from tillflow.sources.tables import Partitions, Table, WriteId, no_rows
+from tillflow.sources.tables import Partitions, Table, TableError, WriteId, no_rows
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed partitions while they were being rewritten. Nothing was stored; run the job again."""
+class UnknownVersionError(TableError, LookupError):
+    """The table has no version of this number."""
+
+
+class ConcurrentWriteError(TableError):
+    """Another writer changed partitions while they were being rewritten."""
 
 
 @dataclass(frozen=True)
@@ -129,7 +133,7 @@ class VersionedTable(Table):
         if newest.includes(write_id):
             return
         if newest.folders_of(replaced) != base.folders_of(replaced):
-            raise ConcurrentWriteError(self.path)
+            raise ConcurrentWriteError(f"{self.path} changed meanwhile, so nothing was stored; run the job again")
         kept = [folder for folder in newest.folders if _partition_name(folder) not in replaced]
         last_writes = newest.last_writes | ({write_id.writer: write_id.number} if write_id else {})
         version = _Version(newest.number + 1, kept + added, last_writes)
@@ -150,7 +154,7 @@ class VersionedTable(Table):
             if number is None:
                 return _Version()
         elif not self._has_version(number):
-            raise LookupError(f"{self.path} has no version {number}")
+            raise UnknownVersionError(f"{self.path} has no version {number}")
         return _Version(**json.loads(self._folder.read_text(f"{self.LOG}/{number}.json")))
 
     def _has_version(self, number: int) -> bool:

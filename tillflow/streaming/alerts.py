@@ -28,6 +28,7 @@ from tillflow.sources.tables import WriteId
 from tillflow.sources.topic import Topic
 from tillflow.streaming.incremental import revise_nearby
 from tillflow.streaming.job import WITHOUT_PAUSE, StreamJob
+from tillflow.streaming.state import small_state
 
 
 def alert_job(
@@ -92,7 +93,8 @@ def platform_silence_job(topic: Topic, lake: Lake, pause: timedelta = LONGEST_PA
     def store(all_heartbeats: DataFrame, write_id: WriteId) -> None:
         table.replace(silences(all_heartbeats, pause), write_id=write_id)
 
-    return StreamJob("platform_silences", topic, lake, partial(heartbeats, pause=pause), store, output_mode="complete")
+    periods, settings = partial(heartbeats, pause=pause), small_state(lake.spark)
+    return StreamJob("platform_silences", topic, lake, periods, store, output_mode="complete", settings=settings)
 
 
 def sale_scoring_job(topic: Topic, lake: Lake, review_above: float = REVIEW_ABOVE) -> StreamJob:

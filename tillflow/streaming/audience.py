@@ -30,6 +30,7 @@ from tillflow.sources.topic import Topic
 from tillflow.sources.workspace import cached
 from tillflow.streaming.incremental import dates_near, revise_nearby
 from tillflow.streaming.job import StreamJob
+from tillflow.streaming.state import small_state
 
 
 def live_audience_job(topic: Topic, lake: Lake, size: str = "5 minutes", slide: str = "1 minute") -> StreamJob:
@@ -38,7 +39,8 @@ def live_audience_job(topic: Topic, lake: Lake, size: str = "5 minutes", slide:
     def windows(messages: DataFrame) -> DataFrame:
         return live_audience(timed_events(messages, PRODUCT_VIEW, ["platform", "session_id"]), size, slide)
 
-    return StreamJob("live_audience", topic, lake, windows, lake.table("live_audience"))
+    table = lake.table("live_audience")
+    return StreamJob("live_audience", topic, lake, windows, table, settings=small_state(lake.spark))
 
 
 def visit_job(views: Source, lake: Lake, gap: timedelta = VISIT_GAP) -> StreamJob:

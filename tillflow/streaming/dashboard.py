@@ -16,6 +16,7 @@ from tillflow.streaming.alerts import alert_job
 from tillflow.streaming.ingest import archive_job, stock_level_job
 from tillflow.streaming.job import AVAILABLE_NOW, StreamJob, run_together
 from tillflow.streaming.revenue import revenue_job
+from tillflow.streaming.state import small_state
 
 _UPDATE_SCHEMA = "delivery int, platform string, revenue double"
 
@@ -47,7 +48,8 @@ def update_feed_job(topic: Topic, lake: Lake, forward_to: Topic | None = None) -
         if forward_to:
             forward_to.publish(changed.select(update.cast("binary").alias("payload")))
 
-    return StreamJob("dashboard_updates", topic, lake, running_revenue, store, output_mode="update")
+    settings = small_state(lake.spark)
+    return StreamJob("dashboard_updates", topic, lake, running_revenue, store, output_mode="update", settings=settings)
 
 
 def read_updates(lake: Lake) -> DataFrame:

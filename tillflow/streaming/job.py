@@ -1,15 +1,15 @@
 """How a streaming job is described, started and brought up to date."""
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillflow.session import default_settings
+from tillflow.session import temporary_settings
 from tillflow.sources.files import EARLIEST, LATEST, Source
 from tillflow.sources.filesystem import Folder
 from tillflow.sources.lake import Lake
@@ -23,13 +23,6 @@ AVAILABLE_NOW = "available-now"
 
 _WRITER_FILE = "writer"
 _POLL_SECONDS = 0.1
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 BatchHandler = Callable[[DataFrame, WriteId], None]
 
@@ -51,8 +44,8 @@ class StreamJob:
     output_mode: str = "append"
     trigger: str = DEFAULT_TRIGGER
     position: str = EARLIEST
-    large_state: bool = False
-    """Set if the state can outgrow executor memory. It then goes to RocksDB, unless the session names a store."""
+    settings: Mapping[str, str] = field(default_factory=dict)
+    """Spark settings that hold for this job alone."""
 
     def start(
         self, trigger: str | None = None, position: str | None = None, after_batch: Callable[[], None] | None = None
@@ -86,7 +79,7 @@ class StreamJob:
             .option("checkpointLocation", self.lake.checkpoint(self.name))
             .trigger(**timing)
         )
-        with default_settings(rows.sparkSession, _STATE_ON_DISK if self.large_state else {}):
+        with temporary_settings(rows.sparkSession, self.settings):
             return prepared.start()
 
     def _stream_writer(self, rows: DataFrame, writer: str, after_batch: Callable[[], None] | None) -> DataStreamWriter:
