@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import at, write_dataset
 from tests.comparison import rows_of
+from tillflow import Lake
 from tillflow.cli import main
 
 
@@ -34,6 +35,16 @@ def test_published_history_flows_through_the_jobs_into_the_reports(data, tmp_pat
     assert sizes == {"sales_realtime": 1, "alerts": 1, "sales_daily": 1, "stock_levels": 0, "raw_events": 2}
 
 
+def test_windows_and_thresholds_can_be_set(spark, data, tmp_path):
+    topic, lake = ["--topic", str(tmp_path / "topic")], Lake(spark, str(tmp_path / "lake"))
+    tuning = ["--size", "5 minutes", "--lateness", "0 seconds", "--high-ticket-above", "0.5"]
+    once = ["--trigger", "available-now", "--start", "earliest"]
+    main(["publish", "--data", data, *topic])
+    main(["stream", "revenue", "alerts", *topic, "--lake", lake.root, *once, *tuning])
+    assert rows_of(lake.read("sales_realtime")) == [("alpha", at("10:00"), at("10:05"), 3500.0)]
+    assert lake.read("alerts").count() == 2
+
+
 def test_a_table_is_loaded_compacted_and_read_back(spark, data, tmp_path):
     lake, output = ["--lake", str(tmp_path / "lake")], str(tmp_path / "output")
     main(["load", "backfill", "--data", data, *lake, "--versioned"])

@@ -75,6 +75,8 @@ def test_a_late_sale_counts_until_the_batch_that_closes_its_window(topic, send,
     query.processAllAvailable()
     query.stop()
     assert minutes(versioned_lake) == [(at("10:00"), 120.0), (at("10:03"), 7.0), (at("10:05"), 1.0)]
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    assert sum(state.numRowsDroppedByWatermark for state in states) == 1
 
 
 def test_only_sales_close_windows_and_a_restart_keeps_open_ones(topic, send, any_lake):

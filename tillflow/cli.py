@@ -39,6 +39,10 @@ class _Call:
             raise SystemExit(f"this command needs --{option.replace('_', '-')}")
         return value
 
+    def given(self, *options: str) -> dict:
+        """Those of the options that were set, so that the others keep the library's defaults."""
+        return {name: value for name in options if (value := getattr(self.options, name)) is not None}
+
     @property
     def topic(self) -> Topic:
         extra = dict(self.options.topic_option)
@@ -56,13 +60,17 @@ class _Call:
 
 
 _JOBS: dict[str, Callable[[_Call], StreamJob]] = {
-    "revenue": lambda call: revenue.revenue_job(call.topic, call.lake),
-    "alerts": lambda call: alerts.alert_job(call.topic, call.lake),
+    "revenue": lambda call: revenue.revenue_job(call.topic, call.lake, **call.given("size", "lateness")),
+    "alerts": lambda call: alerts.alert_job(
+        call.topic, call.lake, **call.given("low_stock_below", "high_ticket_above")
+    ),
     "archive": lambda call: ingest.archive_job(call.topic, call.lake),
     "stock-levels": lambda call: ingest.stock_level_job(call.topic, call.lake),
     "validation": lambda call: ingest.validation_job(call.topic, call.lake),
     "update-feed": lambda call: dashboard.update_feed_job(call.topic, call.lake),
-    "sliding-revenue": lambda call: revenue.sliding_revenue_job(call.topic, call.lake),
+    "sliding-revenue": lambda call: revenue.sliding_revenue_job(
+        call.topic, call.lake, **call.given("size", "slide", "lateness")
+    ),
     "deduplicated-revenue": lambda call: revenue.deduplicated_revenue_job(call.topic, call.lake),
     "regional-hours": lambda call: revenue.regional_hours_job(call.topic, call.lake),
     "regional-days": lambda call: revenue.regional_days_job(call.topic, call.lake),
@@ -201,6 +209,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("jobs", nargs="+", **one_of(_JOBS, "JOB"))
     stream.add_argument("--trigger", help=f"a pause or {AVAILABLE_NOW}; default: {DEFAULT_TRIGGER}; alerts: no pause")
     stream.add_argument("--start", choices=[EARLIEST, LATEST], help=f"default: {EARLIEST}; alerts: {LATEST}")
+    stream.add_argument("--size", help="revenue, sliding-revenue: the length of a window, such as '5 minutes'")
+    stream.add_argument("--lateness", help="revenue, sliding-revenue: how long a window waits for late sales")
+    stream.add_argument("--slide", help="sliding-revenue: the time between the starts of two windows")
+    stream.add_argument("--low-stock-below", type=int, metavar="UNITS", help="alerts: the stock threshold")
+    stream.add_argument("--high-ticket-above", type=float, metavar="TOTAL", help="alerts: the sale threshold")
 
     command("refresh", _refresh, topic, lake, zone)
 

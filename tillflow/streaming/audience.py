@@ -39,8 +39,9 @@ def live_audience_job(topic: Topic, lake: Lake, size: str = "5 minutes", slide:
     def windows(messages: DataFrame) -> DataFrame:
         return live_audience(timed_events(messages, PRODUCT_VIEW, ["platform", "session_id"]), size, slide)
 
-    table = lake.table("live_audience")
-    return StreamJob("live_audience", topic, lake, windows, table, settings=small_state(lake.spark))
+    # Sketches are small, so a task can hold thousands before it has to fall back on sorting its rows.
+    settings = {**small_state(lake.spark), "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192"}
+    return StreamJob("live_audience", topic, lake, windows, lake.table("live_audience"), settings=settings)
 
 
 def visit_job(views: Source, lake: Lake, gap: timedelta = VISIT_GAP) -> StreamJob:
