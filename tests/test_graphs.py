@@ -42,7 +42,7 @@ def test_page_rank_with_a_split_hub_a_trap_a_dead_end_and_a_loner(spark):
     nodes = sorted({"loner", *(node for link in weights for node in link)})
     link_columns = {"source": "string", "target": "string", "weight": "bigint"}
     links = frame(spark, link_columns, [(*link, weight) for link, weight in weights.items()])
-    scores = page_rank(frame(spark, {"node": "string"}, zip(nodes)), links, damping=0.5, links_per_task=2)
+    scores = page_rank(frame(spark, {"node": "string"}, zip(nodes)), links, damping=0.5, links_per_row=2)
     assert dict(rows_of(scores, "node", "score")) == pytest.approx(stationary_shares(nodes, weights, 0.5), rel=1e-8)
 
 

@@ -15,7 +15,7 @@ _PASSES_BLENDED = 5
 # Blending nearly always helps, but only plain passes are sure to converge.
 _LAST_BLENDED_PASS = 30
 _RECENT_PASSES = "array<struct<score: double, change: double>>"
-_LINKS_PER_TASK = 1_000_000
+_LINKS_PER_ROW = 50_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def page_rank(
     links: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-8,
-    links_per_task: int = _LINKS_PER_TASK,
+    links_per_row: int = _LINKS_PER_ROW,
 ) -> DataFrame:
     """Each `node` with its long-run share, `score`, of a random walk along `source`, `target`, `weight` links.
 
@@ -57,25 +57,24 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    nodes, moves = _numbered_graph(nodes, links, damping, links_per_task)
-    is_dead_end = F.col("shards") == 0
-    node_count, stranded, most_shards = nodes.agg(F.count("*"), F.count_if(is_dead_end), F.max("shards")).first()
+    nodes, moves = _numbered_graph(nodes, links, damping, links_per_row)
+    node_count, stranded, most_parts = nodes.agg(F.count("*"), F.count_if(F.col("parts") == 0), F.max("parts")).first()
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    scores = nodes.select("id", "shards", F.lit(1.0).alias("start"), F.array().cast(_RECENT_PASSES).alias("recent"))
+    scores = nodes.select("id", "parts", F.lit(1.0).alias("start"), F.array().cast(_RECENT_PASSES).alias("recent"))
     total = node_count
 
     for passes in count(1):
         # Scores are scaled so that the jumps, those from dead ends included, bring every node exactly 1.
         jump = ((1 - damping) * total + damping * stranded) / node_count
-        walked = scores.select("id", "shards", (F.col("start") / jump).alias("score"))
+        walked = scores.select("id", (F.col("start") / jump).alias("score"))
         for _ in range(_STEPS_PER_PASS):
-            walked = _walk_one_step(walked, moves, sharded=most_shards > 1)
+            walked = _walk_one_step(walked, moves, has_hubs=most_parts > 1)
         score = F.col("score") * jump
         result = F.struct(score.alias("score"), (score - F.col("start")).alias("change"))
         depth = min(passes, _PASSES_BLENDED) if passes < _LAST_BLENDED_PASS else 1
         recent = F.slice(F.array_prepend("recent", result), 1, depth).alias("recent")
-        scores = materialize(walked.join(scores.drop("shards"), "id").select("id", "shards", recent))
+        scores = materialize(walked.join(scores, "id").select("id", "parts", recent))
 
         change, totals, strandings, products = _progress(scores, depth, least_score=jump)
         if change <= tolerance:
@@ -103,34 +102,33 @@ def _merge_into_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
 
 
 def _numbered_graph(
-    nodes: DataFrame, links: DataFrame, damping: float, links_per_task: int
+    nodes: DataFrame, links: DataFrame, damping: float, links_per_row: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Nodes with numeric ids, and the chance of each move. The links of a hub are dealt out to several `shards`."""
+    """Nodes with numeric ids, and each node's list of `moves`. That of a hub is dealt out to several `parts`."""
     leaving = stack(nodes, links.select(F.col("source").alias("node"), "weight")).groupBy("node")
-    degrees = leaving.agg(F.sum("weight").alias("outgoing"), F.ceil(F.count("weight") / links_per_task).alias("shards"))
+    degrees = leaving.agg(F.sum("weight").alias("outgoing"), F.ceil(F.count("weight") / links_per_row).alias("parts"))
     # Ids are drawn from stored rows, whose order stays the same when a task is retried.
     nodes = materialize(materialize(degrees).withColumn("id", F.monotonically_increasing_id()))
-    destination = F.struct("id", "shards").alias("to")
     moves = (
         links.join(nodes.withColumnRenamed("node", "source"), "source")
-        .join(nodes.select(F.col("node").alias("target"), destination), "target")
+        .join(nodes.selectExpr("node AS target", "id AS to"), "target")
         .select(
             "id",
-            F.pmod(F.xxhash64("to.id"), F.col("shards")).alias("shard"),
-            "to",
-            (F.col("weight") / F.col("outgoing") * damping).alias("chance"),
+            F.pmod(F.xxhash64("to"), F.col("parts")).alias("part"),
+            F.struct("to", (F.col("weight") / F.col("outgoing") * damping).alias("chance")).alias("move"),
         )
     )
     # A move that never happens keeps a node in the result even if nothing links to it.
-    stays = nodes.select("id", F.lit(0).alias("shard"), destination, F.lit(0.0).alias("chance"))
-    return nodes, materialize(moves.unionByName(stays))
+    stays = nodes.selectExpr("id", "0 AS part", "struct(id AS to, 0D AS chance) AS move")
+    by_part = moves.unionByName(stays).groupBy(F.col("id").alias("origin"), "part")
+    return nodes, materialize(by_part.agg(F.collect_list("move").alias("moves")))
 
 
-def _walk_one_step(scores: DataFrame, moves: DataFrame, sharded: bool) -> DataFrame:
-    if sharded:
-        scores = scores.withColumn("shard", F.explode(F.expr("sequence(0, greatest(shards - 1, 0))")))
-    leaving = scores.join(moves, ["id", "shard"] if sharded else "id")
-    return leaving.groupBy("to.id", "to.shards").agg(F.expr("1 + sum(score * chance) AS score"))
+def _walk_one_step(scores: DataFrame, moves: DataFrame, has_hubs: bool) -> DataFrame:
+    # A packed key gives the scores a shuffle of their own, so that adaptive execution can spread a hub's parts.
+    matches = "struct(id AS id) = struct(origin AS id)" if has_hubs else "id = origin"
+    leaving = scores.join(moves, F.expr(matches)).selectExpr("score", "inline(moves) AS (id, chance)")
+    return leaving.groupBy("id").agg(F.expr("1 + sum(score * chance) AS score"))
 
 
 def _progress(scores: DataFrame, depth: int, least_score: float) -> Row:
@@ -147,7 +145,7 @@ def _progress(scores: DataFrame, depth: int, least_score: float) -> Row:
     return scores.withColumn("size", F.greatest(F.col("recent")[0]["score"], F.lit(least_score))).selectExpr(
         f"max(abs({changes[0]}))",
         sums(f"recent[{age}].score" for age in ages),
-        sums(f"if(shards = 0, recent[{age}].score, 0)" for age in ages),
+        sums(f"if(parts = 0, recent[{age}].score, 0)" for age in ages),
         sums(f"{one} * {other}" for one, other in product(changes, repeat=2)),
     ).first()
 
