@@ -108,6 +108,24 @@ def test_the_revenue_job_can_start_at_the_end(topic, send, any_lake):
     assert minutes(any_lake) == [(at("10:00"), 11.0)]
 
 
+@pytest.mark.parametrize(
+    ("make_job", "column", "expected"),
+    [
+        (revenue.deduplicated_revenue_job, "total_revenue", [(11.0,)]),
+        (revenue.leaderboard_job, "revenue", [(11.0,)]),
+        (dashboard.update_feed_job, "message", [('{"delivery":2,"platform":"alpha","revenue":11.0}',)]),
+        (alerts.platform_silence_job, "platform", []),
+    ],
+    ids=["deduplicated revenue", "leaderboard", "update feed", "platform silence"],
+)
+def test_jobs_of_every_output_mode_can_start_at_the_end(topic, send, lake, make_job, column, expected):
+    job = make_job(topic, lake)
+    for total in (100, 11):
+        send(sale_payload("10:00", total, event_id="same", product_name="desk"))
+        job.catch_up(LATEST)
+    assert rows_of(lake.read(job.name), column) == expected
+
+
 @pytest.mark.parametrize(
     ("backlog", "position", "expected"),
     [(True, None, ["new"]), (False, None, ["new"]), (True, EARLIEST, ["new", "old"])],

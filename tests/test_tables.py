@@ -1,7 +1,9 @@
 """Named tables: reading by name, versions, safe retries and concurrent writers."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparison import rows_of
 from tillflow import Lake
+from tillflow.sources.filesystem import Folder
 from tillflow.sources.lake import UnknownTableError
-from tillflow.sources.layouts import LAYOUTS, SERVING_LAYOUTS
+from tillflow.sources.layouts import LAYOUTS, SERVING_LAYOUTS, Layout
 from tillflow.sources.tables import AppendOnlyTableError, WriteId
 from tillflow.sources.versioned import ConcurrentWriteError
 
@@ -69,6 +72,16 @@ def test_a_repeated_write_is_ignored(spark, table):
     assert content(table.read()) == [(MONDAY, 0), (MONDAY, 0), (MONDAY, 1)]
 
 
+def test_a_table_without_partitions_can_be_merged_into(spark, lake):
+    def add_up(rows):
+        return rows.groupBy("sale_date").agg(F.sum("cents").alias("cents"))
+
+    table = replace(lake, layouts={"totals": Layout({"sale_date": "date", "cents": "bigint"})}).table("totals")
+    table.merge(days(spark, (MONDAY, 1), (TUESDAY, 2)), add_up)
+    table.merge(days(spark, (MONDAY, 10)), add_up)
+    assert content(table.read()) == [(MONDAY, 11), (TUESDAY, 2)]
+
+
 def test_the_newest_version_is_found_at_any_length_of_the_log(table):
     assert table.latest_version() is None
     for number in range(10):
@@ -83,6 +96,14 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert content(table.read()) == [(MONDAY, 1)]
 
 
+def test_an_unfinished_first_write_is_hidden_from_a_reader_that_expects_no_versions(spark, lake, monkeypatch):
+    writer = replace(lake, versioned=True).table("alerts")
+    monkeypatch.setattr(Folder, "make_folder", Mock(side_effect=OSError("storage went away")))
+    with pytest.raises(OSError):
+        writer.append(frame(spark, writer.layout.columns, [{"event_id": "a"}]))
+    assert lake.read("alerts").isEmpty()
+
+
 def test_a_rewrite_keeps_appends_to_other_partitions_and_yields_to_those_to_its_own(spark, table):
     table.append(days(spark, (MONDAY, 1)))
 

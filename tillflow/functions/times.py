@@ -41,8 +41,15 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
+def check_period(first: date, last: date) -> None:
+    """Refuse a period that ends before it begins."""
+    if last < first:
+        raise ValueError(f"the period from {first} to {last} ends before it begins")
+
+
 def days_between(first: date, last: date) -> list[date]:
     """Every date from `first` to `last`, both included."""
+    check_period(first, last)
     return [first + offset * DAY for offset in range((last - first).days + 1)]
 
 

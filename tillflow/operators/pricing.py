@@ -48,10 +48,10 @@ def price_outliers(sales: DataFrame, catalog: DataFrame, tolerance: float = 2.0)
     breached = bounds.where((F.col("lowest") < F.col("lower_bound")) | (F.col("highest") > F.col("upper_bound")))
     price = F.col("unit_price")
     direction = F.when(price < F.col("lower_bound"), "low").when(price > F.col("upper_bound"), "high")
-    judged = sales.join(materialize(breached.select("product_name", *limits)), "product_name").select(
+    compared = sales.join(materialize(breached.select("product_name", *limits)), "product_name").select(
         "event_id", "platform", "product_name", "unit_price", *limits, direction.alias("direction")
     )
-    return having(judged, "direction")
+    return having(compared, "direction")
 
 
 def price_gaps(sales: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import DAY, midnight, utc_date
+from tillflow.functions.times import DAY, check_period, midnight, utc_date
 from tillflow.operators.alerts import LOW_STOCK, LOW_STOCK_BELOW
 from tillflow.operators.rows import having, sharing_keys, stack
 from tillflow.operators.sequences import Sequences, earlier_max, following, latest, previous, running_sum
@@ -57,6 +57,7 @@ def level_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def closing_levels(stock: DataFrame, first: date, last: date) -> DataFrame:
     """Every key's level at the end of each UTC day from `first` to `last`, carried over days without readings."""
+    check_period(first, last)
     # Earlier readings all compete for the first day, so a key has at most one row per day of the period.
     from_date = F.greatest(utc_date("event_time"), F.lit(first)).alias("from_date")
     readings = complete_readings(stock).where(F.col("event_time") < midnight(last + DAY))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import from_cents, to_cents
-from tillflow.functions.times import BUSINESS_ZONE, DAY, HOUR, local_date, micros, utc_date, utc_hour
+from tillflow.functions.times import BUSINESS_ZONE, DAY, HOUR, check_period, local_date, micros, utc_date, utc_hour
 from tillflow.operators.rows import having
 
 
@@ -21,6 +21,7 @@ def daily_series(
 
     A key that has rows only outside the period still gets its series of zeros.
     """
+    check_period(first, last)
     sums = rows.groupBy(*keys, F.when(day.between(first, last), day).alias("day")).agg(F.sum(amount).alias("amount"))
     entry = F.when(F.col("day").isNotNull(), F.struct("day", "amount"))
     calendars = sums.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("amounts"))

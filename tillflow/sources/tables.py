@@ -93,6 +93,8 @@ class Table(ABC):
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that the rows fall in. These are days or buckets, so there are few."""
+        if not self.layout.partitioning:
+            return {None}
         values = rows.select(self.layout.partitioning.value().alias("value")).distinct()
         return {value for (value,) in values.select(F.col("value").cast("string")).collect()}
 
@@ -117,6 +119,8 @@ class Table(ABC):
 
     def _membership(self, partitions: Partitions) -> str:
         """SQL that is true for rows in one of the partitions."""
+        if not self.layout.partitioning:
+            return "true"
         name, data_type = self.layout.partitioning.name, self.layout.partitioning.data_type
         values = sorted(f"CAST('{value}' AS {data_type})" for value in partitions if value is not None)
         listed = f"{name} IN ({', '.join(values)})" if values else "false"
@@ -131,7 +135,7 @@ class SinkTable(Table):
     def read(self, partitions: Partitions | None = None, version: int | None = None) -> DataFrame:
         if version is not None:
             raise AppendOnlyTableError(self.path)
-        if not self._folder.exists():
+        if not self._folder.exists(self.LOG):
             return no_rows(self.spark, self.layout.columns)
         stored = self.spark.read.format(self.format).schema(ddl(self._stored_columns)).load(self.path)
         return self._restricted(stored, partitions)

@@ -59,8 +59,10 @@ class StreamJob:
         if not checkpoint.exists(_WRITER_FILE):
             writer = f"{self.name}-{uuid.uuid4().hex}"
             if position == LATEST and not self.source.can_seek:
-                # A run that takes no rows records the waiting files as done, without opening them.
-                self._launch(rows.limit(0), writer, AVAILABLE_NOW).awaitTermination()
+                # A run that takes no rows records the waiting files as done. With a limit it does not even open them,
+                # but update mode allows none.
+                nothing = rows.where(F.lit(False)) if self.output_mode == "update" else rows.limit(0)
+                self._launch(nothing, writer, AVAILABLE_NOW).awaitTermination()
             checkpoint.create_text(_WRITER_FILE, writer)
         return self._launch(rows, checkpoint.read_text(_WRITER_FILE), trigger or self.trigger, after_batch)
 
