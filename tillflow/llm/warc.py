@@ -118,7 +118,7 @@ def parse_records(archive: bytes) -> Iterator[dict]:
     """The records of a plain or gzipped archive. Blocks are taken by their length, so they may hold any bytes."""
     stream = io.BytesIO(archive)
     if archive.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(GzipFile(fileobj=stream), SLICE_BYTES)
+        stream = GzipFile(fileobj=stream)
     try:
         for line in stream:
             if line.startswith(b"WARC/"):
