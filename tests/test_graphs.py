@@ -1,21 +1,26 @@
 """Graph, similarity and basket algorithms against brute force."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import VIEW_COLUMNS, frame
+from tests.builders import SALE_COLUMNS, VIEW_COLUMNS, at, frame
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tillflow import Dataset
+from tillflow.operators import graphs
 from tillflow.operators.attribution import removal_effects
-from tillflow.operators.baskets import frequent_sets
+from tillflow.operators.baskets import frequent_sets, grow_sets
 from tillflow.operators.graphs import connected_components, page_rank
+from tillflow.operators.matrices import sum_of_powers
 from tillflow.operators.similarity import similar_products
 from tillflow.plans.customers.queries import referrer_removal_effect
 from tillflow.plans.products.queries import frequent_product_sets, product_navigation_rank
+from tillflow.sources.workspace import materialize
 
 
 def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
@@ -46,6 +51,19 @@ def test_page_rank_with_a_split_hub_a_trap_a_dead_end_and_a_loner(spark):
     assert dict(rows_of(scores, "node", "score")) == pytest.approx(stationary_shares(nodes, weights, 0.5), rel=1e-8)
 
 
+def test_a_step_of_page_rank_shuffles_scores_and_never_the_links(spark, monkeypatch, capsys):
+    def explaining(rows):
+        if "start" in rows.columns:
+            rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr(graphs, "materialize", explaining)
+    ring = spark.range(5).selectExpr("id AS source", "(id + 1) % 5 AS target", "1 AS weight")
+    assert rows_of(page_rank(ring.selectExpr("source AS node"), ring), "score") == [(pytest.approx(0.2),)] * 5
+    exchanged = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    assert exchanged and not any("moves#" in columns for columns in exchanged)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_navigation_rank_solves_the_walk(request, spark, tables):
     folder = request.getfixturevalue(tables)
@@ -107,10 +125,25 @@ def test_removal_effects_equal_removing_each_referrer_in_turn(request, spark, ta
     assert_effects_match_removing_each_referrer(referrer_removal_effect(spark, folder), folder)
 
 
-def test_removal_effects_for_too_many_referrers_to_solve_directly(spark, awkward):
-    data = Dataset(spark, awkward)
-    effects = removal_effects(data.views.read(), data.sales.read(), direct_limit=0)
-    assert_effects_match_removing_each_referrer(effects, awkward)
+def test_removal_effects_of_hundreds_of_referrers(spark):
+    # Each customer goes from their own link to a search, and one in three then buys. So a link carries 1 in 600 walks.
+    views = [
+        {"customer_id": str(number), "event_time": at(time), "referrer": referrer}
+        for number in range(600)
+        for time, referrer in (("10:00", f"link{number}"), ("10:01", "search"))
+    ]
+    sales = [{"customer_id": str(number), "event_time": at("10:02"), "total": 1.0} for number in range(0, 600, 3)]
+    effects = removal_effects(frame(spark, VIEW_COLUMNS, views), frame(spark, SALE_COLUMNS, sales))
+    assert_same_rows(effects, [("search", 600, 1.0), *((f"link{number}", 1, 1 / 600) for number in range(600))])
+
+
+def test_the_sum_of_powers_over_several_tiles_equals_the_inverse(spark):
+    steps = np.random.default_rng(0).random((11, 11)) * np.triu(np.ones((11, 11)), -2) / 12
+    entries = [(*map(int, place), steps[tuple(place)]) for place in np.argwhere(steps)]
+    matrix = frame(spark, {"row": "bigint", "column": "bigint", "value": "double"}, entries)
+    summed = sum_of_powers(matrix, 11, tile_size=4)
+    expected = np.linalg.inv(np.eye(11) - steps) - np.eye(11)
+    assert [value for *_, value in rows_of(summed)] == pytest.approx(expected.ravel(), rel=1e-9)
 
 
 def test_removal_effects_are_null_without_conversions(spark, awkward, empty):
@@ -138,7 +171,14 @@ def test_similar_products_misses_no_pair(spark, min_similarity, min_shared):
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_frequent_sets_are_the_same_when_large_baskets_are_only_searched(request, spark, tables):
+def test_frequent_sets_are_the_same_when_baskets_are_cut_into_many_blocks(request, spark, tables):
     folder = request.getfixturevalue(tables)
-    found = frequent_sets(Dataset(spark, folder).sales.read(), large_basket=3)
+    found = frequent_sets(Dataset(spark, folder).sales.read(), block_size=2)
     assert_matches_sql(found, frequent_product_sets, folder)
+
+
+def test_no_task_forms_most_of_the_pairs_of_a_large_basket(spark):
+    items = spark.range(56 * 400).selectExpr("id div 400 AS basket", "array(id % 400) AS members")
+    shares = grow_sets(items).groupBy("basket", F.spark_partition_id()).count()
+    baskets = rows_of(shares.groupBy("basket").agg(F.sum("count"), F.max("count")))
+    assert len(baskets) == 56 and all(pairs == 400 * 399 / 2 and most < 0.6 * pairs for _, pairs, most in baskets)

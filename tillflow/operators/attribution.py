@@ -2,22 +2,17 @@
 
 from datetime import timedelta
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import exceeds, from_cents, to_cents
 from tillflow.functions.times import DAY, shifted
 from tillflow.operators.events import purchases
+from tillflow.operators.matrices import sum_of_powers
 from tillflow.operators.rows import having, stack
 from tillflow.operators.sequences import Sequences, following, latest, previous, running_sum
 from tillflow.sources.workspace import materialize
 
-# Up to this many referrers, their matrix of step counts is a few megabytes and is inverted directly.
-_DIRECT_LIMIT = 500
-_NEGLIGIBLE_CHANCE = 1e-12
-_STEPS_PER_PASS = 6
-
 
 def last_touch_revenue(sales: DataFrame, views: DataFrame, lookback: timedelta = 7 * DAY) -> DataFrame:
     """Sales and revenue by the referrer and device of the buyer's last view on that platform within `lookback`."""
@@ -69,75 +64,28 @@ def journey_steps(views: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(views: DataFrame, sales: DataFrame, direct_limit: int = _DIRECT_LIMIT) -> DataFrame:
+def removal_effects(views: DataFrame, sales: DataFrame) -> DataFrame:
     """The share of conversions that would vanish without each referrer, if journeys are a Markov chain.
 
     What vanishes is the chance of reaching the referrer times the chance of converting from there. So one solution
     of the chain serves all referrers, and none has to be removed in turn.
     """
     steps = materialize(journey_steps(views, sales))
-    counts = steps.groupBy("referrer", "next_referrer", "converts").agg(
-        F.count("*").alias("steps"), F.count_if("opens").alias("openings")
-    )
     journeys = F.count_distinct("customer_id", "journey").alias("journey_count")
-    reach = materialize(steps.groupBy("referrer").agg(journeys))
-    solve = _solve_directly if reach.count() <= direct_limit else _solve_by_walking
-    return reach.join(solve(counts), "referrer", "left")
-
-
-def _solve_directly(counts: DataFrame) -> DataFrame:
-    rows = counts.collect()
-    index = {referrer: number for number, referrer in enumerate({row.referrer for row in rows})}
-    moves = np.zeros((len(index), len(index)))
-    openings, conversions, leaving = np.zeros((3, len(index)))
-    for row in rows:
-        here = index[row.referrer]
-        openings[here] += row.openings
-        leaving[here] += row.steps
-        if row.converts:
-            conversions[here] += row.steps
-        elif row.next_referrer is not None:
-            moves[here, index[row.next_referrer]] += row.steps
-
-    visits = np.linalg.inv(np.eye(len(index)) - moves / leaving[:, None])
-    converts_from = visits @ (conversions / leaving)
-    through = (openings @ visits) / np.diag(visits) * converts_from
-    effects = (through / (openings @ converts_from)).tolist() if conversions.any() else [None] * len(index)
-    by_referrer = F.map_from_arrays(F.lit(list(index)).cast("array<string>"), F.lit(effects).cast("array<double>"))
-    return counts.sparkSession.tvf.explode(by_referrer).toDF("referrer", "removal_effect")
-
-
-def _solve_by_walking(counts: DataFrame) -> DataFrame:
-    """Start a walk at every referrer and follow all of them on the cluster until next to nothing is under way."""
-    counts = materialize(counts)
-    referrers = materialize(counts.groupBy("referrer").agg(F.sum("steps").alias("views")))
-    onward = counts.join(referrers, "referrer").withColumn("share", F.col("steps") / F.col("views"))
-    # One more row per referrer, leading nowhere, lets a walk note its visit there exactly once.
-    moves = stack(onward, referrers.withColumn("notes_visit", F.lit(True))).withColumnRenamed("referrer", "at")
-    moves = materialize(moves.select("at", "next_referrer", "converts", "share", "notes_visit"))
-
-    walks = referrers.selectExpr("referrer", "referrer AS at", "1D AS chance", "NULL AS visits", "NULL AS converted")
-    while not having(walks, "at").isEmpty():
-        for _ in range(_STEPS_PER_PASS):
-            walks = _walk_on(walks, moves)
-        walks = materialize(walks)
-
-    # The chain reproduces the observed numbers of views per referrer and of conversions, so these need no walk.
-    conversions = counts.where("converts").agg(F.sum("steps")).scalar()
-    effect = F.col("views") / F.col("visits") * F.coalesce("converted", F.lit(0.0)) / conversions
-    return walks.join(referrers, "referrer").select("referrer", effect.alias("removal_effect"))
-
-
-def _walk_on(walks: DataFrame, moves: DataFrame) -> DataFrame:
-    """One step of all walks. A walk's row that is `at` null keeps its `visits` home and how much of it `converted`."""
-    arriving = F.col("chance") * F.col("share")
-    is_home = F.col("notes_visit") & (F.col("at") == F.col("referrer"))
-    moved = walks.join(moves, "at", "left").select(
-        "referrer",
-        F.col("next_referrer").alias("at"),
-        arriving.alias("chance"),
-        F.when(is_home, F.col("chance")).otherwise(F.col("visits")).alias("visits"),
-        F.when(F.col("converts"), arriving).otherwise(F.col("converted")).alias("converted"),
+    counted = materialize(steps.groupBy("referrer").agg(journeys, F.count("*").alias("views")))
+    referrers = materialize(Sequences.of(counted, [], ["referrer"]).scan(row=running_sum(F.lit(1))).rows)
+
+    # Referrers are the states from 1 on, and state 0 is the conversion.
+    onward = steps.where("converts OR next_referrer IS NOT NULL").groupBy("referrer", "next_referrer").count()
+    targets = referrers.selectExpr("referrer AS next_referrer", "row AS column")
+    moves = materialize(onward).join(referrers, "referrer").join(targets, "next_referrer", "left")
+    chances = moves.selectExpr("row", "coalesce(column, 0) AS column", "count / views AS value")
+    arrivals = sum_of_powers(chances, referrers.count() + 1).groupBy("row")
+    fates = arrivals.agg(
+        F.expr("sum(if(column = row, value, 0)) AS returns"), F.expr("sum(if(column = 0, value, 0)) AS converts")
     )
-    sums = (F.sum(name).alias(name) for name in ("chance", "visits", "converted"))
-    return moved.groupBy("referrer", "at").agg(*sums).where(F.isnull("at") | (F.col("chance") > _NEGLIGIBLE_CHANCE))
+
+    # The chain reproduces the observed numbers of views per referrer and of conversions, so these need no solving.
+    reaching = F.col("views") / (1 + F.coalesce("returns", F.lit(0.0)))
+    effect = F.try_divide(reaching * F.coalesce("converts", F.lit(0.0)), F.lit(steps.where("converts").count()))
+    return referrers.join(fates, "row", "left").select("referrer", "journey_count", effect.alias("removal_effect"))

@@ -1,90 +1,69 @@
 """Sets of products that are bought together, grown one product at a time from the sets that are already frequent.
 
-The working table has one row per frequent set and basket that contains it. A set is held as its `stem` and its last
-`product`, and two sets with the same stem in the same basket make an occurrence of a set one larger. No basket is
-ever gathered in one row, and no set larger than asked for is looked at.
+The working table has one row per frequent set and basket that contains it, with products as numbers in ascending
+order. Two sets in one basket that differ only in their last product make an occurrence of a set one larger. No basket
+is ever gathered in one row or paired up in one task, and no set larger than asked for is looked at.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import utc_date
 from tillflow.operators.events import purchases
 from tillflow.operators.rows import stack
+from tillflow.session import shuffle_width
 from tillflow.sources.workspace import materialize
 
-_LARGE_BASKET = 50
-_SET = ["stem", "product"]
-_IN_ORDER = "product < addition"
+BLOCK_SIZE = 128
 
 
-def frequent_sets(
-    sales: DataFrame, min_baskets: int = 3, max_size: int = 4, large_basket: int = _LARGE_BASKET
-) -> DataFrame:
+def frequent_sets(sales: DataFrame, min_baskets: int = 3, max_size: int = 4, block_size: int = BLOCK_SIZE) -> DataFrame:
     """All sets of 2 to `max_size` products that are in `min_baskets` baskets, with their lift.
 
-    A basket is what one customer bought on one UTC date. `large_basket` affects only how the work is done.
+    A basket is what one customer bought on one UTC date. `block_size` affects only how finely the work is spread.
     """
     if max_size < 2:
         raise ValueError(f"max_size must be at least 2, got {max_size}")
     basket = F.concat_ws(" ", utc_date("event_time"), "customer_id").alias("basket")
-    bought = purchases(sales, "product_name").select(basket, F.col("product_name").alias("product"))
-    items = materialize(bought.distinct())
-    baskets = items.groupBy("basket").agg(F.count("*").alias("bulk"))
-    basket_total, largest = baskets.agg(F.count("*"), F.max("bulk")).first()
-    large = materialize(baskets.where(F.col("bulk") > large_basket)) if (largest or 0) > large_basket else None
-
-    products = items.groupBy("product").count().where(F.col("count") >= min_baskets)
-    shares = materialize(products.select("product", F.try_divide("count", F.lit(basket_total)).alias("share")))
-    occurrences = items.join(shares, "product").select(
-        "basket", F.array().cast("array<string>").alias("stem"), "product", F.lit(1.0).alias("stem_chance"), "share"
-    )
-    levels = []
-    for _ in range(2, max_size + 1):
-        grown = _grow(materialize(occurrences), large, min_baskets)
-        counted = grown.groupBy(*_SET).agg(
-            F.count("*").alias("basket_count"), F.max(F.col("stem_chance") * F.col("share")).alias("chance")
-        )
+    items = materialize(purchases(sales, "product_name").select(basket, "product_name").distinct())
+    basket_total = F.lit(items.select("basket").distinct().count() or 1)
+    common = items.groupBy("product_name").count().where(F.col("count") >= min_baskets)
+    products = materialize(common.withColumn("number", F.monotonically_increasing_id()))
+
+    occurrences, levels = items.join(products, "product_name").select("basket", F.array("number").alias("members")), []
+    for size in range(2, max_size + 1):
+        grown = grow_sets(materialize(occurrences), block_size)
+        # The two subsets that made a set are frequent. It is counted only if all its other subsets are too.
+        for place in range(size - 2):
+            subset = F.array_remove("members", F.col("members")[place])
+            grown = grown.join(levels[-1].selectExpr("members AS subset"), subset == F.col("subset"), "semi")
+        counted = grown.groupBy("members").agg(F.count("*").alias("basket_count"))
         levels.append(materialize(counted.where(F.col("basket_count") >= min_baskets)))
-        occurrences = grown.join(levels[-1], _SET, "semi")
-    return stack(*levels).select(
-        F.array_append("stem", F.col("product")).alias("products"),
-        (F.size("stem") + 1).alias("set_size"),
-        "basket_count",
-        (F.col("basket_count") / (F.col("chance") * basket_total)).alias("lift"),
+        occurrences = grown.join(levels[-1], "members", "semi")
+
+    named = stack(*levels).withColumn("number", F.explode("members")).join(products, "number")
+    sets = named.groupBy("members", "basket_count").agg(
+        F.sort_array(F.collect_list("product_name")).alias("products"),
+        F.product(F.col("count") / basket_total).alias("chance"),
     )
+    lift = (F.col("basket_count") / (F.col("chance") * basket_total)).alias("lift")
+    return sets.select("products", F.size("members").alias("set_size"), "basket_count", lift)
 
 
-def _grow(occurrences: DataFrame, large: DataFrame | None, min_baskets: int) -> DataFrame:
-    """All occurrences of the sets one product larger that can still be frequent.
+def grow_sets(occurrences: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Join every two sets of `members` in a `basket` that differ only in their last product.
 
-    Pairing up a huge basket would take forever, and need not be done: a frequent set also occurs outside the
-    `min_baskets - 1` largest baskets of either part. So these suggest no sets, and are only searched for the sets that
-    other baskets suggest.
+    Those last products are hashed into blocks of about `block_size`, and each pair of blocks is a join key of its
+    own. An ordinary basket is one block.
     """
-    if large is None:
-        return _joined(occurrences.join(_as_addition(occurrences), ["basket", "stem"]))
-
-    largest_first = Window.partitionBy(*_SET).orderBy(F.desc("bulk"), "basket")
-    ranked = occurrences.join(large, "basket").withColumn("place", F.row_number().over(largest_first))
-    searched = materialize(ranked.where(F.col("place") < min_baskets).select(*occurrences.columns))
-    suggesting = materialize(occurrences.join(searched, ["basket", *_SET], "anti"))
-    suggested = suggesting.join(_as_addition(suggesting), ["basket", "stem"]).where(_IN_ORDER)
-    candidates = materialize(suggested.select(*_SET, "addition").distinct())
-    by_product = candidates.join(searched, _SET).join(_as_addition(occurrences), ["basket", "stem", "addition"])
-    by_addition = candidates.join(_as_addition(searched), ["stem", "addition"]).join(suggesting, ["basket", *_SET])
-    return _joined(stack(suggested, by_product, by_addition))
-
-
-def _as_addition(occurrences: DataFrame) -> DataFrame:
-    return occurrences.drop("stem_chance").withColumnsRenamed({"product": "addition", "share": "addition_share"})
-
-
-def _joined(pairs: DataFrame) -> DataFrame:
-    return pairs.where(_IN_ORDER).select(
-        "basket",
-        F.array_append("stem", F.col("product")).alias("stem"),
-        F.col("addition").alias("product"),
-        (F.col("stem_chance") * F.col("share")).alias("stem_chance"),
-        F.col("addition_share").alias("share"),
-    )
+    stem = F.slice("members", 1, F.size("members") - 1).alias("stem")
+    split = occurrences.select("basket", stem, F.element_at("members", -1).alias("last"))
+    sizes = split.groupBy("basket", "stem").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    sized = split.join(materialize(sizes.where("blocks > 1")), ["basket", "stem"], "left").fillna({"blocks": 1})
+    meetings = sized.selectExpr("*", "pmod(xxhash64(last), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
+
+    # The input is small beside the pairs that it makes, so its width is fixed and not left to adaptive execution.
+    cell, width = ["basket", "stem", "own", "other"], shuffle_width(occurrences.sparkSession)
+    additions = meetings.selectExpr("basket", "stem", "other AS own", "own AS other", "last AS addition")
+    pairs = meetings.repartition(width, *cell).join(additions.repartition(width, *cell), cell)
+    return pairs.where("last < addition").selectExpr("basket", "concat(stem, array(last, addition)) AS members")

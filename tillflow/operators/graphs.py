@@ -1,20 +1,13 @@
 """Graph algorithms as repeated joins and aggregations. Each pass is stored, so lineage stays short."""
 
-from collections.abc import Iterable
-from itertools import count, product
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.rows import stack
-from tillflow.sources.workspace import materialize
+from tillflow.session import shuffle_width
+from tillflow.sources.workspace import cached, materialize
 
-_STEPS_PER_PASS = 6
-_PASSES_BLENDED = 5
-# Blending nearly always helps, but only plain passes are sure to converge.
-_LAST_BLENDED_PASS = 30
-_RECENT_PASSES = "array<struct<score: double, change: double>>"
+_STEPS_PER_PASS = 8
 _LINKS_PER_ROW = 50_000
 
 
@@ -52,8 +45,8 @@ def page_rank(
     """Each `node` with its long-run share, `score`, of a random walk along `source`, `target`, `weight` links.
 
     The walk follows a link with probability `damping` and otherwise, or from a dead end, jumps to any node. Passes
-    of a few steps go on until no score changes by more than `tolerance` of itself. Each starts from the blend of the
-    last results whose changes cancel best (Anderson acceleration), which saves up to half of the steps.
+    of a few steps go on until no score changes by more than `tolerance` of itself. The links are partitioned by
+    origin once and stay where they are, so a step shuffles only scores.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
@@ -61,28 +54,24 @@ def page_rank(
     node_count, stranded, most_parts = nodes.agg(F.count("*"), F.count_if(F.col("parts") == 0), F.max("parts")).first()
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    scores = nodes.select("id", "parts", F.lit(1.0).alias("start"), F.array().cast(_RECENT_PASSES).alias("recent"))
-    total = node_count
-
-    for passes in count(1):
-        # Scores are scaled so that the jumps, those from dead ends included, bring every node exactly 1.
-        jump = ((1 - damping) * total + damping * stranded) / node_count
-        walked = scores.select("id", (F.col("start") / jump).alias("score"))
-        for _ in range(_STEPS_PER_PASS):
-            walked = _walk_one_step(walked, moves, has_hubs=most_parts > 1)
-        score = F.col("score") * jump
-        result = F.struct(score.alias("score"), (score - F.col("start")).alias("change"))
-        depth = min(passes, _PASSES_BLENDED) if passes < _LAST_BLENDED_PASS else 1
-        recent = F.slice(F.array_prepend("recent", result), 1, depth).alias("recent")
-        scores = materialize(walked.join(scores, "id").select("id", "parts", recent))
-
-        change, totals, strandings, products = _progress(scores, depth, least_score=jump)
-        if change <= tolerance:
-            return scores.join(nodes, "id").select("node", (F.col("recent")[0]["score"] / totals[0]).alias("score"))
-        weights = _blend_weights(np.reshape(products, (depth, depth)))
-        total, stranded = float(weights @ totals), float(weights @ strandings)
-        blend = sum(F.col("recent")[age]["score"] * weight for age, weight in enumerate(weights.tolist()))
-        scores = scores.withColumn("start", blend)
+    keys = ["id", "part"] if most_parts > 1 else ["id"]
+    by_origin = moves.repartition(shuffle_width(links.sparkSession), *keys).groupBy(*keys)
+    scores, total = nodes.select("id", "parts", F.lit(1.0).alias("score")), node_count
+
+    with cached(by_origin.agg(F.collect_list("move").alias("moves")).sortWithinPartitions(*keys)) as lists:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        lists.count()
+        while True:
+            # Scores are scaled so that the jumps, those from dead ends included, bring every node exactly 1.
+            start = F.col("score") / (((1 - damping) * total + damping * stranded) / node_count)
+            scores = scores.select("id", "parts", start.alias("start"), start.alias("score"))
+            for _ in range(_STEPS_PER_PASS):
+                scores = _walk_one_step(scores, lists, keys)
+            scores = materialize(scores)
+            progress = "max(abs(1 - start / score))", "sum(score)", "sum(if(parts = 0, score, 0))"
+            change, total, stranded = scores.selectExpr(*progress).first()
+            if change <= tolerance:
+                return scores.join(nodes, "id").select("node", (F.col("score") / total).alias("score"))
 
 
 def _stored_edges(links: DataFrame) -> DataFrame:
@@ -104,7 +93,7 @@ def _merge_into_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
 def _numbered_graph(
     nodes: DataFrame, links: DataFrame, damping: float, links_per_row: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Nodes with numeric ids, and each node's list of `moves`. That of a hub is dealt out to several `parts`."""
+    """Nodes with numeric ids, and a `move` for each link. Those of a hub are dealt out to several `parts`."""
     leaving = stack(nodes, links.select(F.col("source").alias("node"), "weight")).groupBy("node")
     degrees = leaving.agg(F.sum("weight").alias("outgoing"), F.ceil(F.count("weight") / links_per_row).alias("parts"))
     # Ids are drawn from stored rows, whose order stays the same when a task is retried.
@@ -118,41 +107,14 @@ def _numbered_graph(
             F.struct("to", (F.col("weight") / F.col("outgoing") * damping).alias("chance")).alias("move"),
         )
     )
-    # A move that never happens keeps a node in the result even if nothing links to it.
+    # A move that never happens carries a node, with what is known of it, into the next step.
     stays = nodes.selectExpr("id", "0 AS part", "struct(id AS to, 0D AS chance) AS move")
-    by_part = moves.unionByName(stays).groupBy(F.col("id").alias("origin"), "part")
-    return nodes, materialize(by_part.agg(F.collect_list("move").alias("moves")))
-
-
-def _walk_one_step(scores: DataFrame, moves: DataFrame, has_hubs: bool) -> DataFrame:
-    # A packed key gives the scores a shuffle of their own, so that adaptive execution can spread a hub's parts.
-    matches = "struct(id AS id) = struct(origin AS id)" if has_hubs else "id = origin"
-    leaving = scores.join(moves, F.expr(matches)).selectExpr("score", "inline(moves) AS (id, chance)")
-    return leaving.groupBy("id").agg(F.expr("1 + sum(score * chance) AS score"))
+    return nodes, materialize(moves.unionByName(stays))
 
 
-def _progress(scores: DataFrame, depth: int, least_score: float) -> Row:
-    """The newest pass's greatest relative change, and what it takes to blend the last `depth` passes.
-
-    That is each pass's total score, its score at dead ends, and the inner products of all passes' relative changes.
-    """
-
-    def sums(terms: Iterable[str]) -> str:
-        return f"array({', '.join(f'sum({term})' for term in terms)})"
-
-    ages = range(depth)
-    changes = [f"(recent[{age}].change / size)" for age in ages]
-    return scores.withColumn("size", F.greatest(F.col("recent")[0]["score"], F.lit(least_score))).selectExpr(
-        f"max(abs({changes[0]}))",
-        sums(f"recent[{age}].score" for age in ages),
-        sums(f"if(parts = 0, recent[{age}].score, 0)" for age in ages),
-        sums(f"{one} * {other}" for one, other in product(changes, repeat=2)),
-    ).first()
-
-
-def _blend_weights(products: np.ndarray) -> np.ndarray:
-    """Weights that sum to 1 and make the blended change least, given the inner products of the changes."""
-    scale = 1 / np.sqrt(np.diag(products))
-    conditioned = products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
-    weights = scale * np.linalg.solve(conditioned, scale)
-    return weights / weights.sum()
+def _walk_one_step(scores: DataFrame, lists: DataFrame, keys: list[str]) -> DataFrame:
+    if "part" in keys:
+        scores = scores.selectExpr("*", "explode(sequence(0, greatest(parts - 1, 0))) AS part")
+    leaving = scores.join(lists.hint("merge"), keys).selectExpr("id", "parts", "start", "score", "inline(moves)")
+    carried = (F.expr(f"max(if(to = id, {name}, NULL)) AS {name}") for name in ("parts", "start"))
+    return leaving.groupBy("to").agg(*carried, F.expr("1 + sum(score * chance) AS score")).withColumnRenamed("to", "id")
