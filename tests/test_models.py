@@ -1,24 +1,26 @@
 """Models are accurate on data they did not see, and learn nothing from the future."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import SALE_COLUMNS, at, frame
+from tests.builders import SALE_COLUMNS, VIEW_COLUMNS, at, frame
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tillflow import Dataset
 from tillflow.functions.times import midnight
 from tillflow.models.anomalies import customer_norms, product_norms, score_sales
 from tillflow.models.demand import forecast_demand
 from tillflow.models.propensity import score_visits
+from tillflow.models.recommendations import neighbourhoods, recommend
 from tillflow.models.segments import segment_customers
 from tillflow.plans.alerts.queries import sale_anomaly_scores
 from tillflow.plans.customers.queries import customer_segments, product_recommendations, purchase_propensity
 from tillflow.plans.periods import LAST_WEEK_START, TRAINING_CUTOFF
 from tillflow.plans.products.queries import category_demand_forecast
+from tillflow.schemas import CATALOG_COLUMNS
 
 LATER_VISITS = """
     SELECT *, EXISTS (
@@ -49,6 +51,19 @@ def test_propensity_uses_nothing_after_a_visit_starts(spark, awkward):
     assert expected and rows_of(with_future.where(F.col("started_at") <= LAST_WEEK_START).drop("bought")) == expected
 
 
+def test_a_rare_referrer_has_a_weight_of_its_own(spark):
+    referrers = ["rare"] * 8 + ["search"] * 1992
+    times = [at("2025-04-01 10:00")] * len(referrers) + [at("10:00")] * 2
+    views = [
+        {"customer_id": f"c{number}", "session_id": "s", "event_time": time, "referrer": referrer}
+        for number, (time, referrer) in enumerate(zip(times, [*referrers, "rare", "unseen"]))
+    ]
+    sales = [{**view, "total": 1.0} for view in views[:200]]
+    scores = score_visits(frame(spark, VIEW_COLUMNS, views), frame(spark, SALE_COLUMNS, sales), TRAINING_CUTOFF)
+    (_, rare), (_, unseen) = rows_of(scores, "customer_id", "probability")
+    assert 1.3 * unseen < rare < 0.9
+
+
 def checked_recommendations(spark, folder):
     """Each customer's list, verified to be full, ordered and new, with what they bought before and after the cutoff."""
     events = """
@@ -93,6 +108,33 @@ def test_recommendations_run_short_only_when_products_do(spark, awkward):
     assert any(offers.values())
 
 
+def test_recommendations_are_the_best_of_all_products_and_use_the_weakest_ties(spark):
+    paths = [["hub", f"spoke{number:02}"] for number in range(80)] + [[f"hit{number % 12}"] for number in range(24)]
+    paths += [["hub"] * 30, ["spoke79", "hub", "spoke78"], ["hit1", "hit2", "hit1"]]
+    views = [
+        {"customer_id": f"c{number}", "product_name": product, "event_time": at("10:00") + timedelta(seconds=step)}
+        for number, path in enumerate(paths)
+        for step, product in enumerate(path)
+    ]
+    views, sales = frame(spark, VIEW_COLUMNS, views), frame(spark, SALE_COLUMNS, [])
+    votes = Counter(product for path in paths for product in set(path))
+    homes = {product: product for product in votes} | dict(rows_of(neighbourhoods(views)))
+
+    def score(product, path):
+        neighbours = [other for other in votes if homes[other] == homes[product]]
+        nearby = sum(map(path.count, neighbours)) * votes[product] / sum(map(votes.get, neighbours))
+        return round(votes[product] / votes.total() + (0.5 * path.count(product) + 1.5 * nearby) / (len(path) + 3), 12)
+
+    expected = [
+        (f"c{number}", place, product, score(product, path))
+        for number, path in enumerate(paths)
+        for place, product in enumerate(sorted(votes, key=lambda product: (-score(product, path), product))[:10], 1)
+    ]
+    assert_same_rows(recommend(views, sales, customers_per_copy=20), expected)
+    # By popularity alone no spoke of one visitor would make a list. The hub's fan gets the hub, two hits and spokes.
+    assert sum(customer == "c104" and product.startswith("spoke") for customer, _, product, _ in expected) == 7
+
+
 @pytest.mark.parametrize("tables", ["sample", "large_sample"])
 def test_segments_are_tight_and_settled(request, spark, tables):
     customers = customer_segments(spark, request.getfixturevalue(tables)).toArrow()
@@ -146,6 +188,17 @@ def test_the_forecast_ignores_the_future_and_copes_with_little_history(spark, aw
     assert forecast.num_rows and all(0 <= units < np.inf for (units,) in rows_of(forecast, "forecast_units"))
 
 
+def test_the_forecast_learns_from_all_earlier_days_with_less_weight_for_old_ones(spark):
+    sold = [("desk", age, 100) for age in range(1, 100)] + [("sled", 60, 10), ("desk", 20_000, 1)]
+    sales = [{"product_name": name, "event_time": at("10:00") - timedelta(age), "quantity": n} for name, age, n in sold]
+    catalog = frame(spark, CATALOG_COLUMNS, [("desk", "home"), ("sled", "winter")])
+    forecast = forecast_demand(frame(spark, SALE_COLUMNS, sales), catalog, date(2025, 4, 28))
+    winter = 10 * 0.5 ** (60 / 28) / sum(0.5 ** (age / 28) for age in range(1, 100))
+    assert [units for _, units in rows_of(forecast, "category", "forecast_units")] == pytest.approx(
+        [100] * 7 + [winter] * 7, rel=0.01
+    )
+
+
 def test_each_kind_of_anomaly_is_named(spark):
     def sale(event_id, unit_price, quantity=1, total=None, product="desk", customer="regular"):
         amounts = {"unit_price": unit_price, "quantity": quantity, "total": total or unit_price * quantity}

@@ -13,31 +13,34 @@ from tillflow.operators.trends import daily_series
 from tillflow.sources.workspace import materialize
 
 _WEEK = 7
-_SHARE_HALF_LIFE_DAYS = 28
-_DAYS_FOR_A_TREND = 21
+_HALF_LIFE_DAYS = 28
+# How many days of evidence that there is no growth, and no weekly rhythm, the fit starts out with.
+_TREND_PRIOR, _WEEKDAY_PRIOR = 5.0, 0.1
+# A day that is further than this from the fit, in log units, counts for less: it is a flash sale or an outage.
+_ORDINARY_ERROR = 0.1
+_REWEIGHTINGS = 30
 
 
-def forecast_demand(sales: DataFrame, catalog: DataFrame, start: date, history_days: int = 56) -> DataFrame:
+def forecast_demand(sales: DataFrame, catalog: DataFrame, start: date) -> DataFrame:
     """Units per category on the seven UTC days from `start`, beside what sold then and a week earlier.
 
     A single category is too noisy to show its own rhythm and growth. So these are fitted to the daily total, and
-    each category gets its recent share of that. Only the `history_days` before `start` are learned from.
+    each category gets its share of that. All earlier days count, with a weight that halves every four weeks.
     """
-    first, last = start - history_days * DAY, start + (_WEEK - 1) * DAY
+    last = start + (_WEEK - 1) * DAY
     sold = sales.where((F.col("quantity") > 0) & (F.col("event_time") < midnight(last + DAY)))
     products = sold.groupBy("product_name", utc_date("event_time").alias("day")).agg(F.sum("quantity").alias("units"))
     by_category = products.join(having(catalog, "category"), "product_name").groupBy("category", "day")
     days = materialize(by_category.agg(F.sum("units").alias("units")))
     past = days.where(F.col("day") < start)
 
-    totals = dict(past.where(F.col("day") >= first).groupBy("day").agg(F.sum("units")).collect())
-    ages = np.arange((start - min(totals, default=start)).days, 0, -1)
-    history = np.array([totals.get(start - int(age) * DAY, 0) for age in ages], dtype=float)
-    weighted_total = history @ 0.5 ** (ages / _SHARE_HALF_LIFE_DAYS)
-    per_weighted_unit = (_coming_week(history) / (weighted_total or 1)).tolist()
-
     days_ahead = F.datediff("day", F.lit(start))
-    weight = F.when(F.col("day") >= first, F.pow(2, days_ahead / _SHARE_HALF_LIFE_DAYS)).otherwise(0)
+    offsets, totals = np.reshape(sorted(past.groupBy(days_ahead).agg(F.sum("units")).collect()), (-1, 2)).T
+    newest = int(max(offsets, default=0))
+    weights = 2 ** ((offsets - newest) / _HALF_LIFE_DAYS)
+    per_weighted_unit = (_coming_week(offsets, totals, weights) / (totals @ weights or 1)).tolist()
+
+    weight = F.pow(2, (days_ahead - newest) / _HALF_LIFE_DAYS)
     levels = past.groupBy("category").agg(F.sum(F.col("units") * weight).alias("level"))
     actual = daily_series(days, ["category"], F.col("day"), F.col("units"), start - _WEEK * DAY, last)
     last_week = F.lag("amount", _WEEK).over(Window.partitionBy("category").orderBy("day"))
@@ -83,18 +86,17 @@ def price_elasticity(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _coming_week(history: np.ndarray) -> np.ndarray:
-    """Continue a daily series by seven days, as a straight trend times a factor for each weekday."""
-    length = len(history)
-    if length < _WEEK:
-        return np.full(_WEEK, history.mean() if length else 0.0)
-    weeks = history[length % _WEEK :].reshape(-1, _WEEK)
-    weekly_means = weeks.mean(axis=1)
-    if not weekly_means.any():
-        return np.full(_WEEK, history.mean())
-    degree = 1 if length >= _DAYS_FOR_A_TREND else 0
-    level = np.polyval(np.polyfit(np.arange(len(weeks)), weekly_means, degree), len(weeks))
-    # Medians keep a flash sale from being taken for a property of its weekday.
-    trading = weekly_means > 0
-    factors = np.median(weeks[trading] / weekly_means[trading, None], axis=0)
-    return max(level, 0.0) * factors
+def _coming_week(offsets: np.ndarray, totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The totals of days 0 to 6, from those of the trading days before, as steady growth times a weekday's factor."""
+    newest = max(offsets, default=0)
+
+    def features(days: np.ndarray, days_of_growth: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(days)), days_of_growth / _WEEK, days[:, None] % _WEEK == np.arange(_WEEK)])
+
+    known, logs, trust = features(offsets, offsets - newest), np.log(totals), weights
+    priors = np.diag([0, _TREND_PRIOR, *[_WEEKDAY_PRIOR] * _WEEK])
+    for _ in range(_REWEIGHTINGS):
+        fit = np.linalg.pinv(known.T * trust @ known + priors) @ (known.T * trust @ logs)
+        trust = weights * _ORDINARY_ERROR / np.maximum(np.abs(logs - known @ fit), _ORDINARY_ERROR)
+    # Growth is not carried across a pause in trading.
+    return np.exp(features(np.arange(_WEEK), np.arange(1, _WEEK + 1)) @ fit)

@@ -3,8 +3,9 @@
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import HOUR, shifted
@@ -14,8 +15,10 @@ from tillflow.operators.sequences import Sequences, following, previous, running
 from tillflow.sources.workspace import cached, materialize
 
 _ENTRY_FEATURES = ("referrer", "device_type", "platform")
-# Rarer referrers, devices and platforms get no weight of their own, which also bounds the size of the model.
-_RAREST_VALUE = 0.005
+_COUNT_FEATURES = ("earlier_visits", "earlier_purchases")
+_HASHED_FEATURES = 1 << 16
+# The strength of the penalty on weights, in visits. It keeps the weight of a rare value near 0.
+_PRIOR_VISITS = 10
 
 
 def describe_visits(views: DataFrame, sales: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
@@ -51,25 +54,28 @@ def describe_visits(views: DataFrame, sales: DataFrame, horizon: timedelta = HOU
 def score_visits(views: DataFrame, sales: DataFrame, cutoff: datetime, horizon: timedelta = HOUR) -> DataFrame:
     """Fit a logistic regression to the visits whose outcome was settled before `cutoff`, and score all later ones."""
     visits = materialize(describe_visits(views, sales, horizon))
-    probability = _fit_probability(visits.where(F.col("started_at") < cutoff - horizon)).alias("probability")
-    later = visits.where(F.col("started_at") >= cutoff)
-    return later.select("customer_id", "session_id", "started_at", "bought", probability)
+    settled = visits.where(F.col("started_at") < cutoff - horizon)
+    scored = _with_probability(visits.where(F.col("started_at") >= cutoff), settled)
+    return scored.select("customer_id", "session_id", "started_at", "bought", "probability")
 
 
-def _fit_probability(visits: DataFrame) -> Column:
-    """The fitted chance of buying, as a plain expression over the columns of `describe_visits`."""
-    examples, buyers = visits.agg(F.count("*"), F.count_if("bought")).first()
+def _with_probability(visits: DataFrame, settled: DataFrame) -> DataFrame:
+    """Add to `visits` the chance of buying that the `settled` ones suggest."""
+    examples, buyers = settled.agg(F.count("*"), F.count_if("bought")).first()
     if not 0 < buyers < examples:
-        return F.lit((buyers + 1) / (examples + 2))
-
-    values = visits.unpivot([], list(_ENTRY_FEATURES), "name", "value").groupBy("name", "value").count()
-    common = having(values, "value").where(F.col("count") >= _RAREST_VALUE * examples).collect()
-    flags = [F.col("just_bought"), *(F.col(name).eqNullSafe(value) for name, value, _ in sorted(common))]
-    features = [F.log1p("earlier_visits"), F.log1p("earlier_purchases"), *(flag.cast("double") for flag in flags)]
+        return visits.withColumn("probability", F.lit((buyers + 1) / (examples + 2)))
 
     # Most visits look like many others, so the iterations run over the distinct cases with their counts as weights.
-    cases = visits.groupBy(F.array(*features).alias("features"), F.col("bought").cast("double").alias("label")).count()
-    with cached(cases.withColumn("features", array_to_vector("features"))) as training:
-        model = LogisticRegression(weightCol="count", regParam=10 / examples, tol=1e-4).fit(training)
-    terms = (feature * weight for feature, weight in zip(features, model.coefficients.toArray().tolist()))
-    return 1 / (1 + F.exp(-F.aggregate(F.array(*terms), F.lit(model.intercept), lambda total, term: total + term)))
+    label = F.col("bought").cast("double").alias("label")
+    cases = settled.groupBy(*_ENTRY_FEATURES, *_COUNT_FEATURES, "just_bought", label).count()
+    penalty = {"regParam": _PRIOR_VISITS / examples, "standardization": False}
+    with cached(_with_features(cases)) as training:
+        model = LogisticRegression(weightCol="count", tol=1e-4, **penalty).fit(training)
+    return model.transform(_with_features(visits)).withColumn("probability", vector_to_array("probability")[1])
+
+
+def _with_features(visits: DataFrame) -> DataFrame:
+    """Every referrer, device and platform is hashed into a vector of fixed size, however many there are."""
+    inputs = [*_ENTRY_FEATURES, *_COUNT_FEATURES, "just_bought"]
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=inputs, outputCol="features")
+    return hasher.transform(visits.withColumns({name: F.log1p(name) for name in _COUNT_FEATURES}))

@@ -1,13 +1,15 @@
 """Products to recommend to each customer.
 
-A product's score for a customer adds up three things: its share of everyone's attention, its share of their own, and
-how much of theirs goes to products that shoppers tend to look at right before or after it.
+Products that shoppers tend to look at one after another are grouped into neighbourhoods. A product's score for a
+customer adds up three things: its share of everyone's attention, its share of their own, and its share of its
+neighbourhood times how much of their attention goes there.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.events import purchases
+from tillflow.operators.graphs import connected_components
 from tillflow.operators.rows import having, stack
 from tillflow.operators.sequences import Sequences, key_total, previous, running_sum
 from tillflow.sources.workspace import materialize
@@ -15,18 +17,20 @@ from tillflow.sources.workspace import materialize
 _INTEREST = ("customer_id", "product_name")
 
 _OWN_WEIGHT = 0.5
-_RELATED_WEIGHT = 3.0
+_NEIGHBOURHOOD_WEIGHT = 1.5
 # Added to the denominator of a share, so that one or two events do not pass for certainty.
 _PRIOR_EVENTS = 3
-# A weaker tie between two products is taken for chance and gets no weight in the model.
-_WEAKEST_TIE = 0.02
+_CUSTOMERS_PER_COPY = 100_000
 
 
-def recommend(views: DataFrame, sales: DataFrame, count: int = 10) -> DataFrame:
+def recommend(
+    views: DataFrame, sales: DataFrame, count: int = 10, customers_per_copy: int = _CUSTOMERS_PER_COPY
+) -> DataFrame:
     """For every customer, the `count` best-scoring products that they have not bought.
 
-    These are the best of all products, though few are scored. One without a personal score has only its popularity,
-    so it can make the list only from among the `count` most popular that the customer has not bought.
+    These are the best of all products, though few are scored. Within a neighbourhood, and among all products, those
+    that a customer never touched rank by popularity alone. So one of them can make the list only from among the
+    `count` most popular there that the customer has not bought. `customers_per_copy` affects only how work is spread.
     """
     touched = (*_INTEREST, "event_time")
     touches = stack(
@@ -35,53 +39,72 @@ def recommend(views: DataFrame, sales: DataFrame, count: int = 10) -> DataFrame:
     )
     by_interest = touches.groupBy(*_INTEREST)
     interests = materialize(by_interest.agg(F.count("*").alias("touches"), F.max("bought").alias("bought")))
-    customers = materialize(
-        interests.groupBy("customer_id").agg(
-            (F.sum("touches") + _PRIOR_EVENTS).alias("attention"), (F.count_if("bought") + count).alias("depth")
-        )
-    )
-    products = _popularity(interests)
-    share = (F.col("touches") / F.col("attention")).alias("share")
-    tastes = materialize(interests.join(customers, "customer_id").select(*_INTEREST, share, "bought"))
-
-    # Each source of candidates looks up popularity before it fans out, while it still has few rows.
-    own = tastes.join(products, "product_name").withColumn("pull", F.col("share") * _OWN_WEIGHT)
-    ties = _related_products(touches).join(products.withColumnRenamed("product_name", "related"), "related")
-    related = tastes.join(materialize(ties), "product_name").select(
-        "customer_id",
-        F.col("related").alias("product_name"),
-        "popularity",
-        (F.col("share") * F.col("tie") * _RELATED_WEIGHT).alias("pull"),
-    )
-    shortlist = materialize(products.where(F.col("rank") <= customers.agg(F.max("depth")).scalar()))
-    popular = customers.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth"))).join(shortlist, "rank")
+    # A viewer counts once and a buyer thrice.
+    votes = interests.groupBy("product_name").agg((F.count("*") + 2 * F.count_if("bought")).alias("votes"))
+    placed = votes.join(neighbourhoods(touches), "product_name", "left")
+    products = materialize(placed.withColumn("neighbourhood", F.coalesce("neighbourhood", "product_name")))
+
+    customers = materialize(interests.groupBy("customer_id").agg((F.sum("touches") + _PRIOR_EVENTS).alias("attention")))
+    described = interests.join(customers, "customer_id").join(products, "product_name")
+    tastes = materialize(described.withColumn("share", F.col("touches") / F.col("attention")))
+    own = tastes.select(*_INTEREST, "votes", "bought", (F.col("share") * _OWN_WEIGHT).alias("pull"))
+    candidates = stack(own, _chart_toppers(tastes, products, count, customers_per_copy))
 
+    popularity = F.max("votes") / (products.agg(F.sum("votes")).first()[0] or 1)
     # Rounding keeps the order of equal scores from depending on the order of addition.
-    score = F.rint((F.max("popularity") + F.coalesce(F.sum("pull"), F.lit(0.0))) * 1e12) / 1e12
-    by_candidate = stack(own, related, popular).groupBy(*_INTEREST)
-    scored = by_candidate.agg(score.alias("score"), F.count_if("bought").alias("purchases")).where("purchases = 0")
+    score = (F.rint((popularity + F.sum("pull")) * 1e12) / 1e12).alias("score")
+    scored = candidates.groupBy(*_INTEREST).agg(score, F.count_if("bought").alias("purchases")).where("purchases = 0")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_name")
-    placed = scored.withColumn("place", F.row_number().over(best_first))
-    return placed.where(F.col("place") <= count).select("customer_id", "place", "product_name", "score")
+    ranked = scored.withColumn("place", F.row_number().over(best_first))
+    return ranked.where(F.col("place") <= count).select("customer_id", "place", "product_name", "score")
 
 
-def _popularity(interests: DataFrame) -> DataFrame:
-    """Each product's share of all interest, and its `rank` by that. A viewer counts once and a buyer thrice."""
-    votes = interests.groupBy("product_name").agg((F.count("*") + 2 * F.count_if("bought")).alias("votes"))
-    ranked = Sequences.of(materialize(votes).withColumn("deficit", -F.col("votes")), [], ["deficit", "product_name"])
-    scanned = ranked.scan(rank=running_sum(F.lit(1)), all_votes=key_total("votes")).rows
-    popularity = (F.col("votes") / F.col("all_votes")).alias("popularity")
-    return materialize(scanned.select("product_name", "rank", popularity))
-
+def neighbourhoods(touches: DataFrame) -> DataFrame:
+    """The `neighbourhood` of each product that a customer stepped to or from.
 
-def _related_products(touches: DataFrame) -> DataFrame:
-    """The `tie` of a product to a `related` one: the share of customers' steps to or from it that involve the other."""
+    A tie between two products is their number of steps relative to all steps of both. Strongest ties first link
+    products into groups, and each product then joins the group to which all its ties add up highest.
+    """
     order = ["event_time", "product_name"]
-    paths = Sequences.of(touches, ["customer_id"], order).merge_ties().scan(related=previous("product_name"))
-    steps = paths.rows.where(F.col("related") != F.col("product_name"))
-    forth = F.struct("product_name", "related")
-    back = F.struct(F.col("related").alias("product_name"), F.col("product_name").alias("related"))
-    pairs = materialize(steps.select(F.inline(F.array(forth, back))).groupBy("product_name", "related").count())
-    totals = materialize(pairs.groupBy("product_name").agg((F.sum("count") + _PRIOR_EVENTS).alias("steps")))
-    ties = pairs.join(totals, "product_name").withColumn("tie", F.col("count") / F.col("steps"))
-    return ties.where(F.col("tie") >= _WEAKEST_TIE).select("product_name", "related", "tie")
+    paths = Sequences.of(touches, ["customer_id"], order).merge_ties().scan(before=previous("product_name"))
+    steps = paths.rows.where("before != product_name")
+    both_ways = steps.selectExpr("stack(2, product_name, before, before, product_name) AS (a, b)")
+    pairs = materialize(both_ways.groupBy("a", "b").count())
+    totals = materialize(pairs.groupBy("b").agg((F.sum("count") + _PRIOR_EVENTS).alias("steps")))
+    # Only ties of one product `a` are ever compared, so its own total can be left out.
+    ties = materialize(pairs.join(totals, "b").selectExpr("a", "b", "bigint(1e9 * count / sqrt(steps)) AS tie"))
+
+    def strongest(links: DataFrame) -> DataFrame:
+        return links.groupBy("a").agg(F.max(F.struct("tie", "b"))["b"].alias("b"))
+
+    groups = materialize(connected_components(strongest(ties)))
+    pulls = ties.join(groups, F.col("b") == F.col("node")).groupBy("a", F.col("component").alias("b"))
+    return strongest(pulls.agg(F.sum("tie").alias("tie"))).toDF("product_name", "neighbourhood")
+
+
+def _chart_toppers(tastes: DataFrame, products: DataFrame, count: int, customers_per_copy: int) -> DataFrame:
+    """A neighbourhood's `pull` on the products that a customer touched there, and on the head of its chart.
+
+    Every product is in two charts by popularity: that of its neighbourhood, and the overall one, which pulls nobody.
+    """
+    charts = F.explode(F.array(F.array("neighbourhood"), F.array())).alias("chart")
+    listed = products.select(charts, "product_name", "votes", (-F.col("votes")).alias("deficit"))
+    in_order = Sequences.of(listed, ["chart"], ["deficit", "product_name"])
+    entries = materialize(in_order.scan(rank=running_sum(F.lit(1)), chart_votes=key_total("votes")).rows)
+
+    visits = tastes.select(*_INTEREST, "share", "bought", charts)
+    depth = (F.count_if("bought") + count).alias("depth")
+    followers = materialize(visits.groupBy("customer_id", "chart").agg(F.sum("share").alias("affinity"), depth))
+    # The head of a chart is copied once for so many followers, which keeps it from being a hot key.
+    copies = F.ceil(F.count("*") / customers_per_copy).alias("copies")
+    demand = materialize(followers.groupBy("chart").agg(copies, F.max("depth").alias("deepest")))
+    copies_at_rank = F.ceil(F.col("copies") * F.least(F.lit(1.0), count / F.col("rank")))
+    heads = entries.join(demand, "chart").where("rank <= deepest")
+    supplied = materialize(heads.withColumn("copy", F.explode(F.sequence(F.lit(0), copies_at_rank - 1))))
+    wanted = followers.join(demand, "chart").withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
+    wanted = wanted.withColumn("copy", F.pmod(F.xxhash64("customer_id"), copies_at_rank))
+
+    further_down = visits.join(entries, ["chart", "product_name"]).join(followers, ["customer_id", "chart"])
+    pull = F.size("chart") * _NEIGHBOURHOOD_WEIGHT * F.col("affinity") * F.col("votes") / F.col("chart_votes")
+    found = wanted.join(supplied, ["chart", "rank", "copy"]), further_down.where("rank > depth")
+    return stack(*(rows.select(*_INTEREST, "votes", pull.alias("pull")) for rows in found))
