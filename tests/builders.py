@@ -83,6 +83,11 @@ def sale_payload(time, total, platform="alpha", **fields):
     return {"event_type": SALE, "timestamp": at(time).isoformat(), "platform": platform, "total": total, **fields}
 
 
+def stock_payload(time, quantity, product_name="desk", **fields):
+    key = {"platform": "alpha", "product_name": product_name, "warehouse": "w"}
+    return {"event_type": STOCK_UPDATE, "timestamp": at(time).isoformat(), **key, "stock_quantity": quantity, **fields}
+
+
 def awkward_tables(seed=1):
     """Tables full of ties, copies, nulls, hot keys, look-alike names and values right on every threshold."""
     maker = _AwkwardMaker(seed)

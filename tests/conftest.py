@@ -1,11 +1,13 @@
 """Fixtures shared by all tests."""
 
 import os
+from itertools import count
 
 import pytest
 
-from tests.builders import awkward_tables, write_dataset
-from tillflow import Lake, build_session
+from tests.builders import add_file, as_messages, awkward_tables, write_dataset
+from tillflow import FileTopic, Lake, build_session
+from tillflow.schemas import MESSAGE_COLUMNS
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -54,5 +58,13 @@ def lake(spark, tmp_path):
 
 
 @pytest.fixture
-def versioned_lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "lake"), versioned=True)
+def topic(spark, tmp_path):
+    (tmp_path / "topic").mkdir()
+    return FileTopic(spark, str(tmp_path / "topic"))
+
+
+@pytest.fixture
+def send(topic):
+    """Adds one file of messages to the topic."""
+    first_ids = count(step=10_000)
+    return lambda *payloads: add_file(topic.path, MESSAGE_COLUMNS, as_messages(payloads, next(first_ids)))

@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import at, write_dataset
 from tests.comparison import rows_of
-from tillflow import Lake
+from tillflow import FileTopic, Lake
 from tillflow.cli import main
 
 
@@ -45,9 +45,31 @@ def test_windows_and_thresholds_can_be_set(spark, data, tmp_path):
     assert lake.read("alerts").count() == 2
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        ("update-feed", [{"platform": "alpha", "revenue": 3501.0}]),
+        (
+            "dashboard-push",
+            [
+                {"kind": "HIGH_TICKET", "value": 3500.0, "platform": "alpha", "product_name": "desk"},
+                {"kind": "revenue", "value": 3501.0, "platform": "alpha"},
+            ],
+        ),
+    ],
+)
+def test_updates_are_forwarded_to_a_topic(spark, data, tmp_path, job, expected):
+    topic, outbound = ["--topic", str(tmp_path / "topic")], FileTopic(spark, str(tmp_path / "out"), "text")
+    forward = ["--forward-to", outbound.path, "--forward-format", "text"]
+    main(["publish", "--data", data, *topic])
+    main(["stream", job, *topic, *forward, "--lake", str(tmp_path / "lake"), "--trigger", "available-now"])
+    pushed = [json.loads(payload) for (payload,) in rows_of(outbound.read(), "payload")]
+    assert pushed == [{"delivery": 1, **update} for update in expected]
+
+
 def test_a_table_is_loaded_compacted_and_read_back(spark, data, tmp_path):
     lake, output = ["--lake", str(tmp_path / "lake")], str(tmp_path / "output")
-    main(["load", "backfill", "--data", data, *lake, "--versioned"])
+    main(["load", "backfill", "--data", data, *lake])
     main(["compact", "sales_realtime", *lake])
     main(["read", "sales_realtime", *lake, "--dates", "2025-04-28", "2025-04-28", "--output", output])
     assert rows_of(spark.read.parquet(output), "total_revenue") == [(1.0,), (3500.0,)]
@@ -60,7 +82,7 @@ def test_a_query_is_shown(data, capsys):
 
 def test_what_a_table_cannot_do_is_said_plainly(data, tmp_path):
     with pytest.raises(SystemExit, match="append-only"):
-        main(["load", "backfill", "--data", data, "--lake", str(tmp_path / "lake")])
+        main(["load", "backfill", "--data", data, "--lake", str(tmp_path / "lake"), "--append-only"])
 
 
 def test_a_missing_option_is_named(spark, tmp_path):

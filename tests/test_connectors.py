@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tests.builders import at, frame
 from tests.comparison import rows_of
 from tillflow import FileTopic, KafkaTopic, Lake
+from tillflow.maintenance.compaction import compact
 from tillflow.schemas import MESSAGE_COLUMNS
 from tillflow.sources.tables import WriteId
 from tillflow.sources.workspace import scratch_folder
@@ -27,6 +28,16 @@ def test_a_file_topic_returns_what_was_published(spark, tmp_path, file_format):
     assert rows_of(topic.read(), "payload") == payloads
 
 
+def test_published_messages_continue_the_topic_in_order_and_once(spark, topic, send):
+    send(b"0", b"1")
+    for first, write_id in [(2, WriteId("job", 0)), (2, WriteId("job", 0)), (12, None)]:
+        numbers = spark.range(first, first + 10, numPartitions=3)
+        topic.publish(numbers.selectExpr("binary(string(id)) AS payload"), write_id)
+        topic.publish(frame(spark, {"payload": "binary"}, []))
+    arrivals = [row[1:] for row in rows_of(topic.read(), "broker_time", "message_id", "shard_offset", "payload")]
+    assert arrivals == [(number, number, str(number).encode()) for number in range(22)]
+
+
 def test_kafka_gets_the_subscription_and_its_records_become_messages(spark, monkeypatch):
     options = {}
     time = at("10:00")
@@ -63,6 +74,13 @@ def test_delta_gets_the_partitions_the_write_id_and_the_version(spark, tmp_path,
     load.assert_called_once_with(table.path, "delta", versionAsOf=2)
 
 
+def test_delta_is_asked_to_compact_its_own_tables(spark, tmp_path, monkeypatch):
+    table, statement = Lake(spark, str(tmp_path), "delta").table("alerts"), Mock()
+    monkeypatch.setattr(spark, "sql", statement)
+    compact(table)
+    statement.assert_called_once_with(f"OPTIMIZE delta.`{table.path}`")
+
+
 def cluster_session(checkpoint_dir):
     session = Mock()
     session.conf.get.return_value = checkpoint_dir

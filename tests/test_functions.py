@@ -6,6 +6,8 @@ from datetime import UTC, date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from zoneinfo import ZoneInfo
 
+import pytest
+
 from tests.builders import at, frame
 from tests.comparison import rows_of
 from tillflow.functions.money import finite, line_total, sum_money, to_cents
@@ -38,9 +40,22 @@ def test_line_total_rounds_once_after_multiplying(spark):
 
 
 def test_values_that_are_no_amounts_become_null(spark):
-    amounts = frame(spark, {"amount": "double"}, [(math.nan,), (math.inf,), (-math.inf,), (None,), (1e300,)])
+    amounts = frame(spark, {"amount": "double"}, [(math.nan,), (math.inf,), (-math.inf,), (None,), (9.9e16,)])
     checked = amounts.select(finite("amount").alias("finite"), to_cents("amount").alias("cents"))
-    assert rows_of(checked) == [(None, None)] * 4 + [(1e300, None)]
+    assert rows_of(checked) == [(None, None)] * 4 + [(9.9e16, 99 * 10**17)]
+
+
+@pytest.mark.parametrize(
+    ("amounts", "expected"),
+    [([9e15] * 11, 9.9e16), ([9e25, 0.01, -9e25], 0.01), ([1e300, 1.0], 1e300), ([1e26, 0.01, -1e26, math.nan], 0.01)],
+)
+def test_no_amount_is_too_large_for_a_sum(spark, amounts, expected):
+    assert rows_of(frame(spark, {"amount": "double"}, zip(amounts)).agg(sum_money("amount"))) == [(expected,)]
+
+
+def test_an_amount_that_cents_cannot_hold_is_refused_and_not_dropped(spark):
+    with pytest.raises(Exception, match="too large to count in cents: 1.0E300"):
+        frame(spark, {"amount": "double"}, [(1e300,)]).select(to_cents("amount")).collect()
 
 
 def test_sums_do_not_depend_on_partitioning(spark):

@@ -3,7 +3,7 @@
 import json
 import random
 from dataclasses import replace
-from itertools import count
+from datetime import date
 
 import pytest
 
@@ -11,14 +11,19 @@ from tests.builders import (
     SALE_COLUMNS,
     VIEW_COLUMNS,
     add_file,
-    as_messages,
     at,
     awkward_tables,
+    frame,
     sale_payload,
+    stock_payload,
     write_dataset,
 )
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tillflow import Dataset, FileTopic, serving
+from tillflow.maintenance.compaction import compact
+from tillflow.maintenance.quarantine import recover_messages
+from tillflow.maintenance.revenue import backfill_windows, remove_resent_sales
+from tillflow.operators.events import encode_events
 from tillflow.operators.revenue import top_products
 from tillflow.operators.stock import stock_levels
 from tillflow.plans.registry import all_queries
@@ -29,19 +34,6 @@ from tillflow.streaming import alerts, audience, dashboard, ingest, revenue
 from tillflow.streaming.job import AVAILABLE_NOW, StreamJob, run_together
 
 
-@pytest.fixture
-def topic(spark, tmp_path):
-    (tmp_path / "topic").mkdir()
-    return FileTopic(spark, str(tmp_path / "topic"))
-
-
-@pytest.fixture
-def send(topic):
-    """Adds one file of messages to the topic."""
-    first_ids = count(step=100)
-    return lambda *payloads: add_file(topic.path, MESSAGE_COLUMNS, as_messages(payloads, next(first_ids)))
-
-
 @pytest.fixture(params=["sink", "versioned"])
 def any_lake(request, lake):
     return replace(lake, versioned=request.param == "versioned")
@@ -63,18 +55,18 @@ def fail_commits_to(monkeypatch, name):
     monkeypatch.setattr(VersionedTable, "_publish", failing)
 
 
-def test_a_late_sale_counts_until_the_batch_that_closes_its_window(topic, send, versioned_lake):
+def test_a_late_sale_counts_until_the_batch_that_closes_its_window(topic, send, lake):
     batches = [
         [sale_payload("10:00:20", 20)],
         [sale_payload("10:00:30", 3), sale_payload("10:03:30", 7)],
         [sale_payload("10:10:00", 5)],
     ]
     send(sale_payload("10:00:10", 100), sale_payload("10:05:00", 1))
-    job = revenue.revenue_job(topic, versioned_lake)
+    job = revenue.revenue_job(topic, lake)
     query = job.start("0 seconds", after_batch=lambda: batches and send(*batches.pop(0)))
     query.processAllAvailable()
     query.stop()
-    assert minutes(versioned_lake) == [(at("10:00"), 120.0), (at("10:03"), 7.0), (at("10:05"), 1.0)]
+    assert minutes(lake) == [(at("10:00"), 120.0), (at("10:03"), 7.0), (at("10:05"), 1.0)]
     states = [state for progress in query.recentProgress for state in progress.stateOperators]
     assert sum(state.numRowsDroppedByWatermark for state in states) == 1
 
@@ -115,13 +107,14 @@ def test_the_revenue_job_can_start_at_the_end(topic, send, any_lake):
         (revenue.leaderboard_job, "revenue", [(11.0,)]),
         (dashboard.update_feed_job, "message", [('{"delivery":2,"platform":"alpha","revenue":11.0}',)]),
         (alerts.platform_silence_job, "platform", []),
+        (alerts.stock_transition_job, "stock_quantity", [(1,)]),
     ],
-    ids=["deduplicated revenue", "leaderboard", "update feed", "platform silence"],
+    ids=["deduplicated revenue", "leaderboard", "update feed", "platform silence", "stock transitions"],
 )
 def test_jobs_of_every_output_mode_can_start_at_the_end(topic, send, lake, make_job, column, expected):
     job = make_job(topic, lake)
     for total in (100, 11):
-        send(sale_payload("10:00", total, event_id="same", product_name="desk"))
+        send(sale_payload("10:00", total, event_id="same", product_name="desk"), stock_payload("10:00", total % 10))
         job.catch_up(LATEST)
     assert rows_of(lake.read(job.name), column) == expected
 
@@ -153,10 +146,136 @@ def test_a_snapshot_does_not_see_later_batches(topic, send, any_lake):
     assert (rows_of(later.platform_report()), later.alerts.count()) == ([("alpha", 4001.0)], 2)
 
 
-def test_a_retried_delivery_leaves_one_copy_of_its_updates(spark, tmp_path, topic, send, lake):
-    def crash():
-        raise OSError("lost before the checkpoint was written")
+def test_a_snapshot_taken_between_a_batch_writing_and_committing_shows_none_of_it(topic, send, lake, monkeypatch):
+    jobs, publish, seen = [revenue.revenue_job(topic, lake), alerts.alert_job(topic, lake)], VersionedTable._publish, []
+    send(sale_payload("10:00", 4000), sale_payload("10:05", 1))
+    run_together(jobs, AVAILABLE_NOW, EARLIEST)
+
+    def reporting_first(table, base, added, *rest):
+        if added:
+            snapshot = serving.Snapshot.of(lake)
+            seen.append((len(table.unused_folders()), rows_of(snapshot.platform_report()), snapshot.alerts.count()))
+        publish(table, base, added, *rest)
+
+    monkeypatch.setattr(VersionedTable, "_publish", reporting_first)
+    send(sale_payload("10:10", 5000))
+    for job in jobs:
+        job.catch_up()
+    assert seen == [(1, [("alpha", 4000.0)], 1), (1, [("alpha", 4001.0)], 1)]
+    assert serving.Snapshot.of(lake).alerts.count() == 2
+
+
+def test_default_tables_are_backfilled_repaired_compacted_and_resumed(spark, topic, send, lake):
+    def stream(*payloads):
+        send(*payloads)
+        jobs = (make_job(topic, lake) for make_job in (revenue.revenue_job, alerts.alert_job, ingest.archive_job))
+        run_together(jobs, AVAILABLE_NOW, EARLIEST)
+
+    resent = sale_payload("10:00", 4000, event_id="resent")
+    stream(resent)
+    stream(resent, sale_payload("10:05", 1))
+    streamed, monday = lake.table("sales_realtime").latest_version(), date(2025, 4, 28)
+    recorded = [{"event_time": at(time), "total": 7.0} for time in ("2025-04-27 09:00", "09:00")]
+    history = frame(spark, SALE_COLUMNS, recorded)
+    for _ in range(2):
+        backfill_windows(lake, history, before=monday)
+        remove_resent_sales(lake, topic.read(), monday)
+    for name in ("sales_realtime", "alerts", "raw_events"):
+        compact(lake.table(name))
+        assert len(lake.read_dates(name, monday, monday).inputFiles()) == 1
+
+    too_late, undated = sale_payload("10:00", 9), sale_payload("10:10", 5000, timestamp="unknown")
+    stream(too_late, undated, sale_payload("10:05", 2), sale_payload("10:10", 3))
+    assert minutes(lake) == [(at("2025-04-27 09:00"), 7.0), (at("10:00"), 4000.0), (at("10:05"), 3.0)]
+    assert rows_of(lake.read("sales_realtime", streamed), "total_revenue") == [(8000.0,)]
+    assert (lake.read("raw_events").count(), lake.read("alerts").count(), lake.read("alerts", 0).count()) == (7, 3, 1)
+    assert serving.alert_report(lake, monday, monday).count() == 2
+
+
+def test_a_job_compacts_its_tables_now_and_then(topic, send, lake):
+    job, stored = replace(ingest.stock_level_job(topic, lake), compact_every=3), []
+    for minute in range(4):
+        send(stock_payload(f"10:0{minute}", minute))
+        job.catch_up()
+        stored.append(lake.table("stock_levels").read().count())
+    assert stored == [1, 2, 1, 2] and rows_of(lake.read("stock_levels"), "stock_quantity") == [(3,)]
+
+
+@pytest.mark.parametrize("total", [9e15, 2.0**900])
+def test_absurd_totals_stop_no_job_and_reach_every_report(spark, topic, send, lake, empty, total):
+    sales = (sale_payload("10:00", total, event_id=str(n), product_name="desk", customer_id="c") for n in range(11))
+    send(*sales, sale_payload("10:05", 0, None))
+    makers = [revenue.revenue_job, revenue.deduplicated_revenue_job, revenue.leaderboard_job]
+    jobs = [make(topic, lake) for make in (*makers, alerts.purchase_velocity_job, dashboard.update_feed_job)]
+    run_together([*jobs, revenue.category_revenue_job(topic, lake, Dataset(spark, empty).catalog)], AVAILABLE_NOW)
+    stored = map(lake.read, ("sales_deduplicated", "product_leaderboard", "velocity_alerts", "category_hours"))
+    for rows in (serving.platform_report(lake), dashboard.read_updates(lake), *stored):
+        [amount] = [name for name, data_type in rows.dtypes if data_type == "double"]
+        assert max(rows_of(rows, amount)) == (11 * total,)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "text"])
+def test_published_readings_give_the_same_transitions_at_any_partitioning(spark, tmp_path, awkward, lake, file_format):
+    found = []
+    for width in (1, 5):
+        topic = FileTopic(spark, str(tmp_path / f"topic{width}"), file_format)
+        own = replace(lake, root=f"{lake.root}{width}")
+        history = {kind: rows.repartition(width) for kind, rows in Dataset(spark, awkward).history().items()}
+        topic.publish(encode_events(history, in_order=True))
+        alerts.stock_transition_job(topic, own).catch_up()
+        found.append(rows_of(own.read("stock_transition_alerts")))
+    assert found[0] and found[0] == found[1]
+
+
+def crash():
+    raise OSError("lost before the checkpoint was written")
+
+
+def test_a_revenue_batch_that_was_stored_but_not_checkpointed_counts_once(topic, send, lake):
+    job = revenue.revenue_job(topic, lake)
+    send(sale_payload("10:00", 1.5))
+    with pytest.raises(Exception, match="lost before the checkpoint"):
+        job.start(AVAILABLE_NOW, after_batch=crash).awaitTermination()
+    send(sale_payload("10:00", 2), sale_payload("10:05", 1))
+    job.catch_up()
+    assert minutes(lake) == [(at("10:00"), 3.5)]
+
+
+def test_a_retried_push_loses_and_doubles_no_update(spark, tmp_path, topic, send, lake):
+    outbound = FileTopic(spark, str(tmp_path / "pushed"))
+    job = dashboard.push_job(topic, lake, outbound)
+    send(sale_payload("10:00", 1.5), stock_payload("10:00", 50), stock_payload("10:00", 20, "lamp"))
+    job.catch_up()
+    readings = stock_payload("10:01", 50), stock_payload("10:01", 30, "lamp"), stock_payload("09:00", 9)
+    send(sale_payload("10:01", 3), *readings)
+    with pytest.raises(Exception, match="lost before the checkpoint"):
+        job.start(AVAILABLE_NOW, after_batch=crash).awaitTermination()
+    job.catch_up()
+    assert rows_of(dashboard.read_pushed(outbound), "delivery", "kind", "value") == [
+        *[(1, "revenue", 1.5), (1, "stock", 20.0), (1, "stock", 50.0)],
+        *[(2, "LOW_STOCK", 9.0), (2, "revenue", 4.5), (2, "stock", 30.0)],
+    ]
+    send(stock_payload("09:30", 70, "lamp"))
+    job.catch_up()
+    arrivals = rows_of(outbound.read(), "broker_time", "message_id", "payload")
+    deliveries = [(number, json.loads(payload)["delivery"]) for _, number, payload in arrivals]
+    assert deliveries == list(enumerate([1, 1, 1, 2, 2, 2]))
+
 
+def test_an_interrupted_recovery_is_completed_without_adding_an_event_twice(topic, send, lake, monkeypatch):
+    sale = sale_payload("10:00", "12.5", event_id="a", product_name="desk", region="north")
+    send(sale, sale, b"not json")
+    ingest.validation_job(topic, lake).catch_up()
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="storage went away"):
+        fail_commits_to(patched, "quarantine")
+        recover_messages(lake)
+    assert [recover_messages(lake).count() for _ in range(2)] == [3, 1]
+    accepted = rows_of(lake.read("accepted_events"), "message_id", "total", "region")
+    assert accepted == [(0, 12.5, "north"), (1, 12.5, "north")]
+    assert rows_of(lake.read("quarantine"), "payload", "reason") == [(b"not json", "unreadable")]
+
+
+def test_a_retried_delivery_leaves_one_copy_of_its_updates(spark, tmp_path, topic, send, lake):
     send(sale_payload("10:00", 1.5), sale_payload("10:00", 2, "beta"))
     with pytest.raises(Exception, match="lost before the checkpoint"):
         dashboard.update_feed_job(topic, lake).start(AVAILABLE_NOW, after_batch=crash).awaitTermination()
@@ -240,14 +359,14 @@ INCREMENTAL_JOBS = {
     ),
     "stream_low_stock_transitions": (
         lambda data, lake: alerts.stock_transition_job(data.topic, lake),
-        "accepted_readings",
+        "stock_transition_alerts",
     ),
     "stream_purchase_velocity_alerts": (
         lambda data, lake: alerts.purchase_velocity_job(data.topic, lake),
         "customer_purchases",
     ),
     "stream_platform_silence": (lambda data, lake: alerts.platform_silence_job(data.topic, lake), "platform_silences"),
-    "stream_customer_visits": (lambda data, lake: audience.visit_job(data.views, lake), "visit_products"),
+    "stream_customer_visits": (lambda data, lake: audience.visit_job(data.views, lake), "visit_views"),
     "stream_view_outcomes": (
         lambda data, lake: audience.view_outcome_job(data.views, data.sales, lake),
         "product_touches",

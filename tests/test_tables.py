@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,15 +19,21 @@ from tillflow.sources.tables import AppendOnlyTableError, WriteId
 from tillflow.sources.versioned import ConcurrentWriteError
 
 MONDAY, TUESDAY = date(2025, 4, 28), date(2025, 4, 29)
+DAYS = Layout({"sale_date": "date", "cents": "bigint"}, LAYOUTS["sales_daily"].partitioning)
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path / "a lake"), layouts={**LAYOUTS, "days": DAYS})
 
 
 @pytest.fixture
 def table(lake):
-    return lake.table("product_days")
+    return lake.table("days")
 
 
 def days(spark, *rows):
-    return frame(spark, LAYOUTS["product_days"].columns, [{"sale_date": day, "cents": cents} for day, cents in rows])
+    return frame(spark, DAYS.columns, [{"sale_date": day, "cents": cents} for day, cents in rows])
 
 
 def content(rows):
@@ -45,6 +52,7 @@ def test_an_unknown_name_is_an_error(lake):
 
 
 def test_a_sink_table_refuses_what_it_cannot_do(lake):
+    lake = replace(lake, versioned=False)
     with pytest.raises(AppendOnlyTableError):
         lake.read("alerts", version=0)
     with pytest.raises(AppendOnlyTableError):
@@ -52,8 +60,8 @@ def test_a_sink_table_refuses_what_it_cannot_do(lake):
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
-def test_replacing_touches_only_covered_partitions_and_keeps_old_versions(spark, tmp_path, file_format):
-    table = Lake(spark, str(tmp_path / "a lake"), file_format).table("product_days")
+def test_replacing_touches_only_covered_partitions_and_keeps_old_versions(spark, lake, file_format):
+    table = replace(lake, format=file_format).table("days")
     table.append(days(spark, (MONDAY, 1), (TUESDAY, 2), (None, 3)))
     table.replace(days(spark, (TUESDAY, 20), (None, 30)))
     table.replace(days(spark), [MONDAY])
@@ -97,11 +105,11 @@ def test_a_failed_write_changes_nothing(spark, table):
 
 
 def test_an_unfinished_first_write_is_hidden_from_a_reader_that_expects_no_versions(spark, lake, monkeypatch):
-    writer = replace(lake, versioned=True).table("alerts")
+    writer = lake.table("alerts")
     monkeypatch.setattr(Folder, "make_folder", Mock(side_effect=OSError("storage went away")))
     with pytest.raises(OSError):
         writer.append(frame(spark, writer.layout.columns, [{"event_id": "a"}]))
-    assert lake.read("alerts").isEmpty()
+    assert replace(lake, versioned=False).read("alerts").isEmpty()
 
 
 def test_a_rewrite_keeps_appends_to_other_partitions_and_yields_to_those_to_its_own(spark, table):
@@ -120,9 +128,25 @@ def test_a_rewrite_keeps_appends_to_other_partitions_and_yields_to_those_to_its_
     assert content(table.read()) == [(MONDAY, 2), (MONDAY, 7), (TUESDAY, 7)]
 
 
+def test_repacking_keeps_appends_to_its_own_partitions_and_yields_to_a_rewrite(spark, table):
+    def repack_while(write):
+        def arrange(stored):
+            write(days(spark, (MONDAY, 7)))
+            return stored
+
+        table.repack({"/".join(Path(file).parts[-3:-1]) for file in table.read().inputFiles()}, arrange)
+
+    table.append(days(spark, (MONDAY, 1)))
+    repack_while(table.append)
+    assert content(table.read()) == [(MONDAY, 1), (MONDAY, 7)]
+    with pytest.raises(ConcurrentWriteError):
+        repack_while(table.replace)
+    assert content(table.read()) == [(MONDAY, 7)]
+
+
 def test_a_date_range_opens_only_its_folders(spark, lake, table):
     table.append(days(spark, (MONDAY, 1), (TUESDAY, 2), (None, 3)))
-    rows = lake.read_dates("product_days", TUESDAY, date(2025, 5, 5))
+    rows = lake.read_dates("days", TUESDAY, date(2025, 5, 5))
     assert content(rows) == [(TUESDAY, 2)]
     assert {Path(file).parent.name for file in rows.inputFiles()} == {"sale_date=2025-04-29"}
     with pytest.raises(ValueError, match="not stored by date"):
@@ -133,6 +157,6 @@ def test_unused_folders_are_those_that_kept_versions_do_not_need(spark, table):
     table.append(days(spark, (MONDAY, 1), (TUESDAY, 2)))
     table.replace(days(spark, (TUESDAY, 20)))
     [unused] = table.unused_folders()
-    assert any(unused in file for file in table.read(version=0).inputFiles())
-    assert not any(unused in file for file in table.read().inputFiles())
+    assert any(unused in unquote(file) for file in table.read(version=0).inputFiles())
+    assert not any(unused in unquote(file) for file in table.read().inputFiles())
     assert table.unused_folders(keep_versions=2) == []

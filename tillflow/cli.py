@@ -11,7 +11,14 @@ from tillflow import serving
 from tillflow.functions.times import BUSINESS_ZONE
 from tillflow.maintenance import history
 from tillflow.maintenance.compaction import TARGET_FILE_BYTES, compact
-from tillflow.maintenance.revenue import backfill_windows, merge_daily_load, repair_windows, roll_up_days
+from tillflow.maintenance.quarantine import recover_messages
+from tillflow.maintenance.revenue import (
+    backfill_windows,
+    merge_daily_load,
+    remove_resent_sales,
+    repair_windows,
+    roll_up_days,
+)
 from tillflow.maintenance.stock import merge_stock_readings, write_stock_snapshots
 from tillflow.operators.events import encode_events
 from tillflow.plans.registry import all_queries
@@ -45,19 +52,25 @@ class _Call:
 
     @property
     def topic(self) -> Topic:
-        extra = dict(self.options.topic_option)
-        if self.options.topic_format == "kafka":
-            return KafkaTopic(self.spark, self.needed("topic"), self.needed("kafka_servers"), extra)
-        return FileTopic(self.spark, self.needed("topic"), self.options.topic_format, extra)
+        return self._topic(self.needed("topic"), self.options.topic_format, dict(self.options.topic_option))
+
+    @property
+    def outbound(self) -> Topic:
+        return self._topic(self.needed("forward_to"), self.options.forward_format, dict(self.options.forward_option))
 
     @property
     def lake(self) -> Lake:
-        return Lake(self.spark, self.options.lake, self.options.table_format, self.options.versioned)
+        return Lake(self.spark, self.options.lake, self.options.table_format, not self.options.append_only)
 
     @property
     def data(self) -> Dataset:
         return Dataset(self.spark, self.needed("data"))
 
+    def _topic(self, location: str, format: str, options: dict[str, str]) -> Topic:
+        if format == "kafka":
+            return KafkaTopic(self.spark, location, self.needed("kafka_servers"), options)
+        return FileTopic(self.spark, location, format, options)
+
 
 _JOBS: dict[str, Callable[[_Call], StreamJob]] = {
     "revenue": lambda call: revenue.revenue_job(call.topic, call.lake, **call.given("size", "lateness")),
@@ -67,7 +80,10 @@ _JOBS: dict[str, Callable[[_Call], StreamJob]] = {
     "archive": lambda call: ingest.archive_job(call.topic, call.lake),
     "stock-levels": lambda call: ingest.stock_level_job(call.topic, call.lake),
     "validation": lambda call: ingest.validation_job(call.topic, call.lake),
-    "update-feed": lambda call: dashboard.update_feed_job(call.topic, call.lake),
+    "update-feed": lambda call: dashboard.update_feed_job(
+        call.topic, call.lake, call.outbound if call.options.forward_to else None
+    ),
+    "dashboard-push": lambda call: dashboard.push_job(call.topic, call.lake, call.outbound),
     "sliding-revenue": lambda call: revenue.sliding_revenue_job(
         call.topic, call.lake, **call.given("size", "slide", "lateness")
     ),
@@ -86,7 +102,11 @@ _JOBS: dict[str, Callable[[_Call], StreamJob]] = {
 }
 
 _LOADS: dict[str, Callable[[_Call], object]] = {
-    "backfill": lambda call: backfill_windows(call.lake, call.data.sales.read()),
+    "backfill": lambda call: backfill_windows(call.lake, call.data.sales.read(), **call.given("before")),
+    "remove-resends": lambda call: remove_resent_sales(call.lake, call.topic.read(), call.needed("first")),
+    "recover": lambda call: recover_messages(call.lake),
+    "clean-sales": lambda call: history.store_clean_sales(call.lake, call.data.sales.read(), call.data.catalog.read()),
+    "profiles": lambda call: history.store_customer_profiles(call.lake, call.data.views.read(), call.data.sales.read()),
     "repair": lambda call: repair_windows(call.lake, call.data.sales.read()),
     "daily-rollup": lambda call: roll_up_days(call.lake, call.options.zone),
     "daily-merge": lambda call: merge_daily_load(
@@ -107,6 +127,7 @@ _LOADS: dict[str, Callable[[_Call], object]] = {
 _REPORTS: dict[str, Callable[[_Call], DataFrame]] = {
     "platforms": lambda call: serving.platform_report(call.lake),
     "products": lambda call: serving.product_report(call.lake, call.options.limit),
+    "alerts": lambda call: serving.alert_report(call.lake, *call.needed("dates")),
     "overview": lambda call: serving.platform_overview(call.lake),
     "tables": lambda call: serving.table_sizes(call.lake),
 }
@@ -143,8 +164,8 @@ def _compact(call: _Call) -> None:
 
 
 def _publish(call: _Call) -> None:
-    """Publish the event history to a topic."""
-    call.topic.publish(encode_events(call.data.history()))
+    """Publish the event history to a topic, in the order in which it was received."""
+    call.topic.publish(encode_events(call.data.history(), in_order=True))
 
 
 def _report(call: _Call) -> None:
@@ -187,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     topic.add_argument("--topic-option", type=_key_and_value, action="append", default=[], metavar="KEY=VALUE")
     lake.add_argument("--lake", required=True, help="the root of the tables and checkpoints")
     lake.add_argument("--table-format", default="parquet", help="parquet (default), orc or delta")
-    lake.add_argument("--versioned", action="store_true", help="create append-only tables with versions too")
+    lake.add_argument("--append-only", action="store_true", help="leave new streamed tables to Spark's file sink")
     data.add_argument("--data", help="the folder with the event history and the product catalog")
     zone.add_argument("--zone", default=BUSINESS_ZONE, help=f"the zone of calendar days (default: {BUSINESS_ZONE})")
     output.add_argument("--output", help="write all rows to this new Parquet folder instead of showing the first")
@@ -214,13 +235,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--slide", help="sliding-revenue: the time between the starts of two windows")
     stream.add_argument("--low-stock-below", type=int, metavar="UNITS", help="alerts: the stock threshold")
     stream.add_argument("--high-ticket-above", type=float, metavar="TOTAL", help="alerts: the sale threshold")
+    stream.add_argument("--forward-to", help="update-feed, dashboard-push: the path or name of the outbound topic")
+    stream.add_argument("--forward-format", default="parquet", help="its format, as for --topic-format")
+    stream.add_argument("--forward-option", type=_key_and_value, action="append", default=[], metavar="KEY=VALUE")
 
     command("refresh", _refresh, topic, lake, zone)
 
-    load = command("load", _load, lake, data, zone)
+    load = command("load", _load, lake, data, topic, zone)
     load.add_argument("name", **one_of(_LOADS, "LOAD"))
     load.add_argument("--number", type=int, help="daily-merge: the number of this load")
-    load.add_argument("--first", type=date.fromisoformat, help="stock-snapshots: the first date")
+    load.add_argument("--first", type=date.fromisoformat, help="stock-snapshots, remove-resends: the first date")
+    load.add_argument("--before", type=date.fromisoformat, help="backfill: rebuild all dates before this one")
     load.add_argument("--last", type=date.fromisoformat, help="stock-snapshots: the last date")
 
     packing = command("compact", _compact, lake)
@@ -232,6 +257,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, lake)
     report.add_argument("name", **one_of(_REPORTS, "REPORT"))
     report.add_argument("--limit", type=int, default=10, help="products: how many (default: 10)")
+    report.add_argument("--dates", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"), help="alerts: the days")
 
     read = command("read", _read, lake, output)
     read.add_argument("table", **one_of(LAYOUTS, "TABLE"))

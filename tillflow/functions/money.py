@@ -1,7 +1,7 @@
 """Money arrives and leaves as doubles, and is added up in whole cents.
 
-Integer sums are exact, so a result does not depend on how rows were partitioned or batched. NaN and infinite
-values are no amounts and count as null.
+Cents are wide decimals, so a sum is exact, does not depend on how rows were partitioned or batched, and has room for
+ten billion of the largest amounts. NaN and infinite values are no amounts and count as null.
 """
 
 import math
@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.columns import ColumnOrName, as_column
 
+_CENTS = "decimal(28,0)"
+# Amounts from this size up have more digits than cents can hold.
+_TOO_LARGE = 1e26
+
 
 def finite(amount: ColumnOrName) -> Column:
     """The amount, or null if it is NaN or infinite."""
@@ -24,9 +28,18 @@ def exceeds(amount: ColumnOrName, limit: float) -> Column:
 
 
 def to_cents(amount: ColumnOrName) -> Column:
-    """The amount in whole cents, with halves rounded away from zero; null from 10^16 up."""
+    """The amount in whole cents, with halves rounded away from zero. One of 10^26 or more raises an error."""
+    amount = as_column(amount)
+    refusal = F.raise_error(F.concat(F.lit("too large to count in cents: "), amount))
+    exact = F.when(_is_too_large(amount), refusal).otherwise(amount.try_cast("decimal(28,2)"))
+    return _rounded(amount * 100, exact)
+
+
+def split_amount(amount: ColumnOrName) -> tuple[Column, Column]:
+    """The amount as cents and a null excess or, if it is too large for cents, as 0 cents and itself as excess."""
     amount = as_column(amount)
-    return _rounded(amount * 100, exact=amount.try_cast("decimal(18,2)"))
+    exact = F.when(_is_too_large(amount), 0).otherwise(amount.try_cast("decimal(28,2)"))
+    return _rounded(amount * 100, exact), F.when(_is_too_large(amount), amount)
 
 
 def from_cents(cents: ColumnOrName) -> Column:
@@ -35,8 +48,12 @@ def from_cents(cents: ColumnOrName) -> Column:
 
 
 def sum_money(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact sum of the amounts, each rounded to cents."""
-    return from_cents(F.sum(to_cents(amount)))
+    """Aggregate: the exact sum of the amounts, each rounded to cents.
+
+    No amount is left out or can make it fail: those too large for cents are added as floating-point numbers.
+    """
+    cents, excess = split_amount(amount)
+    return from_cents(F.sum(cents)) + F.coalesce(F.sum(excess), F.lit(0.0))
 
 
 def line_total(unit_price: ColumnOrName, quantity: ColumnOrName) -> Column:
@@ -44,12 +61,16 @@ def line_total(unit_price: ColumnOrName, quantity: ColumnOrName) -> Column:
     unit_price, quantity = as_column(unit_price), as_column(quantity)
     # No single decimal type holds every digit of every double, so take the finest one that the price fits.
     products = [unit_price.try_cast(f"decimal(27,{scale})") * quantity for scale in (26, 17, 7)]
-    exact = F.coalesce(*(product.try_cast("decimal(18,2)") for product in products))
-    return from_cents(_rounded(unit_price * quantity * 100, exact))
+    exact = F.coalesce(*(product.try_cast("decimal(28,2)") for product in products))
+    return F.coalesce(from_cents(_rounded(unit_price * quantity * 100, exact)), finite(unit_price * quantity))
+
+
+def _is_too_large(amount: Column) -> Column:
+    return (F.abs(amount) >= _TOO_LARGE) & (F.abs(amount) < math.inf)
 
 
 def _rounded(cents: Column, exact: Column) -> Column:
     """Round floating-point `cents`, and consult the slow decimal `exact` only where binary error could matter."""
     nearest = F.rint(cents)
     unambiguous = (F.abs(cents - nearest) < 0.49) & (F.abs(cents) < 1e13)
-    return F.when(unambiguous, nearest.cast("bigint")).otherwise((exact * 100).cast("bigint"))
+    return F.when(unambiguous, nearest.cast("bigint").cast(_CENTS)).otherwise((exact * 100).cast(_CENTS))

@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.sources.tables import Table, TableError
+from tillflow.sources.tables import AppendOnlyTableError, DeltaTable, Table
 from tillflow.sources.versioned import VersionedTable, file_id
 from tillflow.sources.workspace import cached
 
@@ -13,34 +13,60 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite every partition that has more files than its size calls for. No row changes.
+    """Pack small files and fold in appended changes. What readers see does not change.
 
-    A partition's files are laid end to end and grouped every `target_bytes`, and each group goes to a task of its
-    own. Rows that were stored together thus stay together, and a large partition is spread over many tasks. The
-    result becomes visible as one new version, so an interrupted run leaves the table as it was.
+    The result becomes visible as one new version, so an interrupted run leaves the table as it was, and a stream may
+    go on appending meanwhile. Delta Lake packs its tables itself, to the size that its own settings give.
     """
-    if not isinstance(table, VersionedTable):
-        raise TableError(f"{table.path} is not a versioned table, so it cannot be compacted here")
+    if isinstance(table, VersionedTable):
+        with cached(table.files().withColumn("folder", F.regexp_replace("file", "^(.*)/[^/]*$", "write=$1"))) as files:
+            (_fold_changes if table.layout.fold else _pack_files)(table, files, target_bytes)
+    elif isinstance(table, DeltaTable):
+        table.spark.sql(f"OPTIMIZE delta.`{table.path.replace('`', '``')}`")
+    else:
+        raise AppendOnlyTableError(table.path)
+
+
+def file_counts(table: VersionedTable, version: int | None = None) -> DataFrame:
+    """The number of data `files` in each `partition`."""
+    return table.files(version).groupBy("partition").agg(F.count("*").alias("files"))
+
+
+def _pack_files(table: VersionedTable, files: DataFrame, target_bytes: int) -> None:
+    """Lay each partition's small files end to end, and give every `target_bytes` of them a task of its own.
+
+    Rows that were stored together thus stay together, and a large partition is spread over many tasks.
+    """
+    is_small = F.avg("bytes").over(Window.partitionBy("folder")) < target_bytes / 2
     in_order = Window.partitionBy("partition").orderBy("modified_at", "file")
     group = F.floor((F.sum("bytes").over(in_order) - F.col("bytes")) / target_bytes)
     label = F.coalesce(F.col("partition").cast("string"), F.lit(""))
-    with cached(table.files().withColumns({"group": group, "label": label})) as files:
-        sizes = files.groupBy("label").agg((F.max("group") + 1).alias("after"), F.count("*").alias("before"))
-        fragmented = sizes.where(F.col("after") < F.col("before")).collect()
-        if not fragmented:
-            return
-        *first_tasks, task_count = accumulate((row.after for row in fragmented), initial=0)
-        first_task = F.map_from_arrays(F.lit([row.label for row in fragmented]), F.lit(first_tasks))[F.col("label")]
-        tasks = files.select("file", (first_task + F.col("group")).cast("int").alias("task"))
+    files = files.withColumn("is_small", is_small).where("is_small").withColumns({"group": group, "label": label})
+    sizes = files.groupBy("label").agg(
+        (F.max("group") + 1).alias("after"), F.count("*").alias("before"), F.collect_set("folder").alias("folders")
+    )
+    fragmented = sizes.where(F.col("after") < F.col("before")).collect()
+    if not fragmented:
+        return
+    *first_tasks, task_count = accumulate((row.after for row in fragmented), initial=0)
+    first_task = F.map_from_arrays(F.lit([row.label for row in fragmented]), F.lit(first_tasks))[F.col("label")]
+    tasks = files.select("file", (first_task + F.col("group")).cast("int").alias("task"))
 
-        def packed(stored: DataFrame) -> DataFrame:
-            # The outer join keeps the rows of a file that was appended after the listing.
-            placed = stored.withColumn("file", file_id("_metadata.file_path")).join(tasks, "file", "left")
-            return placed.repartitionById(task_count, F.coalesce("task", F.lit(0)))
+    def packed(stored: DataFrame) -> DataFrame:
+        placed = stored.withColumn("file", file_id("_metadata.file_path")).join(tasks, "file", "left")
+        return placed.repartitionById(task_count, F.coalesce("task", F.lit(0)))
 
-        table.rewrite([row.label or None for row in fragmented], packed)
+    table.repack({folder for row in fragmented for folder in row.folders}, packed)
 
 
-def file_counts(table: VersionedTable, version: int | None = None) -> DataFrame:
-    """The number of data `files` in each `partition`."""
-    return table.files(version).groupBy("partition").agg(F.count("*").alias("files"))
+def _fold_changes(table: VersionedTable, files: DataFrame, target_bytes: int) -> None:
+    """Fold each partition's writes into one, but for a large one that outweighs all smaller ones together.
+
+    A large table is thus rewritten only once about as much has been appended to it.
+    """
+    folders = files.groupBy("partition", "folder").agg(F.sum("bytes").alias("bytes"))
+    smaller = F.sum("bytes").over(Window.partitionBy("partition").orderBy("bytes", "folder")) - F.col("bytes")
+    due = folders.withColumn("limit", F.greatest(smaller, F.lit(target_bytes / 2))).where("bytes <= limit")
+    groups = due.groupBy("partition").agg(F.collect_list("folder").alias("folders")).where("size(folders) > 1")
+    if chosen := {folder for row in groups.collect() for folder in row.folders}:
+        table.repack(chosen, lambda stored: table.clustered(table.layout.fold(stored)))

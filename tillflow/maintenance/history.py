@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from tillflow.functions.times import utc_date
 from tillflow.models.anomalies import customer_norms, product_norms
+from tillflow.operators.cleaning import clean_sales
+from tillflow.operators.customers import customer_profiles
 from tillflow.operators.events import combine_history
 from tillflow.operators.products import category_history
 from tillflow.operators.rows import stack
@@ -32,6 +34,18 @@ def store_category_history(lake: Lake, views: DataFrame, stock: DataFrame, sales
     lake.table("product_categories").replace(category_history(views, stock, sales))
 
 
+def store_customer_profiles(lake: Lake, views: DataFrame, sales: DataFrame) -> None:
+    """Rebuild the `customer_profiles` table."""
+    lake.table("customer_profiles").replace(customer_profiles(views, sales))
+
+
+def store_clean_sales(lake: Lake, sales: DataFrame, catalog: DataFrame) -> None:
+    """Rebuild all of `clean_sales`: a resend can move a sale to another date, and new sales can change a spelling."""
+    table = lake.table("clean_sales")
+    dates = table.partitions_of(stack(table.read().select("event_time"), sales.select("event_time")))
+    table.replace(table.clustered(clean_sales(sales, catalog)), dates)
+
+
 def store_audience_sketches(lake: Lake, views: DataFrame) -> None:
     """Store a summary per platform and day in `audience_sketches`, in place of the days that the views cover."""
     table = lake.table("audience_sketches")

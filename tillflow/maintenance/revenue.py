@@ -1,39 +1,42 @@
 """Loads and corrections of the revenue tables."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import sum_money
-from tillflow.functions.times import BUSINESS_ZONE, MINUTE, local_date, period_start, shifted
-from tillflow.operators.revenue import WINDOW_SIZE, daily_revenue, windowed_revenue
-from tillflow.operators.rows import having, lacking_keys, stack
+from tillflow.functions.times import BUSINESS_ZONE, MINUTE, local_date, midnight, period_start, shifted
+from tillflow.operators.events import timed_sales
+from tillflow.operators.revenue import WINDOW_SIZE, add_up_days, daily_revenue, windowed_revenue
+from tillflow.operators.rows import changes_between, having, lacking_keys, one_per_event, sharing_keys, stack
+from tillflow.schemas import ARRIVAL_ORDER
 from tillflow.sources.lake import Lake
-from tillflow.sources.tables import WriteId
+from tillflow.sources.tables import Table, WriteId
 from tillflow.sources.workspace import cached, materialize
 
 _WINDOW = ("platform", "window_start", "window_end")
+_ROLLED_UP = "last_load IS NULL"
 
 
 def roll_up_days(lake: Lake, zone: str = BUSINESS_ZONE) -> None:
-    """Rebuild the days of `sales_daily` that `sales_realtime` covers. Windows carry no sale count or load number."""
+    """Make the part of `sales_daily` that comes from `sales_realtime` equal that table's days in `zone`.
+
+    All that an earlier roll-up wrote is replaced, whatever its zone, and all that loads added stays. Only days that
+    differ are rewritten. Windows carry no sale count or load number.
+    """
     daily = lake.table("sales_daily")
-    days = daily_revenue(lake.read("sales_realtime"), zone)
-    daily.replace(daily.clustered(days.withColumns({"sale_count": F.lit(None), "last_load": F.lit(None)})))
+    with cached(daily_revenue(lake.read("sales_realtime"), zone)) as days:
+        dates = daily.partitions_of(changes_between(daily.read().where(_ROLLED_UP).select(*days.columns), days))
+        changed = days.where(F.col("sale_date").cast("string").isin(list(dates)))
+        daily.rewrite(dates, lambda stored: daily.clustered(stack(having(stored, "last_load"), changed)))
 
 
 def merge_daily_load(lake: Lake, sales: DataFrame, load: int, zone: str = BUSINESS_ZONE) -> None:
-    """Add a numbered load of sales to the days of `sales_daily` that it touches. Each load counts only once."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("platform", "sale_date").agg(
-            sum_money("total_revenue").alias("total_revenue"),
-            F.sum("sale_count").alias("sale_count"),
-            F.max("last_load").alias("last_load"),
-        )
+    """Add a numbered load of sales to the days of `sales_daily` that it touches. Each load counts only once.
 
+    Loads add to what `roll_up_days` writes, so they are for sales that `sales_realtime` does not hold.
+    """
     additions = having(sales, "event_time", "total").select(
         "platform",
         local_date("event_time", zone).alias("sale_date"),
@@ -41,8 +44,12 @@ def merge_daily_load(lake: Lake, sales: DataFrame, load: int, zone: str = BUSINE
         F.lit(1).alias("sale_count"),
         F.lit(load).alias("last_load"),
     )
-    with cached(add_up(additions)) as days:
-        lake.table("sales_daily").merge(days, add_up, WriteId(f"load-{load}"))
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return stack(add_up_days(having(rows, "last_load")), rows.where(_ROLLED_UP))
+
+    with cached(add_up_days(additions)) as days:
+        lake.table("sales_daily").merge(days, combine, WriteId(f"load-{load}"))
 
 
 def backfill_windows(
@@ -51,12 +58,21 @@ def backfill_windows(
     keys: Sequence[str] = ("platform",),
     size: str = WINDOW_SIZE,
     table: str = "sales_realtime",
+    before: date | None = None,
 ) -> None:
-    """Store the revenue windows of the sales in place of the UTC dates that they cover. Other dates stay."""
-    windows = lake.table(table)
+    """Store the revenue windows of the sales in place of the UTC dates that they cover. Other dates stay.
+
+    With `before`, all earlier dates are rebuilt from the sales alone, and later sales are left out.
+    """
+    windows, dates = lake.table(table), None
     if missing := set(keys) - set(windows.layout.columns):
         raise ValueError(f"{table} has no column for {', '.join(sorted(missing))}")
-    windows.replace(windows.clustered(windowed_revenue(sales, keys, size)))
+    is_covered = F.col("window_start") < midnight(before) if before else F.lit(True)
+    rebuilt = windowed_revenue(sales, keys, size).where(is_covered)
+    if before:
+        rebuilt = materialize(rebuilt)
+        dates = windows.partitions_of(stack(windows.read().where(is_covered), rebuilt))
+    windows.replace(windows.clustered(rebuilt), dates)
 
 
 def arrived_in_time(sales: DataFrame, lateness: timedelta = 2 * MINUTE) -> DataFrame:
@@ -66,10 +82,8 @@ def arrived_in_time(sales: DataFrame, lateness: timedelta = 2 * MINUTE) -> DataF
 
 def final_sales(sales: DataFrame) -> DataFrame:
     """The version of each sale that was received last. Sales without an id cannot be matched, so all of them stay."""
-    sales = having(sales, "event_time", "total")
-    version = ("received_at", "total", "event_time", "platform")
-    identified = having(sales, "event_id").groupBy("event_id").agg(F.max(F.struct(*version)).alias("sale"))
-    return identified.select("sale.*").unionByName(sales.where(F.isnull("event_id")).select(*version))
+    precedence = ["received_at", "total", "event_time", "platform"]
+    return one_per_event(having(sales, "event_time", "total"), F.max, precedence)
 
 
 def window_repairs(stored: DataFrame, correct: DataFrame) -> DataFrame:
@@ -90,7 +104,23 @@ def repair_windows(lake: Lake, sales: DataFrame) -> DataFrame:
     Only the dates that have a wrong window are rewritten.
     """
     windows = lake.table("sales_realtime")
-    repairs = materialize(window_repairs(windows.read(), windowed_revenue(final_sales(sales))))
+    return _repair(windows, windows.read(), windowed_revenue(final_sales(sales)))
+
+
+def remove_resent_sales(lake: Lake, messages: DataFrame, since: date) -> DataFrame:
+    """Recount the stored windows from `since` with only the first arrival of each sale. Returns the repairs made.
+
+    `messages` are those that the revenue job has taken. Windows that it still holds open are left to it.
+    """
+    windows = lake.table("sales_realtime")
+    stored = windows.read().where(F.col("window_start") >= midnight(since))
+    sales = timed_sales(messages, "event_id", "platform")
+    firsts = one_per_event(sales, F.min, [*ARRIVAL_ORDER, "total", "event_time", "platform"])
+    return _repair(windows, stored, sharing_keys(windowed_revenue(firsts), stored, _WINDOW))
+
+
+def _repair(windows: Table, stored: DataFrame, correct: DataFrame) -> DataFrame:
+    repairs = materialize(window_repairs(stored, correct))
 
     def repaired(stored: DataFrame) -> DataFrame:
         corrected = having(repairs, "correct_revenue").select(*_WINDOW, F.col("correct_revenue").alias("total_revenue"))

@@ -5,15 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillflow.functions.times import days_between
-from tillflow.operators.stock import closing_levels, complete_readings, newest_levels
+from tillflow.operators.stock import closing_levels, stock_levels
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import WriteId
 
 
 def merge_stock_readings(lake: Lake, stock: DataFrame, write_id: WriteId | None = None) -> None:
-    """Insert new keys into `stock_levels` and update those that have a newer reading. Older readings change nothing."""
-    levels = complete_readings(stock).withColumnRenamed("event_time", "updated_at")
-    lake.table("stock_levels").merge(levels, newest_levels, write_id)
+    """Insert new keys into `stock_levels` and update those that have a newer reading. Older readings change nothing.
+
+    One row is appended for each key among the readings, whatever the table's size. Readers take each key's newest row,
+    and compaction drops the others.
+    """
+    lake.table("stock_levels").append(stock_levels(stock), write_id)
 
 
 def write_stock_snapshots(lake: Lake, stock: DataFrame, first: date, last: date) -> None:

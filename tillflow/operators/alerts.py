@@ -10,7 +10,7 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import exceeds, from_cents, to_cents
+from tillflow.functions.money import exceeds, from_cents, split_amount
 from tillflow.functions.times import shifted
 from tillflow.operators.events import parse_events, possibly_of_kind
 from tillflow.operators.rows import stack
@@ -113,12 +113,14 @@ def velocity_alerts(
     distinct = purchases.select("customer_id", "event_id", "event_time", "total").distinct()
     enter = F.struct(F.col("event_time").alias("alert_at"), F.lit(1).alias("sign"))
     leave = F.struct(shifted("event_time", span).alias("alert_at"), F.lit(-1).alias("sign"))
-    moves = distinct.select("customer_id", to_cents("total").alias("cents"), F.inline(F.array(enter, leave)))
+    moves = distinct.select("customer_id", "total", F.inline(F.array(enter, leave)))
+    cents, excess = split_amount("total")
+    parts = {"sale_count": F.lit(1), "cents": cents, "excess": excess, "excessive": excess.isNotNull().cast("int")}
     totals = (
         Sequences.of(moves, ["customer_id"], ["alert_at"])
-        .merge_ties(bought=F.max("sign") > 0, sale_count=F.sum("sign"), cents=F.sum(F.col("sign") * F.col("cents")))
-        .scan(sale_count=running_sum("sale_count"), cents=running_sum("cents"))
-        .rows.withColumn("amount", from_cents("cents"))
+        .merge_ties(bought=F.max("sign") > 0, **{name: F.sum(F.col("sign") * part) for name, part in parts.items()})
+        .scan(**{name: running_sum(name) for name in parts})
+        .rows.withColumn("amount", from_cents("cents") + F.expr("if(excessive > 0, excess, 0)"))
     )
     suspicious = F.col("bought") & (F.col("sale_count") >= min_sales) & (F.col("amount") > above)
     return totals.where(suspicious).select("customer_id", "alert_at", "sale_count", "amount")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import from_cents, to_cents
+from tillflow.functions.money import from_cents, sum_money, to_cents
 from tillflow.functions.times import utc_date, utc_week
 from tillflow.operators.events import purchases
 from tillflow.operators.graphs import connected_components
@@ -18,6 +18,42 @@ from tillflow.operators.rows import having, stack
 from tillflow.sources.workspace import materialize
 
 
+def customer_profiles(views: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row per customer: when they were seen, their views and favourite category, their sales and revenue.
+
+    An anonymous view belongs to the customer who signed in during its session, if exactly one did.
+    """
+    by_session = having(views, "session_id", "customer_id").groupBy("session_id")
+    sessions = by_session.agg(F.min("customer_id").alias("customer_id"), F.max("customer_id").alias("other"))
+    owners = materialize(sessions.where("customer_id = other").drop("other"))
+    credited = views.where(F.isnull("customer_id")).drop("customer_id").join(owners, "session_id")
+    viewed = ("customer_id", "event_time", "category")
+    events = stack(
+        views.select(*viewed, F.lit(False).alias("is_anonymous")),
+        credited.select(*viewed, F.lit(True).alias("is_anonymous")),
+        sales.select("customer_id", "event_time", to_cents("total").alias("cents")),
+    )
+    by_category = having(events, "customer_id").groupBy("customer_id", "category")
+    categories = by_category.agg(
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+        F.count("is_anonymous").alias("view_count"),
+        F.count_if("is_anonymous").alias("anonymous_views"),
+        F.count("cents").alias("sale_count"),
+        F.sum("cents").alias("cents"),
+    )
+    liking = F.when(F.isnotnull("category"), F.struct(-F.col("view_count"), "category"))
+    return categories.groupBy("customer_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("view_count").alias("view_count"),
+        F.sum("anonymous_views").alias("anonymous_views"),
+        F.min(liking)["category"].alias("top_category"),
+        F.sum("sale_count").alias("sale_count"),
+        from_cents(F.coalesce(F.sum("cents"), F.lit(0))).alias("revenue"),
+    )
+
+
 def customer_values(sales: DataFrame) -> DataFrame:
     """Recency, frequency and money spent of each buyer. Recency counts back from anyone's latest purchase."""
     by_customer = purchases(sales).groupBy("customer_id")
@@ -25,7 +61,7 @@ def customer_values(sales: DataFrame) -> DataFrame:
         by_customer.agg(
             utc_date(F.max("event_time")).alias("last_date"),
             F.count("*").alias("frequency"),
-            from_cents(F.sum(to_cents("total"))).alias("monetary"),
+            sum_money("total").alias("monetary"),
         )
     )
     recency = F.datediff(customers.agg(F.max("last_date")).scalar(), "last_date")

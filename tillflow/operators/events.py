@@ -1,6 +1,7 @@
 """From messages to typed events and back. Everything here works on batches and streams alike."""
 
 import operator
+import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -42,8 +43,11 @@ def events_of_kind(messages: DataFrame, kind: str, fields: Iterable[str]) -> Dat
 def possibly_of_kind(messages: DataFrame, *kinds: str) -> DataFrame:
     """Skip the messages that cannot be of one of the kinds. Searching bytes costs a fraction of parsing them.
 
-    No match is lost: a payload either spells its kind out or escapes at least one of its characters.
+    No match is lost. JSON writes a letter, a digit or `_` either plainly or as a Unicode escape, and both are looked
+    for. Other characters have further spellings, so with such a kind nothing is skipped.
     """
+    if not all(re.fullmatch(r"\w+", kind, re.ASCII) for kind in kinds):
+        return messages
     signs = [f'{kind}"' for kind in kinds] + sorted({f"\\u{ord(letter) >> 4:03x}" for letter in "".join(kinds)})
     return messages.where(reduce(operator.or_, (F.contains("payload", F.lit(sign.encode())) for sign in signs)))
 
@@ -79,9 +83,14 @@ def combine_history(records: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*(rows.withColumn("event_type", F.lit(kind)) for kind, rows in records.items()))
 
 
-def encode_events(records: Mapping[str, DataFrame]) -> DataFrame:
-    """One JSON `payload` per history record, as a producer would send it: its kind's fields, nulls spelled out."""
-    return stack(*(with_finite_amounts(rows).select(_payload(kind)) for kind, rows in records.items()))
+def encode_events(records: Mapping[str, DataFrame], in_order: bool = False) -> DataFrame:
+    """One JSON `payload` per history record, as a producer would send it: its kind's fields, nulls spelled out.
+
+    `in_order` sorts them by the time they were received, for jobs whose result depends on the order of arrival.
+    """
+    kinds = (with_finite_amounts(rows).select("received_at", _payload(kind)) for kind, rows in records.items())
+    encoded = stack(*kinds)
+    return (encoded.orderBy("received_at", "payload") if in_order else encoded).select("payload")
 
 
 def _payload(kind: str) -> Column:

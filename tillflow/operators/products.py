@@ -10,14 +10,20 @@ from tillflow.operators.sequences import Sequences, following, key_total, previo
 from tillflow.sources.workspace import materialize
 
 
+def latest_totals(product_days: DataFrame) -> DataFrame:
+    """Of several running totals of a `platform`, `sale_date` and `product`, the one that covers the most sales."""
+    by_product = product_days.groupBy("platform", "sale_date", "product")
+    return by_product.agg(F.max_by("revenue", "sale_count").alias("revenue"), F.max("sale_count").alias("sale_count"))
+
+
 def daily_leaders(product_days: DataFrame, places: int = 10) -> DataFrame:
-    """The best products of each platform and day, from their `cents` per `platform`, `sale_date` and `product`.
+    """The best products of each platform and day, from their `revenue` per `platform`, `sale_date` and `product`.
 
     Spark applies the limit in every task before the shuffle, so a large platform sends on only a few rows.
     """
-    best_first = Window.partitionBy("platform", "sale_date").orderBy(F.desc("cents"), "product")
+    best_first = Window.partitionBy("platform", "sale_date").orderBy(F.desc("revenue"), "product")
     leaders = product_days.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
-    return leaders.select("platform", "sale_date", "place", "product", from_cents("cents").alias("revenue"))
+    return leaders.select("platform", "sale_date", "place", "product", "revenue")
 
 
 def weekly_category_leaders(sales: DataFrame, catalog: DataFrame, places: int = 5) -> DataFrame:
@@ -58,14 +64,13 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     )
 
     def starts_within(percent: int) -> Column:
-        above = (F.col("cents_so_far") - F.col("cents")).cast("decimal(19,0)")
-        return above * 100 < F.col("all_cents").cast("decimal(19,0)") * percent
+        return (F.col("cents_so_far") - F.col("cents")) * 100 < F.col("all_cents") * percent
 
     return ranked.rows.select(
         "product",
         from_cents("cents").alias("revenue"),
         "place",
-        (F.col("cents_so_far") / F.col("all_cents")).alias("cumulative_share"),
+        (F.col("cents_so_far").cast("double") / F.col("all_cents")).alias("cumulative_share"),
         F.when(starts_within(a_percent), "A").when(starts_within(b_percent), "B").otherwise("C").alias("abc_class"),
     )
 

@@ -28,13 +28,11 @@ def windowed_revenue(
     On a stream a window closes once the newest sale of any key is `lateness` past its end, and sales that come after
     that are dropped. On a batch every window is returned.
     """
-    # A decimal sum cannot overflow, so absurd totals on the topic cannot stop a running job.
-    cents = F.sum(to_cents("total").cast("decimal(19,0)"))
     return (
         having(sales, "event_time", "total")
         .withWatermark("event_time", lateness)
         .groupBy(*keys, F.window("event_time", size, slide))
-        .agg(from_cents(cents).alias("total_revenue"), F.count("*").alias("sale_count"))
+        .agg(sum_money("total").alias("total_revenue"), F.count("*").alias("sale_count"))
         .select(
             *keys,
             F.col("window.start").alias("window_start"),
@@ -51,6 +49,15 @@ def daily_revenue(windows: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
     return by_day.agg(sum_money("total_revenue").alias("total_revenue"))
 
 
+def add_up_days(days: DataFrame) -> DataFrame:
+    """Combine the rows of each platform and `sale_date` into one, which keeps the highest `last_load`."""
+    return days.groupBy("platform", "sale_date").agg(
+        sum_money("total_revenue").alias("total_revenue"),
+        F.sum("sale_count").alias("sale_count"),
+        F.max("last_load").alias("last_load"),
+    )
+
+
 def revenue_by_platform(sales: DataFrame, amount: str = "total") -> DataFrame:
     """Revenue of each named platform, from sales or from stored windows. A batch comes back in order of name."""
     report = having(sales, "platform", amount).groupBy("platform").agg(sum_money(amount).alias("revenue"))

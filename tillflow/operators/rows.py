@@ -2,14 +2,16 @@
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import exceeds, finite
 
+CHANGE = "change"
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows with a value in all the columns, a finite one for amounts. Unlike `dropna`, this reaches the file scan."""
@@ -29,6 +31,26 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
 
+def one_per_event(events: DataFrame, pick: Callable[[Column], Column], columns: Sequence[str]) -> DataFrame:
+    """The `event_id` and `columns` of one copy of each event: the least or greatest by them, as `pick` decides.
+
+    Events without an id cannot be matched, so all of them stay.
+    """
+    picked = having(events, "event_id").groupBy("event_id").agg(pick(F.struct(*columns)).alias("copy"))
+    return stack(picked.select("event_id", "copy.*"), events.where(F.isnull("event_id")).select("event_id", *columns))
+
+
+def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that `new` gains on `old`, with a `change` above 0, and those that it loses, with one below."""
+    return net_changes(stack(new.withColumn(CHANGE, F.lit(1)), old.withColumn(CHANGE, F.lit(-1))))
+
+
+def net_changes(changes: DataFrame) -> DataFrame:
+    """Add up the `change` of equal rows, and leave out those that cancel."""
+    by_row = changes.groupBy(*(name for name in changes.columns if name != CHANGE))
+    return by_row.agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) != 0)
+
+
 def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `others`. Null matches null."""
     return _join_on_keys(rows, others, keys, "semi")

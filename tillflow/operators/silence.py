@@ -5,21 +5,28 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import micros, micros_between, period_start
-from tillflow.operators.events import parse_events
+from tillflow.functions.times import micros, micros_between, period_start, shifted
 from tillflow.operators.rows import having
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
 
 def heartbeats(messages: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
-    """Each platform's first and last broker time in every period of length `pause`. Works on a stream.
+    """Each `platform`'s first and last `broker_time` in every period of length `pause`.
 
     No longer pause fits inside such a period, so these few rows a day show every silence, whatever the traffic.
     """
-    period = period_start("broker_time", pause).alias("period")
-    periods = parse_events(messages, ["platform"]).groupBy("platform", period)
-    return periods.agg(F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen"))
+    periods = messages.groupBy("platform", period_start("broker_time", pause).alias("period"))
+    return periods.agg(F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen")).drop("period")
+
+
+def active_stretches(heartbeats: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
+    """Join heartbeats, or earlier stretches, that no silence parts. One row more than there are silences remains."""
+    in_order = Window.partitionBy("platform").orderBy("first_seen")
+    reach = shifted(F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), pause)
+    opened = heartbeats.withColumn("opening", F.when(F.col("first_seen") <= reach, None).otherwise(F.col("first_seen")))
+    by_stretch = opened.withColumn("first_seen", F.max("opening").over(in_order)).groupBy("platform", "first_seen")
+    return by_stretch.agg(F.max("last_seen").alias("last_seen"))
 
 
 def silences(heartbeats: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
@@ -28,7 +35,7 @@ def silences(heartbeats: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFra
     gaps = having(heartbeats, "platform").select(
         "platform",
         F.col("last_seen").alias("silent_from"),
-        F.lead("first_seen").over(Window.partitionBy("platform").orderBy("period")).alias("resumed_at"),
+        F.lead("first_seen").over(Window.partitionBy("platform").orderBy("first_seen")).alias("resumed_at"),
     )
     measured = gaps.withColumn("length", micros_between("silent_from", F.coalesce("resumed_at", now)))
     silent_seconds = F.floor(F.col("length") / 1_000_000).alias("silent_seconds")

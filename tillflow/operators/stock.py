@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import DAY, check_period, midnight, utc_date
 from tillflow.operators.alerts import LOW_STOCK, LOW_STOCK_BELOW
-from tillflow.operators.rows import having, sharing_keys, stack
+from tillflow.operators.rows import having, stack
 from tillflow.operators.sequences import Sequences, earlier_max, following, latest, previous, running_sum
 from tillflow.schemas import ARRIVAL_ORDER, STOCK_KEY
 from tillflow.sources.workspace import materialize
@@ -87,26 +87,31 @@ def active_shortages(stock: DataFrame, below: int = LOW_STOCK_BELOW) -> DataFram
     return keys.where(F.col("stock_quantity") < below)
 
 
-def stock_transitions(readings: DataFrame, accepted: DataFrame, below: int = LOW_STOCK_BELOW) -> DataFrame:
+def stock_transitions(readings: DataFrame, below: int = LOW_STOCK_BELOW) -> DataFrame:
     """The readings that take a key under `below` or back out of it, in the order in which they arrived.
 
-    A reading counts only if it is newer than every earlier arrival. `accepted` holds each key's last such reading
-    from before; having no arrival time, it sorts first.
+    A reading counts only if it is newer than every earlier arrival. Readings that arrived together are taken by event
+    time, and then with the greater quantity first. `claim` is each one's `claim_to_stand`. A row without a broker time
+    sorts first, and its claim is that of the key's last accepted reading from before.
     """
-    arrivals = stack(readings, sharing_keys(accepted, readings, STOCK_KEY))
-    ordered = Sequences.of(arrivals, STOCK_KEY, ARRIVAL_ORDER).scan(standing=earlier_max(_claim_to_stand())).rows
-    is_news = F.col("standing").isNull() | (F.col("event_time") > F.col("standing.event_time"))
-    is_low = F.col("stock_quantity") < below
+    in_order = Sequences.of(readings, STOCK_KEY, [*ARRIVAL_ORDER, "event_time"]).merge_ties(claim=F.max("claim"))
+    ordered = in_order.scan(standing=earlier_max("claim")).rows
+    is_news = F.col("standing").isNull() | (F.col("claim.time") > F.col("standing.time"))
+    is_low = F.col("claim.stock_quantity") < below
     was_low = F.coalesce(F.col("standing.stock_quantity") < below, F.lit(False))
     alert_type = F.when(is_low, LOW_STOCK).otherwise(RESTOCKED).alias("alert_type")
     transitions = ordered.where(F.col("broker_time").isNotNull() & is_news & (is_low != was_low))
-    return transitions.select("message_id", *STOCK_KEY, alert_type, "stock_quantity", "event_time")
+    return transitions.select("message_id", *STOCK_KEY, alert_type, "claim.stock_quantity", "event_time")
 
 
-def last_accepted(readings: DataFrame, accepted: DataFrame) -> DataFrame:
-    """What `accepted` becomes once `stock_transitions` has dealt with the readings."""
-    standing = stack(readings, accepted).groupBy(*STOCK_KEY).agg(F.max(_claim_to_stand()).alias("standing"))
-    return standing.select(*STOCK_KEY, "standing.stock_quantity", "standing.event_time")
+def claim_to_stand() -> Column:
+    """Greatest for the reading that is accepted last: the newest by event time, and of those the first to arrive."""
+    return F.struct(
+        F.unix_micros("event_time").alias("time"),
+        F.coalesce(-F.unix_micros("broker_time"), F.lit(0)).alias("earliness"),
+        F.coalesce(-F.col("message_id"), F.lit(0)).alias("precedence"),
+        "stock_quantity",
+    )
 
 
 def oversold_sales(sales: DataFrame, stock: DataFrame) -> DataFrame:
@@ -181,17 +186,6 @@ def _newest_reading() -> Column:
     return F.max(F.struct("event_time", "event_id", "stock_quantity"))
 
 
-def _claim_to_stand() -> Column:
-    """Greatest for the reading that is accepted last: the newest by event time, and of those the first to arrive."""
-    return F.struct(
-        "event_time",
-        F.col("broker_time").isNull().alias("accepted_before"),
-        (-F.unix_micros("broker_time")).alias("earliness"),
-        (-F.col("message_id")).alias("precedence"),
-        "stock_quantity",
-    )
-
-
 def _reading_sequences(stock: DataFrame) -> Sequences:
     """Each key's readings in time order, with the one `reading` that holds at each instant."""
     readings = Sequences.of(complete_readings(stock), STOCK_KEY, ["event_time"])

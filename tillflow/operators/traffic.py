@@ -40,27 +40,15 @@ def session_traffic(views: DataFrame) -> DataFrame:
     )
 
 
-def views_as_visit_parts(views: DataFrame) -> DataFrame:
-    """Each signed-in view as a visit of its own, in the shape that `join_visit_parts` takes. Works on a stream."""
-    return having(views, *VISITOR, "event_time").select(
-        *VISITOR,
-        F.col("event_time").alias("first_view_at"),
-        F.col("event_time").alias("last_view_at"),
-        F.lit(1).cast("bigint").alias("view_count"),
-        "product_name",
-    )
-
+def customer_visits(views: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """Each visitor's runs of views that lie at most `gap` apart, with their views and their different products.
 
-def join_visit_parts(parts: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """Join visits that lie at most `gap` apart. Both input and result have a row per visit and product viewed in it.
-
-    Parts that begin in the same period of length `gap` always belong together. So the window runs over these
-    periods, of which even a crawler has only a few dozen a day, and not over the views.
+    Views in the same period of length `gap` always belong together. So the window runs over these periods, of which
+    even a crawler has only a few dozen a day, and not over the views.
     """
-    parts = parts.withColumn("period", period_start("first_view_at", gap))
-    periods = parts.groupBy(*VISITOR, "period").agg(
-        F.min("first_view_at").alias("begin"), F.max("last_view_at").alias("end")
-    )
+    views = having(views, *VISITOR, "event_time").withColumn("period", period_start("event_time", gap))
+    by_period = views.groupBy(*VISITOR, "period")
+    periods = by_period.agg(F.min("event_time").alias("begin"), F.max("event_time").alias("end"))
     in_order = Window.partitionBy(*VISITOR).orderBy("period")
     reach = shifted(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), gap)
     visits = (
@@ -68,18 +56,11 @@ def join_visit_parts(parts: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
         .withColumn("first_view_at", F.max("opening").over(in_order))
         .withColumn("last_view_at", F.max("end").over(Window.partitionBy(*VISITOR, "first_view_at")))
     )
-    products = parts.groupBy(*VISITOR, "period", "product_name").agg(F.sum("view_count").alias("view_count"))
+    products = views.groupBy(*VISITOR, "period", "product_name").count()
     return (
         products.join(visits, [*VISITOR, "period"])
-        .groupBy(*VISITOR, "first_view_at", "last_view_at", "product_name")
-        .agg(F.sum("view_count").alias("view_count"))
-    )
-
-
-def summarize_visits(parts: DataFrame) -> DataFrame:
-    """One row per visit in the result of `join_visit_parts`, with its views and its different products."""
-    return parts.groupBy(*VISITOR, "first_view_at", "last_view_at").agg(
-        F.sum("view_count").alias("view_count"), F.count("product_name").alias("product_count")
+        .groupBy(*VISITOR, "first_view_at", "last_view_at")
+        .agg(F.sum("count").alias("view_count"), F.count_distinct("product_name").alias("product_count"))
     )
 
 

@@ -58,7 +58,7 @@ def unusual_hours(
     compared = hours.withColumns(
         {
             "revenue": from_cents("amount"),
-            "baseline_mean": from_cents(F.avg("amount").over(baseline)),
+            "baseline_mean": from_cents(F.sum("amount").over(baseline)) / baseline_days,
             "baseline_stddev": from_cents(F.stddev_samp("amount").over(baseline)),
         }
     )

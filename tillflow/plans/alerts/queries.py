@@ -61,7 +61,7 @@ def alerts_as_of_version(
     spark: SparkSession, folder: str, commit_starts: Sequence[datetime] = FEED_DAY_STARTS
 ) -> DataFrame:
     """Commit the alerts in portions, then count them in the table as it stood after each commit."""
-    lake = Lake.scratch(spark, versioned=True)
+    lake = Lake.scratch(spark)
     replay = Replay(Dataset(spark, folder).topic.read(), commit_starts)
     replay.feed(jobs.alert_job(replay.topic, lake))
     versions = range(len(commit_starts) + 1)
@@ -91,7 +91,7 @@ def custom_rule_alerts(spark: SparkSession, folder: str) -> DataFrame:
     fields = ["event_id", "event_type", "platform", "product_name", "quantity", "total", "stock_quantity"]
     lake = Lake.scratch(spark)
     jobs.rule_alert_job(Dataset(spark, folder).topic, lake, rules, fields).catch_up(EARLIEST)
-    return lake.read("rule_alerts")
+    return lake.read("rule_alerts").drop("broker_time")
 
 
 def stream_low_stock_transitions(spark: SparkSession, folder: str) -> DataFrame:

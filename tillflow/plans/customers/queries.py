@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.maintenance.history import store_audience_sketches
+from tillflow.maintenance.history import store_audience_sketches, store_customer_profiles
 from tillflow.models.propensity import score_visits
 from tillflow.models.recommendations import recommend
 from tillflow.models.segments import segment_customers
@@ -16,6 +16,13 @@ from tillflow.sources.lake import Lake
 from tillflow.streaming.audience import live_audience_job, view_outcome_job, visit_job
 
 
+def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one profile per customer, with the anonymous views of the sessions in which they signed in."""
+    data, lake = Dataset(spark, folder), Lake.scratch(spark)
+    store_customer_profiles(lake, data.views.read(), data.sales.read())
+    return lake.read("customer_profiles")
+
+
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer scored from 1 to 5 on how recently, how often and how much they buy."""
     return customers.rfm_scores(Dataset(spark, folder).sales.read())

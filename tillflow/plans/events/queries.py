@@ -9,6 +9,7 @@ from tillflow.maintenance.compaction import TARGET_FILE_BYTES, compact, file_cou
 from tillflow.maintenance.history import append_daily_arrivals, store_history
 from tillflow.operators import events
 from tillflow.operators.revenue import activity_by_date
+from tillflow.operators.rows import stack
 from tillflow.schemas import EVENT_FIELDS, PRODUCT_VIEW, SALE
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.lake import Lake
@@ -62,7 +63,7 @@ def compact_streamed_table(spark: SparkSession, folder: str, target_bytes: int =
     compact(table, target_bytes)
 
     by_date = table.read().groupBy(F.col("event_date").alias("partition"))
-    figures = events.stack(
+    figures = stack(
         by_date.agg(F.count("*").alias("row_count"), F.count_distinct("event_id").alias("distinct_events")),
         file_counts(table, fragmented_version).withColumnRenamed("files", "files_before"),
         file_counts(table).withColumnRenamed("files", "files_after"),

@@ -58,12 +58,12 @@ closed_minutes AS (
     GROUP BY ALL
 ),
 live_alerts AS (
-    SELECT broker_time, "timestamp", platform, 'LOW_STOCK' AS alert_type,
+    SELECT broker_time, event_time, "timestamp", platform, 'LOW_STOCK' AS alert_type,
            'Estoque crítico: ' || product_name || ' (' || stock_quantity || ' un)' AS message, event_id
     FROM messages
     WHERE event_type = 'stock_update' AND stock_quantity < 10
     UNION ALL
-    SELECT broker_time, "timestamp", platform, 'HIGH_TICKET',
+    SELECT broker_time, event_time, "timestamp", platform, 'HIGH_TICKET',
            'Venda Alta na ' || platform || ': R$ ' || if(
                total < 1e7,
                total::VARCHAR,

@@ -3,7 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillflow.maintenance.history import store_clean_sales
+from tillflow.maintenance.quarantine import recover_messages
 from tillflow.operators import pricing, quality
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.lake import Lake
@@ -14,7 +17,23 @@ def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the topic as a stream and list the messages that were set aside, with the reason."""
     lake = Lake.scratch(spark)
     validation_job(Dataset(spark, folder).topic, lake).catch_up()
-    return lake.read("quarantine").drop("payload")
+    return lake.read("quarantine").drop("payload", "broker_time")
+
+
+def recover_quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Mend the quarantined messages that have known producer faults, and return them to the accepted events."""
+    lake = Lake.scratch(spark)
+    validation_job(Dataset(spark, folder).topic, lake).catch_up()
+    shown = ("event_id", "event_type", "event_time", "platform", "product_name", "total", "stock_quantity")
+    values = (F.when(F.col("recovered"), F.col(name)).alias(name) for name in shown)
+    return recover_messages(lake).select("message_id", "recovered", *values)
+
+
+def clean_sales_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the sales for analysts: resends resolved, spellings unified and the category added."""
+    data, lake = Dataset(spark, folder), Lake.scratch(spark)
+    store_clean_sales(lake, data.sales.read(), data.catalog.read())
+    return lake.read("clean_sales")
 
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:

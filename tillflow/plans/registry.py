@@ -28,10 +28,14 @@ def defining_sql(query: Query) -> str | None:
     """A DuckDB statement that gives the query's result for its default arguments, if SQL can state it.
 
     It lies beside the query as `<name>.sql`, is written for plainness and not for speed, and expects the input
-    tables as views. The cleaned-up inputs that all statements share are in `inputs.sql`.
+    tables as views. The cleaned-up inputs that all statements of this package share are in `inputs.sql`.
     """
-    statement = resources.files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
-    if not statement.is_file():
+    package = inspect.getmodule(query).__package__
+    source = resources.files(package) / f"{query.__name__}.sql" if package else None
+    if source is None or not source.is_file():
         return None
+    statement = source.read_text(encoding="utf-8")
+    if not package.startswith(plans.__name__):
+        return statement
     inputs = (resources.files(plans) / "inputs.sql").read_text(encoding="utf-8")
-    return f"{inputs}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{inputs}SELECT * FROM (\n{statement})"

@@ -1,27 +1,33 @@
 """Queries that fill the serving tables and report from them."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import serving
+from tillflow.maintenance.compaction import compact
+from tillflow.maintenance.revenue import backfill_windows, remove_resent_sales
 from tillflow.operators.events import events_of_kind, valid_sales
 from tillflow.operators.revenue import top_products
 from tillflow.operators.rows import stack
-from tillflow.plans.periods import FEED_DAY_STARTS
+from tillflow.plans.periods import FEED_DAY_STARTS, FEED_START
 from tillflow.schemas import SALE
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.files import EARLIEST
 from tillflow.sources.lake import Lake
-from tillflow.sources.workspace import materialize
+from tillflow.sources.topic import FileTopic
+from tillflow.sources.workspace import materialize, scratch_folder
 from tillflow.streaming.alerts import alert_job
-from tillflow.streaming.dashboard import read_updates, refresh_serving_tables, update_feed_job
+from tillflow.streaming.dashboard import push_job, read_pushed, read_updates, refresh_serving_tables, update_feed_job
 from tillflow.streaming.job import AVAILABLE_NOW, WITHOUT_PAUSE, run_together, running
 from tillflow.streaming.replay import Replay
 from tillflow.streaming.revenue import revenue_job
 
+_SECOND_FEED_DAY, _LAST_FEED_DAY = (start.date() for start in FEED_DAY_STARTS)
+
 
 def report_revenue_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     """Fill `sales_realtime` from the topic, then report each platform's revenue from the stored table."""
@@ -36,6 +42,39 @@ def report_top_products(spark: SparkSession, folder: str, limit: int = 10) -> Da
     return top_products(sales, limit)
 
 
+def report_alerts_by_date(
+    spark: SparkSession, folder: str, first: date = _SECOND_FEED_DAY, last: date = _LAST_FEED_DAY
+) -> DataFrame:
+    """Fill `alerts` from the topic, then list the alerts of some days without opening the others."""
+    lake = Lake.scratch(spark)
+    alert_job(Dataset(spark, folder).topic, lake).catch_up(EARLIEST)
+    return serving.alert_report(lake, first, last)
+
+
+def maintain_live_tables(spark: SparkSession, folder: str, stop_at: datetime = FEED_DAY_STARTS[1]) -> DataFrame:
+    """Stream, backfill, correct, compact and stream again, then read each of these five stages from the versions."""
+    data, lake = Dataset(spark, folder), Lake.scratch(spark)
+    replay = Replay(data.topic.read(), [stop_at])
+    windows, alerts = lake.table("sales_realtime"), lake.table("alerts")
+
+    def stream() -> None:
+        replay.deliver_next()
+        run_together([revenue_job(replay.topic, lake), alert_job(replay.topic, lake)], AVAILABLE_NOW, EARLIEST)
+
+    def pack() -> None:
+        compact(windows)
+        compact(alerts)
+
+    backfill = partial(backfill_windows, lake, data.sales.read(), before=FEED_START.date())
+    stages = stream, backfill, lambda: remove_resent_sales(lake, replay.topic.read(), FEED_START.date()), pack, stream
+    versions = []
+    for stage in stages:
+        stage()
+        versions.append((windows.latest_version(), alerts.latest_version()))
+    figures = (serving.live_table_figures(windows.read(version=w), alerts.read(version=a)) for w, a in versions)
+    return stack(*(rows.select(F.lit(number).alias("stage"), "*") for number, rows in enumerate(figures, start=1)))
+
+
 def read_named_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Run the revenue and alert jobs, then count the rows of all five serving tables, written or not."""
     topic, lake = Dataset(spark, folder).topic, Lake.scratch(spark)
@@ -60,6 +99,16 @@ def dashboard_update_feed(
     return read_updates(lake)
 
 
+def push_dashboard_topic(
+    spark: SparkSession, folder: str, delivery_starts: Sequence[datetime] = FEED_DAY_STARTS
+) -> DataFrame:
+    """The revenue, alerts and stock changes that are pushed to one outbound topic as deliveries arrive."""
+    outbound = FileTopic(spark, scratch_folder(spark, "topic"))
+    replay = Replay(Dataset(spark, folder).topic.read(), delivery_starts)
+    replay.feed(push_job(replay.topic, Lake.scratch(spark), outbound))
+    return read_pushed(outbound)
+
+
 def reports_during_writes(
     spark: SparkSession, folder: str, delivery_starts: Sequence[datetime] = FEED_DAY_STARTS
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,22 @@ def product_report(lake: Lake, limit: int = 10) -> DataFrame:
     return top_products(lake.read("raw_events").where(F.col("event_type") == SALE), limit)
 
 
+def alert_report(lake: Lake, first: date, last: date) -> DataFrame:
+    """The alerts whose events happened on the UTC dates from `first` to `last`. No other date's folder is opened."""
+    dated = lake.table("alerts").layout.partitioning
+    return lake.read_dates("alerts", first, last).select(dated.value().alias(dated.name), "*")
+
+
+def live_table_figures(windows: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per platform, the windows and revenue in a state of `sales_realtime` and the alerts in one of `alerts`."""
+    by_platform = stack(windows, alerts).groupBy("platform")
+    return by_platform.agg(
+        F.count("window_start").alias("window_count"),
+        F.coalesce(sum_money("total_revenue"), F.lit(0.0)).alias("revenue"),
+        F.count("alert_type").alias("alert_count"),
+    )
+
+
 def table_sizes(lake: Lake) -> DataFrame:
     """The number of rows in each serving table."""
     sizes = (

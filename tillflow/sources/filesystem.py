@@ -37,6 +37,10 @@ class Folder:
         if not self._filesystem.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that this application made for itself."""
+        self._filesystem.deleteOnExit(self._entry())
+
     def read_text(self, name: str) -> str:
         stream = self._filesystem.open(self._entry(name))
         try:

@@ -24,20 +24,21 @@ class UnknownTableError(TableError, LookupError):
 class Lake:
     """Tables at `<root>/<name>` in a file format such as `parquet`, or in `delta`.
 
-    Append-only file tables are left to Spark's file sink, unless they are created with `versioned` set, which also
-    allows backfills, repairs, compaction and time travel. A table that exists keeps the kind it was created with.
+    File tables are versioned, which allows backfills, repairs, compaction and time travel. With `versioned` off, those
+    that one stream alone fills are left to Spark's file sink, which any Spark job can read by path but which allows
+    none of these. A table that exists keeps the kind it was created with.
     """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
-    versioned: bool = False
+    versioned: bool = True
     layouts: Mapping[str, Layout] = field(default_factory=lambda: LAYOUTS, repr=False)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, versioned: bool = False) -> Lake:
+    def scratch(cls, spark: SparkSession) -> Lake:
         """A new, empty lake in the shared scratch space."""
-        return cls(spark, scratch_folder(spark, "lake"), versioned=versioned)
+        return cls(spark, scratch_folder(spark, "lake"))
 
     def table(self, name: str) -> Table:
         if name not in self.layouts:
@@ -56,14 +57,14 @@ class Lake:
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """A table as it is now, or as it stood at `version`."""
-        return self.table(name).read(version=version)
+        return self.table(name).content(version=version)
 
     def read_dates(self, name: str, first: date, last: date) -> DataFrame:
         """The folders from `first` to `last` of a table stored by date. No other folder is opened."""
         table = self.table(name)
         if table.layout.partitioning is None or table.layout.partitioning.data_type != "date":
             raise ValueError(f"{name} is not stored by date")
-        return table.read(days_between(first, last))
+        return table.content(days_between(first, last))
 
     def checkpoint(self, job: str) -> str:
         """Where a streaming job keeps its progress."""

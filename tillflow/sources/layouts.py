@@ -3,14 +3,16 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import utc_date
+from tillflow.functions.times import parse_time, utc_date
+from tillflow.operators.products import latest_totals
+from tillflow.operators.revenue import add_up_days
+from tillflow.operators.rows import CHANGE, net_changes
+from tillflow.operators.stock import newest_levels
 from tillflow.schemas import EVENT_FIELDS, KIND_FIELDS, STOCK_KEY, Columns, event_columns, history_columns
 
-_STOCK_BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -31,6 +33,15 @@ class Layout:
     """Set if one stream alone fills the table, so that Spark's own file sink is enough."""
     format: str | None = None
     """Set if the table's readers need this file format, whatever the other tables use."""
+    fold: Callable[[DataFrame], DataFrame] | None = None
+    """Set if writers append changes. It reduces any part of the stored rows to those that still matter."""
+    present: Callable[[DataFrame], DataFrame] | None = None
+    """Set if readers see the folded rows in another shape than they are stored in."""
+
+
+def _revised(columns: Columns, partitioning: Partitioning) -> Layout:
+    """A table in which a row is corrected by appending its retraction and its replacement."""
+    return Layout({**columns, CHANGE: "bigint"}, partitioning, fold=net_changes, present=lambda rows: rows.drop(CHANGE))
 
 
 def _by_date(name: str) -> Partitioning:
@@ -63,9 +74,9 @@ def _norm(measure: str) -> Columns:
 
 _BY_WINDOW_DATE = _by_date_of("window_start", "window_date")
 _BY_EVENT_DATE = _by_date_of("event_time", "event_date")
-_BY_VISIT_END = _by_date_of("last_view_at", "visit_date")
-_BY_STOCK_KEY = Partitioning("bucket", "int", lambda: F.pmod(F.xxhash64(*STOCK_KEY), F.lit(_STOCK_BUCKETS)))
+_BY_ARRIVAL_DATE = _by_date_of("broker_time", "arrival_date")
 
+_ARRIVAL = {"message_id": "bigint", "broker_time": "timestamp"}
 _PLATFORM_WINDOW = {"platform": "string", **_times("window_start", "window_end")}
 _REVENUE_WINDOW = {**_PLATFORM_WINDOW, "total_revenue": "double"}
 _REGIONAL_WINDOW = {"region": "string", **_REVENUE_WINDOW, "sale_count": "bigint"}
@@ -77,7 +88,12 @@ _HISTORY = {name: data_type for kind in KIND_FIELDS for name, data_type in histo
 # The tables that dashboards read.
 SERVING_LAYOUTS = {
     "sales_realtime": Layout(_REVENUE_WINDOW, _BY_WINDOW_DATE, append_only=True),
-    "alerts": Layout(_texts("timestamp", "platform", "alert_type", "message", "event_id"), append_only=True),
+    "alerts": Layout(
+        _texts("timestamp", "platform", "alert_type", "message", "event_id"),
+        Partitioning("alert_date", "date", lambda: utc_date(parse_time("timestamp"))),
+        append_only=True,
+    ),
+    # A day's merged loads and its roll-up, which has no `last_load`, are stored apart and read as one row.
     "sales_daily": Layout(
         {
             "platform": "string",
@@ -87,8 +103,9 @@ SERVING_LAYOUTS = {
             "last_load": "int",
         },
         _by_date("sale_date"),
+        present=add_up_days,
     ),
-    "stock_levels": Layout({**_STOCK_READING, "updated_at": "timestamp", "event_id": "string"}, _BY_STOCK_KEY),
+    "stock_levels": Layout({**_STOCK_READING, "updated_at": "timestamp", "event_id": "string"}, fold=newest_levels),
     "raw_events": Layout(
         {"message_id": "bigint", "payload": "binary", **EVENT_FIELDS, "event_time": "timestamp", "event_date": "date"},
         _by_date("event_date"),
@@ -117,19 +134,25 @@ _RESULT_LAYOUTS = {
     ),
     "dashboard_updates": Layout(_texts("message"), format="text"),
     "rule_alerts": Layout(
-        {"message_id": "bigint", **_texts("alert_type", "event_id", "platform", "message")}, append_only=True
+        {**_ARRIVAL, **_texts("alert_type", "event_id", "platform", "message")},
+        _BY_ARRIVAL_DATE,
+        append_only=True,
     ),
     "stock_transition_alerts": Layout(
-        {"message_id": "bigint", **_texts(*STOCK_KEY, "alert_type"), "stock_quantity": "int", **_times("event_time")}
+        {"message_id": "bigint", **_texts(*STOCK_KEY, "alert_type"), "stock_quantity": "int", **_times("event_time")},
+        _BY_EVENT_DATE,
     ),
-    "velocity_alerts": Layout(
+    "velocity_alerts": _revised(
         {"customer_id": "string", "alert_at": "timestamp", "sale_count": "bigint", "amount": "double"},
         _by_date_of("alert_at", "alert_date"),
     ),
     "platform_silences": Layout(
         {"platform": "string", **_times("silent_from", "resumed_at"), "silent_seconds": "bigint"}
     ),
-    "quarantine": Layout({"message_id": "bigint", **_texts("reason", "event_id", "event_type"), "payload": "binary"}),
+    "quarantine": Layout(
+        {**_ARRIVAL, **_texts("reason", "event_id", "event_type"), "payload": "binary"},
+        _BY_ARRIVAL_DATE,
+    ),
     "accepted_events": Layout({"message_id": "bigint", **EVENT_FIELDS, "event_time": "timestamp"}, _BY_EVENT_DATE),
     "event_history": Layout({"event_type": "string", **_HISTORY, "event_date": "date"}, _BY_EVENT_DATE),
     "stock_snapshots": Layout(
@@ -142,8 +165,28 @@ _RESULT_LAYOUTS = {
         {"platform": "string", "view_date": "date", "view_count": "bigint", "customers": "binary"},
         Partitioning("view_month", "date", lambda: F.trunc("view_date", "month")),
     ),
-    "customer_visits": Layout({**_VISIT, "product_count": "bigint"}, _BY_VISIT_END),
-    "view_outcomes": Layout({**_INTEREST, **_times("viewed_at", "bought_at")}, _by_date_of("viewed_at", "view_date")),
+    "customer_visits": _revised({**_VISIT, "product_count": "bigint"}, _by_date_of("last_view_at", "visit_date")),
+    "view_outcomes": _revised({**_INTEREST, **_times("viewed_at", "bought_at")}, _by_date_of("viewed_at", "view_date")),
+    "customer_profiles": Layout(
+        {
+            "customer_id": "string",
+            **_times("first_seen", "last_seen"),
+            **_counts("view_count", "anonymous_views"),
+            "top_category": "string",
+            "sale_count": "bigint",
+            "revenue": "double",
+        }
+    ),
+    "clean_sales": Layout(
+        {
+            "event_id": "string",
+            "event_time": "timestamp",
+            **_texts("platform", "product_name", "category", "region", "customer_id", "payment_method"),
+            **event_columns(["quantity", "unit_price", "total"]),
+            "respelled": "boolean",
+        },
+        _BY_EVENT_DATE,
+    ),
     "product_categories": Layout(
         {"product_name": "string", **_times("valid_from", "valid_to"), "category": "string", "revenue": "double"}
     ),
@@ -156,24 +199,29 @@ _RESULT_LAYOUTS = {
             **_doubles("price_score", "quantity_score", "spend_score", "arithmetic_score", "anomaly_score"),
             "reason": "string",
             "needs_review": "boolean",
-        }
+            "broker_time": "timestamp",
+        },
+        _BY_ARRIVAL_DATE,
     ),
 }
 
 # What streaming jobs remember between batches.
 _STATE_LAYOUTS = {
     "counted_sales": Layout(
-        {**_texts("event_id", "platform"), **_times("broker_time", "window_start"), **_counts("message_id", "cents")},
-        _by_date_of("broker_time", "arrival_date"),
+        {**_ARRIVAL, **_texts("event_id", "platform"), "window_start": "timestamp", "total": "double"},
+        _BY_ARRIVAL_DATE,
     ),
     "product_days": Layout(
-        {"platform": "string", "sale_date": "date", "product": "string", "cents": "bigint"}, _by_date("sale_date")
+        {"platform": "string", "sale_date": "date", "product": "string", "revenue": "double", "sale_count": "bigint"},
+        _by_date("sale_date"),
+        fold=latest_totals,
     ),
-    "accepted_readings": Layout({**_STOCK_READING, "event_time": "timestamp"}, _BY_STOCK_KEY),
+    "platform_activity": Layout({"platform": "string", **_times("first_seen", "last_seen")}),
+    "platform_revenue": Layout({"platform": "string", "revenue": "double"}),
     "customer_purchases": Layout(
         {**_texts("customer_id", "event_id"), "event_time": "timestamp", "total": "double"}, _BY_EVENT_DATE
     ),
-    "visit_products": Layout({**_VISIT, "product_name": "string"}, _BY_VISIT_END),
+    "visit_views": Layout({**_INTEREST, "event_time": "timestamp"}, _BY_EVENT_DATE),
     "product_touches": Layout({**_INTEREST, "event_time": "timestamp", "is_sale": "boolean"}, _BY_EVENT_DATE),
 }
 

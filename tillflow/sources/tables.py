@@ -59,7 +59,14 @@ class Table(ABC):
 
     @abstractmethod
     def read(self, partitions: Partitions | None = None, version: int | None = None) -> DataFrame:
-        """The rows as they are now or were at `version`: all of them, or those of some partitions."""
+        """The stored rows as they are now or were at `version`: all of them, or those of some partitions."""
+
+    def content(self, partitions: Partitions | None = None, version: int | None = None) -> DataFrame:
+        """What the stored rows amount to for a reader, once appended changes are folded in."""
+        rows = self.read(partitions, version)
+        for step in filter(None, (self.layout.fold, self.layout.present)):
+            rows = step(rows)
+        return rows
 
     @abstractmethod
     def append(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
@@ -92,7 +99,7 @@ class Table(ABC):
         return touched
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions that the rows fall in. These are days or buckets, so there are few."""
+        """The partitions that the rows fall in. These are days or months, so there are few."""
         if not self.layout.partitioning:
             return {None}
         values = rows.select(self.layout.partitioning.value().alias("value")).distinct()

@@ -1,7 +1,10 @@
 """The event topic, in Kafka or in files. Either way, messages have the columns of `MESSAGE_COLUMNS`."""
 
+import time
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +12,18 @@ from pyspark.sql import functions as F
 
 from tillflow.schemas import MESSAGE_COLUMNS
 from tillflow.sources.files import EARLIEST, FileSource
+from tillflow.sources.filesystem import Folder
+from tillflow.sources.tables import WriteId
+from tillflow.sources.workspace import cached
 
 _SHARD_BITS = 16
+# `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
+_PLACE_BITS = 33
 
 
 @dataclass(frozen=True)
 class FileTopic:
-    """Messages in files: `text` has one payload per line, any other format has the message columns.
+    """Messages in files at any depth: `text` has one payload per line, any other format has the message columns.
 
     Text has no room for ids and offsets, so these are null and a file's modification time is its broker time.
     """
@@ -32,17 +40,40 @@ class FileTopic:
     def stream(self, position: str = EARLIEST) -> DataFrame:
         return self._as_messages(self._files().stream(position))
 
-    def publish(self, messages: DataFrame) -> None:
-        """Add the `payload` column to the topic."""
+    def publish(self, messages: DataFrame, write_id: WriteId | None = None) -> None:
+        """Add the `payload` column to the topic, all or none, unless `write_id` was published before.
+
+        Messages get consecutive ids and offsets in the order of the rows, after those already there. This takes one
+        publisher at a time. A publication is a folder named by the next free id, its broker time and its write.
+        """
+        folder, draft = Folder(self.spark, self.path), f"_draft-{uuid.uuid4().hex}"
+        write = f"{write_id.writer}.{write_id.number}" if write_id else uuid.uuid4().hex
+        published = folder.glob("published-*")
+        if any(name.endswith(f"-{write}") for name in published):
+            return
+        next_id, last_time = map(int, published[-1].split("-")[1:3]) if published else self._end_of_capture(folder)
+        now = max(time.time_ns() // 1000, last_time)
         if self.format == "text":
-            rows = messages.select(F.col("payload").cast("string"))
+            self._save(messages.select(F.col("payload").cast("string")), draft)
         else:
-            rows = messages.select(F.current_timestamp().alias("broker_time"), "payload")
-        rows.write.format(self.format).options(**self.options).mode("append").save(self.path)
+            with cached(messages.select("payload", F.monotonically_increasing_id().alias("place"))) as placed:
+                numbered, next_id = _numbered(placed, next_id)
+                self._save(numbered.withColumn("broker_time", F.timestamp_micros(F.lit(now))), draft)
+        folder.move(draft, f"published-{next_id:019}-{now:019}-{write}")
+
+    def _end_of_capture(self, folder: Folder) -> tuple[int, int]:
+        """The next free id and the last broker time of a topic that holds only files written by others."""
+        if self.format == "text" or not folder.exists():
+            return 0, 0
+        ends = "greatest(max(message_id) + 1, max(shard_offset) + 1, 0)", "greatest(max(unix_micros(broker_time)), 0)"
+        return self.read().selectExpr(*ends).first()
+
+    def _save(self, rows: DataFrame, name: str) -> None:
+        rows.write.format(self.format).options(**self.options).save(f"{self.path}/{name}")
 
     def _files(self) -> FileSource:
         columns = {"value": "string"} if self.format == "text" else MESSAGE_COLUMNS
-        return FileSource(self.spark, self.path, columns, self.format, self.options)
+        return FileSource(self.spark, self.path, columns, self.format, {"recursiveFileLookup": "true", **self.options})
 
     def _as_messages(self, rows: DataFrame) -> DataFrame:
         if self.format != "text":
@@ -69,8 +100,8 @@ class KafkaTopic:
     def stream(self, position: str = EARLIEST) -> DataFrame:
         return self._load(self.spark.readStream, position)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Add the `payload` column to the topic, as messages without a key."""
+    def publish(self, messages: DataFrame, write_id: WriteId | None = None) -> None:
+        """Add the `payload` column to the topic, as messages without a key. A retry may leave second copies."""
         self._connect(messages.select(F.col("payload").alias("value")).write).option("topic", self.name).save()
 
     def _load(self, reader, position: str) -> DataFrame:
@@ -92,3 +123,13 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("broker_time"),
         F.col("value").alias("payload"),
     )
+
+
+def _numbered(placed: DataFrame, first_id: int) -> tuple[DataFrame, int]:
+    """Messages of one log with ids that follow their `place`, and the next free id. Only task sizes are collected."""
+    task = F.shiftright("place", _PLACE_BITS).cast("int")
+    sizes = dict(placed.groupBy(task).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=first_id))
+    number = F.lit(starts)[task] + F.col("place") % (1 << _PLACE_BITS)
+    columns = number.alias("message_id"), F.lit(0).alias("topic_shard"), number.alias("shard_offset"), "payload"
+    return placed.select(*columns), starts[-1]

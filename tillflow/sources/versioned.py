@@ -15,7 +15,7 @@ versions stay readable.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -62,6 +62,10 @@ class VersionedTable(Table):
         count = bisect_left(range(limit - 1), True, lo=limit // 2, key=lambda number: not self._has_version(number))
         return count - 1 if count else None
 
+    def has_stored(self, write_id: WriteId) -> bool:
+        """Whether this write has taken effect, so that it would be ignored if it came again."""
+        return self._version().includes(write_id)
+
     def read(self, partitions: Partitions | None = None, version: int | None = None) -> DataFrame:
         return self._rows(self._version(version), partitions)
 
@@ -69,7 +73,7 @@ class VersionedTable(Table):
         """Add the rows, all or none. Rows that differ in `apart_by`, a date or a number, never share a file."""
         base = self._version()
         if not base.includes(write_id):
-            self._publish(base, self._write(rows, apart_by), set(), write_id)
+            self._publish(base, self._write(rows, apart_by), write_id)
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, write_id: WriteId | None = None) -> None:
         base = self._version()
@@ -81,10 +85,15 @@ class VersionedTable(Table):
     ) -> None:
         base = self._version()
         if not partitions:
-            self._publish(base, [], set(), write_id)
+            self._publish(base, [], write_id)
         elif not base.includes(write_id):
             self._replace(base, change(self._rows(base, partitions)), partitions, write_id)
 
+    def repack(self, folders: Collection[str], arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the content of some folders anew. Whatever is appended meanwhile stays."""
+        base = _Version(folders=list(folders))
+        self._publish(base, self._write(arrange(self._rows(base, None))), None, lambda folder: folder in folders)
+
     def files(self, version: int | None = None) -> DataFrame:
         """One row per data file, with its `partition`, `file` id, size and time. No file is opened."""
         partitioning = self.layout.partitioning
@@ -112,7 +121,7 @@ class VersionedTable(Table):
     ) -> None:
         folders = self._write(rows)
         replaced = self._partition_names(partitions or ()) | set(map(_partition_name, folders))
-        self._publish(base, folders, replaced, write_id)
+        self._publish(base, folders, write_id, lambda folder: _partition_name(folder) in replaced)
 
     def _write(self, rows: DataFrame, apart_by: Column | None = None) -> list[str]:
         prefix = uuid.uuid4().hex
@@ -127,14 +136,20 @@ class VersionedTable(Table):
     def _written(self, prefix: str) -> list[str]:
         return self._folder.glob("/".join([f"write={prefix}*", *(f"{name}=*" for name in self._folder_columns)]))
 
-    def _publish(self, base: _Version, added: list[str], replaced: set[str], write_id: WriteId | None) -> None:
-        """Add a version on top of the newest, keeping what others wrote to other partitions since `base`."""
+    def _publish(
+        self,
+        base: _Version,
+        added: list[str],
+        write_id: WriteId | None,
+        is_replaced: Callable[[str], bool] = lambda folder: False,
+    ) -> None:
+        """Add a version on top of the newest, keeping the other folders that were written since `base`."""
         newest = self._version()
         if newest.includes(write_id):
             return
-        if newest.folders_of(replaced) != base.folders_of(replaced):
+        if set(filter(is_replaced, newest.folders)) != set(filter(is_replaced, base.folders)):
             raise ConcurrentWriteError(f"{self.path} changed meanwhile, so nothing was stored; run the job again")
-        kept = [folder for folder in newest.folders if _partition_name(folder) not in replaced]
+        kept = [folder for folder in newest.folders if not is_replaced(folder)]
         last_writes = newest.last_writes | ({write_id.writer: write_id.number} if write_id else {})
         version = _Version(newest.number + 1, kept + added, last_writes)
         self._folder.make_folder(self.LOG)

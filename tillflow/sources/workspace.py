@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.session import is_local
+from tillflow.sources.filesystem import Folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -16,7 +17,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a scratch table, and read them from there.
+    """Compute the rows once, into a scratch table that lasts as long as the application, and read them from there.
 
     Besides cutting lineage, this matters for the lookup side of a join. Spark then knows its true size, and
     broadcasts it only if it is small. Otherwise both sides are plain shuffles, the one shape in which adaptive
@@ -24,6 +25,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
+    Folder(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

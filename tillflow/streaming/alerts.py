@@ -5,6 +5,7 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillflow.models.anomalies import REVIEW_ABOVE, score_sales
 from tillflow.operators.alerts import (
@@ -18,9 +19,10 @@ from tillflow.operators.alerts import (
     message_alerts,
     velocity_alerts,
 )
-from tillflow.operators.events import events_of_kind, purchases, timed_events, timed_sales, valid_sales
-from tillflow.operators.silence import LONGEST_PAUSE, heartbeats, silences
-from tillflow.operators.stock import complete_readings, last_accepted, stock_transitions
+from tillflow.operators.events import events_of_kind, parse_events, purchases, timed_events, timed_sales, valid_sales
+from tillflow.operators.rows import stack
+from tillflow.operators.silence import LONGEST_PAUSE, active_stretches, heartbeats, silences
+from tillflow.operators.stock import claim_to_stand, complete_readings, stock_transitions
 from tillflow.schemas import ARRIVAL_ORDER, EVENT_FIELDS, SALE, STOCK_KEY, STOCK_UPDATE
 from tillflow.sources.files import LATEST
 from tillflow.sources.lake import Lake
@@ -28,7 +30,7 @@ from tillflow.sources.tables import WriteId
 from tillflow.sources.topic import Topic
 from tillflow.streaming.incremental import revise_nearby
 from tillflow.streaming.job import WITHOUT_PAUSE, StreamJob
-from tillflow.streaming.state import small_state
+from tillflow.streaming.state import greatest_before, large_state
 
 
 def alert_job(
@@ -56,45 +58,53 @@ def rule_alert_job(
 
 
 def stock_transition_job(topic: Topic, lake: Lake, below: int = LOW_STOCK_BELOW) -> StreamJob:
-    """Append to `stock_transition_alerts` once when a level falls under `below` and once when it recovers."""
-    alerts, accepted = lake.table("stock_transition_alerts"), lake.table("accepted_readings")
+    """Append to `stock_transition_alerts` once when a level falls under `below` and once when it recovers.
+
+    Each key's last accepted reading is in the state store, so a batch costs the same however many keys there are.
+    """
+    alerts = lake.table("stock_transition_alerts")
 
     def readings(messages: DataFrame) -> DataFrame:
         updates = complete_readings(timed_events(messages, STOCK_UPDATE, [*STOCK_KEY, "stock_quantity"]))
-        return updates.select(*ARRIVAL_ORDER, *accepted.layout.columns)
+        claims = updates.select(*STOCK_KEY, *ARRIVAL_ORDER, "event_time", claim_to_stand().alias("claim"))
+        return stack(claims, greatest_before(claims, STOCK_KEY, F.col("claim")).withColumnRenamed("before", "claim"))
 
     def store(batch: DataFrame, write_id: WriteId) -> None:
-        buckets = accepted.partitions_of(batch)
-        # The state moves on last, so that a retry still finds the one that this batch follows.
-        alerts.append(stock_transitions(batch, accepted.read(buckets), below), write_id)
-        accepted.rewrite(buckets, lambda stored: accepted.clustered(last_accepted(batch, stored)), write_id)
+        alerts.append(alerts.clustered(stock_transitions(batch, below)), write_id)
 
-    return StreamJob("stock_transition_alerts", topic, lake, readings, store)
+    settings = large_state(lake.spark)
+    return StreamJob("stock_transition_alerts", topic, lake, readings, store, settings=settings, appends_to=[alerts])
 
 
 def purchase_velocity_job(
     topic: Topic, lake: Lake, span: timedelta = VELOCITY_SPAN, min_sales: int = 3, above: float = HIGH_TICKET_ABOVE
 ) -> StreamJob:
     """Keep `velocity_alerts` current: customers whose quick purchases together pass the high-ticket limit."""
-    recent = lake.table("customer_purchases")
+    recent, alerts = lake.table("customer_purchases"), lake.table("velocity_alerts")
 
     def paid_sales(messages: DataFrame) -> DataFrame:
         return purchases(timed_sales(messages, "customer_id", "event_id")).select(*recent.layout.columns)
 
     derive = partial(velocity_alerts, span=span, min_sales=min_sales, above=above)
-    store = revise_nearby(recent, lake.table("velocity_alerts"), ["customer_id"], span, derive)
-    return StreamJob("velocity_alerts", topic, lake, paid_sales, store)
+    store = revise_nearby(recent, alerts, ["customer_id"], span, derive)
+    return StreamJob("velocity_alerts", topic, lake, paid_sales, store, appends_to=[recent, alerts])
 
 
 def platform_silence_job(topic: Topic, lake: Lake, pause: timedelta = LONGEST_PAUSE) -> StreamJob:
-    """Keep `platform_silences` current. Traffic from others reveals a silence while it still lasts."""
-    table = lake.table("platform_silences")
+    """Keep `platform_silences` current. Traffic from others reveals a silence while it still lasts.
+
+    All that is remembered is each platform's stretches of activity between its silences.
+    """
+    activity, table = lake.table("platform_activity"), lake.table("platform_silences")
+
+    def senders(messages: DataFrame) -> DataFrame:
+        return parse_events(messages, ["platform"]).select("platform", "broker_time")
 
-    def store(all_heartbeats: DataFrame, write_id: WriteId) -> None:
-        table.replace(silences(all_heartbeats, pause), write_id=write_id)
+    def store(batch: DataFrame, write_id: WriteId) -> None:
+        activity.merge(heartbeats(batch, pause), partial(active_stretches, pause=pause), write_id)
+        table.replace(silences(activity.read(), pause), write_id=write_id)
 
-    periods, settings = partial(heartbeats, pause=pause), small_state(lake.spark)
-    return StreamJob("platform_silences", topic, lake, periods, store, output_mode="complete", settings=settings)
+    return StreamJob("platform_silences", topic, lake, senders, store)
 
 
 def sale_scoring_job(topic: Topic, lake: Lake, review_above: float = REVIEW_ABOVE) -> StreamJob:
@@ -103,10 +113,10 @@ def sale_scoring_job(topic: Topic, lake: Lake, review_above: float = REVIEW_ABOV
     fields = [name for name in scores.layout.columns if name in EVENT_FIELDS]
 
     def sales(messages: DataFrame) -> DataFrame:
-        return valid_sales(events_of_kind(messages, SALE, fields)).select("message_id", *fields)
+        return valid_sales(events_of_kind(messages, SALE, fields)).select(*ARRIVAL_ORDER, *fields)
 
     def store(batch: DataFrame, write_id: WriteId) -> None:
         scored = score_sales(batch, lake.read("product_norms"), lake.read("customer_norms"), review_above)
         scores.append(scored, write_id)
 
-    return StreamJob("sale_scores", topic, lake, sales, store)
+    return StreamJob("sale_scores", topic, lake, sales, store, appends_to=[scores])

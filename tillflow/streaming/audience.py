@@ -1,34 +1,21 @@
 """Jobs that follow visitors: who is on the site, their visits and what comes of their views."""
 
-import operator
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillflow.functions.times import DAY, HOUR, micros, shifted
+from tillflow.functions.times import HOUR
 from tillflow.operators.events import timed_events
+from tillflow.operators.rows import having
 from tillflow.operators.sketches import live_audience
-from tillflow.operators.traffic import (
-    INTEREST,
-    VISIT_GAP,
-    VISITOR,
-    join_visit_parts,
-    product_touches,
-    summarize_visits,
-    view_outcomes,
-    views_as_visit_parts,
-)
+from tillflow.operators.traffic import INTEREST, VISIT_GAP, VISITOR, customer_visits, product_touches, view_outcomes
 from tillflow.schemas import PRODUCT_VIEW
 from tillflow.sources.files import EARLIEST, Source
 from tillflow.sources.lake import Lake
-from tillflow.sources.tables import Table, WriteId
 from tillflow.sources.topic import Topic
-from tillflow.sources.workspace import cached
-from tillflow.streaming.incremental import dates_near, revise_nearby
+from tillflow.streaming.incremental import revise_nearby
 from tillflow.streaming.job import StreamJob
 from tillflow.streaming.state import small_state
 
@@ -45,62 +32,21 @@ def live_audience_job(topic: Topic, lake: Lake, size: str = "5 minutes", slide:
 
 
 def visit_job(views: Source, lake: Lake, gap: timedelta = VISIT_GAP) -> StreamJob:
-    """Keep `customer_visits` current, open visits included. A late view may extend a visit or join two.
-
-    A batch reopens the stored visits that lie within `gap` of its views, and rewrites only the dates they end on.
-    """
-    visits, parts = lake.table("customer_visits"), lake.table("visit_products")
-
-    def store(batch: DataFrame, write_id: WriteId) -> None:
-        near = dates_near(batch, "first_view_at", gap)
-        if not near:
-            return
-        visitors = batch.groupBy(*VISITOR).agg(
-            shifted(F.min("first_view_at"), -gap).alias("since"), shifted(F.max("last_view_at"), gap).alias("until")
-        )
-        spans = visitors.select(F.struct(*VISITOR).alias("visitor"), "since", "until")
-        is_reopened = (
-            (F.struct(*VISITOR) == F.col("visitor"))
-            & (F.col("last_view_at") >= F.col("since"))
-            & (F.col("first_view_at") <= F.col("until"))
-            & _under_way_on(near)
-        )
-        with (
-            cached(parts.read().join(spans, is_reopened, "semi")) as reopened,
-            cached(join_visit_parts(reopened.unionByName(batch), gap)) as joined,
-        ):
-            dates = parts.partitions_of(reopened.unionByName(joined))
-
-            def swap_in(table: Table, rows: DataFrame) -> None:
-                def change(stored: DataFrame) -> DataFrame:
-                    return table.clustered(stored.join(spans, is_reopened, "anti").unionByName(rows))
-
-                table.rewrite(dates, change, write_id)
-
-            # The parts move on last, so that a retry reopens the same visits.
-            swap_in(visits, summarize_visits(joined))
-            swap_in(parts, joined)
-
-    return StreamJob("customer_visits", views, lake, views_as_visit_parts, store)
+    """Keep `customer_visits` current, open visits included. A late view may extend a visit or join two."""
+    tables = lake.table("visit_views"), lake.table("customer_visits")
+
+    def signed_in(rows: DataFrame) -> DataFrame:
+        return having(rows, *VISITOR, "event_time").select(*INTEREST, "event_time")
+
+    store = revise_nearby(*tables, VISITOR, gap, partial(customer_visits, gap=gap), ("first_view_at", "last_view_at"))
+    return StreamJob("customer_visits", views, lake, signed_in, store, appends_to=tables)
 
 
 def view_outcome_job(views: Source, sales: Source, lake: Lake, within: timedelta = HOUR) -> StreamJob:
     """Keep `view_outcomes` current: each view at once, and its purchase as soon as one is known."""
-    derive = partial(view_outcomes, within=within)
-    store = revise_nearby(lake.table("product_touches"), lake.table("view_outcomes"), INTEREST, within, derive)
-    return StreamJob("view_outcomes", _Touches(views, sales), lake, lambda touches: touches, store)
-
-
-def _under_way_on(days: Collection[int]) -> Column:
-    """Whether a visit touches one of these days since the epoch, in constant bounds that let a scan skip files."""
-    starts = sorted(day * micros(DAY) for day in days if day - 1 not in days)
-    ends = sorted((day + 1) * micros(DAY) for day in days if day + 1 not in days)
-    overlaps = (
-        (F.col("last_view_at") >= F.timestamp_micros(F.lit(start)))
-        & (F.col("first_view_at") < F.timestamp_micros(F.lit(end)))
-        for start, end in zip(starts, ends)
-    )
-    return reduce(operator.or_, overlaps)
+    tables = lake.table("product_touches"), lake.table("view_outcomes")
+    store = revise_nearby(*tables, INTEREST, within, partial(view_outcomes, within=within))
+    return StreamJob("view_outcomes", _Touches(views, sales), lake, lambda touches: touches, store, appends_to=tables)
 
 
 @dataclass(frozen=True)

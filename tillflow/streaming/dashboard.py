@@ -1,13 +1,25 @@
 """Jobs that feed dashboards: their five tables, and a feed of updates to push to them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import BUSINESS_ZONE
 from tillflow.maintenance.revenue import roll_up_days
-from tillflow.operators.events import events_of_kind
+from tillflow.operators.alerts import ALERT_FIELDS, detect_alerts, standard_rules
+from tillflow.operators.events import (
+    events_of_kind,
+    parse_events,
+    payload_text,
+    possibly_of_kind,
+    valid_sales,
+    with_event_time,
+)
 from tillflow.operators.revenue import revenue_by_platform
-from tillflow.schemas import SALE
+from tillflow.operators.rows import having, stack
+from tillflow.operators.stock import complete_readings
+from tillflow.schemas import SALE, STOCK_KEY, STOCK_UPDATE
 from tillflow.sources.files import EARLIEST
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import WriteId
@@ -16,9 +28,13 @@ from tillflow.streaming.alerts import alert_job
 from tillflow.streaming.ingest import archive_job, stock_level_job
 from tillflow.streaming.job import AVAILABLE_NOW, StreamJob, run_together
 from tillflow.streaming.revenue import revenue_job
-from tillflow.streaming.state import small_state
+from tillflow.streaming.state import greatest_before, large_state, small_state
 
 _UPDATE_SCHEMA = "delivery int, platform string, revenue double"
+_PUSH_SCHEMA = (
+    "delivery int, kind string, platform string, product_name string, warehouse string, event_id string, value double"
+)
+_ALERT_DETAILS = ("platform", "product_name", "event_id")
 
 
 def refresh_serving_tables(topic: Topic, lake: Lake, zone: str = BUSINESS_ZONE) -> None:
@@ -35,7 +51,7 @@ def update_feed_job(topic: Topic, lake: Lake, forward_to: Topic | None = None) -
     """After each batch, add one JSON message to `dashboard_updates` for every platform that sold in it.
 
     A message has the platform's running revenue and the batch's `delivery` number, from 1. The table holds each
-    update once. A topic to `forward_to` may get one again after a failure, with the same number.
+    update once, and so does a file topic to `forward_to`. Kafka may get one again after a failure.
     """
     feed = lake.table("dashboard_updates")
 
@@ -46,12 +62,62 @@ def update_feed_job(topic: Topic, lake: Lake, forward_to: Topic | None = None) -
         update = F.to_json(F.struct(F.lit(write_id.number + 1).alias("delivery"), "platform", "revenue"))
         feed.append(changed.select(update.alias("message")), write_id)
         if forward_to:
-            forward_to.publish(changed.select(update.cast("binary").alias("payload")))
+            forward_to.publish(changed.select(update.cast("binary").alias("payload")), write_id)
 
-    settings = small_state(lake.spark)
-    return StreamJob("dashboard_updates", topic, lake, running_revenue, store, output_mode="update", settings=settings)
+    options = {"output_mode": "update", "settings": small_state(lake.spark), "appends_to": [feed]}
+    return StreamJob("dashboard_updates", topic, lake, running_revenue, store, **options)
 
 
 def read_updates(lake: Lake) -> DataFrame:
     """All messages of the update feed, decoded."""
     return lake.read("dashboard_updates").select(F.inline(F.array(F.from_json("message", _UPDATE_SCHEMA))))
+
+
+def push_job(topic: Topic, lake: Lake, outbound: Topic) -> StreamJob:
+    """After each batch, publish to `outbound` one JSON message for everything on the dashboard that it changed.
+
+    A message has the batch's `delivery` number, from 1, and a `kind` with its `value`: a platform's running `revenue`,
+    the level or total behind a standard alert, or a `stock` level that is new or different.
+    """
+    totals = lake.table("platform_revenue")
+
+    def events(messages: DataFrame) -> DataFrame:
+        fields = [*ALERT_FIELDS, "warehouse"]
+        decoded = with_event_time(parse_events(possibly_of_kind(messages, SALE, STOCK_UPDATE), fields))
+        earlier = greatest_before(_readings(decoded), STOCK_KEY, F.col("level"))
+        return stack(decoded.select(*fields, "event_time"), earlier)
+
+    def publish(batch: DataFrame, write_id: WriteId) -> None:
+        earned = revenue_by_platform(valid_sales(batch))
+        totals.merge(earned, partial(revenue_by_platform, amount="revenue"), write_id)
+        revenue = totals.read().join(earned, "platform", "semi")
+        alerts = detect_alerts(batch, standard_rules())
+        alert_value = F.when(F.col("event_type") == SALE, F.col("total")).otherwise(F.col("stock_quantity"))
+        by_key = stack(_readings(batch), having(batch, "before")).groupBy(*STOCK_KEY)
+        ends = {"level": F.greatest("level", "before"), "before": F.col("before")}
+        levels = by_key.agg(*(F.max(reading)["stock_quantity"].alias(name) for name, reading in ends.items()))
+        updates = stack(
+            revenue.selectExpr("'revenue' AS kind", "revenue AS value", "platform"),
+            alerts.select(F.col("alert_type").alias("kind"), alert_value.alias("value"), *_ALERT_DETAILS),
+            levels.where("level IS DISTINCT FROM before").selectExpr("'stock' AS kind", "level AS value", *STOCK_KEY),
+        )
+        message = F.to_json(F.struct(F.lit(write_id.number + 1).alias("delivery"), "*"))
+        outbound.publish(updates.select(message.cast("binary").alias("payload")), write_id)
+
+    return StreamJob("dashboard_push", topic, lake, events, publish, settings=large_state(lake.spark))
+
+
+def read_pushed(outbound: Topic) -> DataFrame:
+    """All messages that `push_job` published, decoded."""
+    return outbound.read().select(F.inline(F.array(F.from_json(payload_text(), _PUSH_SCHEMA))))
+
+
+def _readings(events: DataFrame) -> DataFrame:
+    """The complete stock readings, each with a `level` that is greatest for the one that holds."""
+    level = F.struct(
+        F.unix_micros("event_time").alias("time"),
+        F.isnotnull("event_id").alias("has_id"),
+        F.coalesce("event_id", F.lit("")).alias("id"),
+        "stock_quantity",
+    )
+    return complete_readings(events.where(F.col("event_type") == STOCK_UPDATE)).select(*STOCK_KEY, level.alias("level"))

@@ -29,11 +29,11 @@ def validation_job(topic: Topic, lake: Lake) -> StreamJob:
         accepted.append(batch.where(F.isnull("reason")), write_id)
         quarantine.append(batch.where(F.isnotnull("reason")), write_id)
 
-    return StreamJob("quarantine", topic, lake, verdicts, store)
+    return StreamJob("quarantine", topic, lake, verdicts, store, appends_to=[accepted, quarantine])
 
 
 def stock_level_job(topic: Topic, lake: Lake) -> StreamJob:
-    """Upsert the topic's stock updates into `stock_levels`."""
+    """Upsert the topic's stock updates into `stock_levels`. A batch writes one row for each of its keys."""
     fields = [*STOCK_KEY, "stock_quantity", "event_id"]
 
     def readings(messages: DataFrame) -> DataFrame:
@@ -42,4 +42,4 @@ def stock_level_job(topic: Topic, lake: Lake) -> StreamJob:
     def store(batch: DataFrame, write_id: WriteId) -> None:
         merge_stock_readings(lake, batch, write_id)
 
-    return StreamJob("stock_levels", topic, lake, readings, store)
+    return StreamJob("stock_levels", topic, lake, readings, store, appends_to=[lake.table("stock_levels")])

@@ -1,7 +1,7 @@
 """How a streaming job is described, started and brought up to date."""
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillflow.maintenance.compaction import compact
 from tillflow.session import temporary_settings
 from tillflow.sources.files import EARLIEST, LATEST, Source
 from tillflow.sources.filesystem import Folder
@@ -46,6 +47,10 @@ class StreamJob:
     position: str = EARLIEST
     settings: Mapping[str, str] = field(default_factory=dict)
     """Spark settings that hold for this job alone."""
+    appends_to: Sequence[Table] = ()
+    """The tables that a function sink appends to."""
+    compact_every: int = 360
+    """After so many batches the job compacts the tables that it appends to. By default that is once an hour."""
 
     def start(
         self, trigger: str | None = None, position: str | None = None, after_batch: Callable[[], None] | None = None
@@ -91,11 +96,19 @@ class StreamJob:
             return self.sink.stream_writer(rows)
 
         def store(batch: DataFrame, number: int) -> None:
-            if isinstance(self.sink, Table):
-                self.sink.append(batch, WriteId(writer, number))
-            else:
+            # Spark saves a batch's state only as its rows are read, so they are read even if they were stored before.
+            write_id = WriteId(writer, number)
+            if not isinstance(self.sink, Table):
                 with cached(_without_sort_order(batch)) as kept:
-                    self.sink(kept, WriteId(writer, number))
+                    kept.count()
+                    self.sink(kept, write_id)
+            elif self.sink.has_stored(write_id):
+                batch.count()
+            else:
+                self.sink.append(batch, write_id)
+            if (number + 1) % self.compact_every == 0:
+                for table in [self.sink] if isinstance(self.sink, Table) else self.appends_to:
+                    compact(table)
             if after_batch:
                 after_batch()
 

@@ -21,7 +21,7 @@ class Replay:
         spark = messages.sparkSession
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
         self._folder.make_folder("topic")
-        self.topic = FileTopic(spark, f"{self._folder.path}/topic", options={"recursiveFileLookup": "true"})
+        self.topic = FileTopic(spark, f"{self._folder.path}/topic")
 
         passed = sum(((F.col("broker_time") >= boundary).cast("int") for boundary in boundaries), F.lit(0))
         messages.withColumn("delivery", passed).write.partitionBy("delivery").parquet(f"{self._folder.path}/waiting")

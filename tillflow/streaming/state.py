@@ -1,6 +1,13 @@
-"""Settings for jobs that use Spark's state store. A job's first start fixes them for the life of its checkpoint."""
+"""Spark's state store. A job's first start fixes its settings for the life of its checkpoint."""
 
-from pyspark.sql import SparkSession
+import json
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillflow.session import SHUFFLE_PARTITIONS
 
@@ -28,3 +35,34 @@ def large_state(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
+
+
+def greatest_before(stream: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """For each known key of a micro-batch: the keys and, as `before`, the greatest `value` of all earlier batches.
+
+    `value` is a struct of whole numbers, booleans and texts, none of them null. The state is one value per key, and a
+    batch touches only its own keys. Tasks reduce their rows before the shuffle, so a hot key sends few.
+    """
+    typed = stream.select(F.struct(*keys).alias("key"), value.alias("value"))
+    encoded = "key string, value string"
+
+    def rank(text: str) -> list:
+        return list(json.loads(text).values())
+
+    def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch["key"].to_pylist(), batch["value"].to_pylist())
+            greatest = dict(sorted(rows, key=lambda row: rank(row[1])))
+            yield pa.record_batch({"key": list(greatest), "value": list(greatest.values())})
+
+    def swap(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        earlier = list(state.get) if state.exists else []
+        state.update((max([*earlier, *(max(part["value"], key=rank) for part in parts)], key=rank),))
+        if earlier:
+            yield pd.DataFrame({"key": key, "value": earlier})
+
+    reduced = typed.select(*(F.to_json(name).alias(name) for name in typed.columns)).mapInArrow(reduce_rows, encoded)
+    by_key = reduced.groupBy("key")
+    found = by_key.applyInPandasWithState(swap, encoded, "value string", "append", GroupStateTimeout.NoTimeout)
+    decoded = found.select(*(F.from_json(field.name, field.dataType).alias(field.name) for field in typed.schema))
+    return decoded.select("key.*", F.col("value").alias("before"))
