@@ -65,8 +65,10 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_follows_the_labels_without_python(spark, sample, stage_plans):
     judged = quality_verdicts(spark, sample).toArrow()
-    assert rows_of(judged, *COUNTED) == sorted(brute_force(*row) for row in stored_rows(sample, "documents", "doc_id", "text"))
+    texts = stored_rows(sample, "documents", "doc_id", "text")
+    assert rows_of(judged, *COUNTED) == sorted(brute_force(*row) for row in texts)
     labels = dict(stored_rows(sample, "labels", "doc_id", "quality"))
-    verdicts = [(labels.get(doc_id), kept) for doc_id, failed, kept in rows_of(judged, "doc_id", "base_failed", "kept") if not failed]
+    outcomes = rows_of(judged, "doc_id", "base_failed", "kept")
+    verdicts = [(labels.get(doc_id), kept) for doc_id, failed, kept in outcomes if not failed]
     assert (1, False) not in verdicts and (0, False) in verdicts
     assert stage_plans and not any("Python" in plan or "Arrow" in plan for plan in stage_plans)

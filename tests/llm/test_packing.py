@@ -98,7 +98,8 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark):
     assert_same_rows(packed.select(*pieces.columns), list(expected_pieces(rows, 16)))
     sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
     assert [len(ids) // 4 for ids in sequences.values()] == sequence_sizes(packed, 16)
-    assert all(sequences[at].startswith(ids, 4 * offset) for at, offset, ids in rows_of(packed, "sequence_id", "offset", "ids"))
+    for sequence, offset, ids in rows_of(packed, "sequence_id", "offset", "ids"):
+        assert sequences[sequence].startswith(ids, 4 * offset)
 
 
 @pytest.mark.parametrize("texts", [[], [None]], ids=["no rows", "no text"])
@@ -108,7 +109,8 @@ def test_tables_without_tokens(spark, texts):
 
 
 def test_pieces_that_cannot_be_placed_are_refused(spark):
-    pieces = spark.createDataFrame([(1, 0, 9), (2, 0, None), (3, 0, 0), (4, 0, 8)], "doc_id long, piece int, length long")
+    rows = [(1, 0, 9), (2, 0, None), (3, 0, 0), (4, 0, 8)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(pieces, 8)
 

@@ -37,11 +37,11 @@ def test_pages_survive_the_round_trip_with_each_payload_stored_once(spark, tmp_p
     write_archives(records, str(tmp_path / "crawl"), archive_bytes=500)
 
     captures = assemble_captures(read_archives(spark, str(tmp_path / "crawl"))).selectExpr(
-        "long(response.other_fields['Page-ID']) AS page_id",
+        "bigint(response.other_fields['Page-ID']) AS page_id",
         "response.target_uri",
         "original.payload",
         "response.payload_digest",
-        "long(original.other_fields['Page-ID']) AS holder",
+        "bigint(original.other_fields['Page-ID']) AS holder",
     )
     expected = []
     for page_id, url, html in pages:

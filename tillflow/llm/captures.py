@@ -36,12 +36,12 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     attached = _attach_to_captures(records)
     parts = F.ceil((F.count("*") + 1) / records_per_row).alias("parts")
     oversized = store(attached.groupBy("capture_id").agg(parts).where("parts > 1"))
-    dealt = attached.join(oversized, "capture_id", "left").withColumn("part", F.pmod(F.xxhash64("name"), F.col("parts")))
+    dealt = attached.join(oversized, "capture_id", "left").withColumn("part", F.expr("pmod(xxhash64(name), parts)"))
 
     capture_id, part = F.coalesce("capture_id", "name"), F.coalesce("part", F.lit(0)).cast("int")
     members = records.join(dealt, "name", "left").groupBy(capture_id.alias("capture_id"), part.alias("part"))
     listed = F.collect_list(F.struct(F.struct(~F.col("is_capture"), "name").alias("order"), "record"))
-    in_order = F.array_sort(listed, lambda a, b: F.when(a.order < b.order, -1).otherwise((a.order > b.order).cast("int")))
+    in_order = F.array_sort(listed, lambda a, b: (a.order > b.order).cast("int") - (a.order < b.order).cast("int"))
     captures = members.agg(in_order["record"].alias("records")).select("capture_id", "part", *_nested("records"))
 
     is_revisit = F.col("response.record_type") == "revisit"
@@ -99,7 +99,8 @@ def record_id(*parts: ColumnOrName) -> Column:
 def base32(sha1: str) -> Column:
     """The column of hexadecimal SHA-1 digests in the base 32 of RFC 4648, converted 40 bits at a time."""
     groups = (F.lpad(F.conv(F.substring(sha1, start, 10), 16, 32), 8, "0") for start in range(1, 41, 10))
-    return F.translate(F.concat(*groups), (string.digits + string.ascii_uppercase)[:32], string.ascii_uppercase + "234567")
+    spark_digits, standard_digits = (string.digits + string.ascii_uppercase)[:32], string.ascii_uppercase + "234567"
+    return F.translate(F.concat(*groups), spark_digits, standard_digits)
 
 
 def _attach_to_captures(records: DataFrame) -> DataFrame:

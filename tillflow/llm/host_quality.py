@@ -113,8 +113,8 @@ def _judge(docs: DataFrame, carried: Column, host: str, rules: QualityRules) ->
         | exceeds("n_symbols", rules.max_symbol_percent, "n_words")
         | exceeds("n_dup_lines", rules.max_duplicate_line_percent, "n_lines")
     )
-    inputs = docs.select(carried.alias("row"), F.col(host).alias("host"), "text")
-    signals = inputs.withColumn("signals", computed_once(text_signals(F.col("text")))).select("row", "host", "signals.*")
+    counted = computed_once(text_signals(F.col("text"))).alias("signals")
+    signals = docs.select(carried.alias("row"), F.col(host).alias("host"), counted).select("row", "host", "signals.*")
     measured = store(signals.withColumns({"base_failed": base_failed, "rule_failed": rule_failed}))
 
     by_host = measured.where(F.col("host").isNotNull()).groupBy("host")
