@@ -72,10 +72,10 @@ def test_classes_equal_brute_force_around_the_threshold(spark):
     assert_same_rows(near_duplicate_classes(documents(spark, docs)), brute_force(docs))
 
 
-def test_a_link_is_found_where_the_lightest_bag_of_the_bucket_matches_neither_end(spark):
-    # With a single band, each pair shares its only bucket with a shorter text four times in five.
-    families = [(prose(seed, 790), prose(-seed, 209)) for seed in range(1, 7)]
-    texts = [words for core, more in families for words in (core, [*core, *more, "x"], [*core, *more, "y"])]
+def test_a_link_is_found_where_the_pivot_of_the_bucket_matches_neither_end(spark):
+    # With a single band, the three pairs of a family mostly share one bucket, whose pivot can link only its own pair.
+    endings = [(family, prose(f"{family} {pair}", 110)) for family in range(6) for pair in range(3)]
+    texts = [[*prose(family, 800), *ending, last] for family, ending in endings for last in "xy"]
     docs = list(enumerate(map(" ".join, texts)))
     found = near_duplicate_classes(documents(spark, docs), Similarity(shingle_words=1, bands=1, rows_per_band=1))
     assert_same_rows(found, brute_force(docs, width=1))

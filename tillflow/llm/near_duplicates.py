@@ -2,8 +2,8 @@
 
 1. Documents with the same bag of shingles become one node, however many copies there are.
 2. Bags that agree in a band of their signatures share a bucket.
-3. Each member of a bucket is compared with the bucket's lightest bag, which links a crowd of near copies at a cost
-   linear in its size.
+3. Each member of a bucket is compared with the bucket's most central bag, which links a crowd of near copies at
+   a cost linear in its size.
 4. Where a bucket still holds several classes, an exact prefix filter finds every link between them.
 
 Every link is verified on the full multisets, and no bucket is capped or expanded into all its pairs.
@@ -79,7 +79,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 
     members = _bucket_members(bags)
     contents = _contents(docs, bags, members, similarity)
-    could_match = similarity.is_reached(F.col("pivot.weight"), F.col("pivot.weight"), F.col("weight"))
+    could_match = similarity.is_reached(F.least("pivot.weight", "weight"), F.col("pivot.weight"), F.col("weight"))
     to_pivots = members.where(could_match).select(F.col("bag").alias("a"), F.col("pivot.bag").alias("b"))
     components = store(connected_components(_verified(to_pivots, contents, similarity)))
 
@@ -94,11 +94,17 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 
 
 def _bucket_members(bags: DataFrame) -> DataFrame:
-    """The `bag` and `weight` of all members of each `bucket` but its lightest, the `pivot`."""
+    """The `bag` and `weight` of all members of each `bucket` but its `pivot`.
+
+    The pivot is the member with the most company over all its buckets. Among edited copies that is the original, or
+    the one nearest to it, which resembles many copies that are too far apart to resemble each other.
+    """
     entries = bags.select("bag", "weight", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min(F.struct("weight", "bag")).alias("pivot"), F.count("*").alias("size"))
-    pivots = store(buckets.where("size > 1").drop("size"))
-    return store(entries.join(pivots, "bucket").where("bag != pivot.bag"))
+    shared = store(entries.groupBy("bucket").agg((F.count("*") - 1).alias("company")).where("company > 0"))
+    centrality = F.sum("company").over(Window.partitionBy("bag"))
+    members = store(entries.join(shared, "bucket").withColumn("centrality", centrality))
+    pivots = store(members.groupBy("bucket").agg(F.max(F.struct("centrality", "bag", "weight")).alias("pivot")))
+    return store(members.join(pivots, "bucket").where("bag != pivot.bag").select("bucket", "bag", "weight", "pivot"))
 
 
 def _contents(docs: DataFrame, bags: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
