@@ -2,9 +2,10 @@
 
 import string
 import struct
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import cached_property
 from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillflow.llm.runtime import text_function
-from tillflow.llm.words import cut_fragments, remembering
+from tillflow.llm.words import bounds_of, cut_fragments, remembering
 
 ID_BYTES = 4
 
+_WORDS_PER_CALL = 200
 _SPACES = b" \t\n\r"
 _CLOSING_MARKS = b".,;:!?"
 _PROBE = b"It's  a probe, \n\n\twith 12 Words; e.g.: caf\xc3\xa9 (really)?!  Yes! No?\r\n"
@@ -76,6 +78,17 @@ class Encoder:
         edges = np.frombuffer(offsets, np.int64)[bounds].tolist()
         return [content[start:stop].to_pybytes() for start, stop in pairwise(edges)]
 
+    def _together(self, words: list[bytes]) -> list[bytes]:
+        """A call costs more than a word does, so many words are encoded as one text and told apart by offset."""
+        encoded = []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            spaced = [word.strip().decode(errors="replace") + " " for word in words[first : first + _WORDS_PER_CALL]]
+            tokens = self._tokenizer.encode("".join(spaced), add_special_tokens=False)
+            ids = np.array(tokens.ids, "<u4").tobytes()
+            edges = np.searchsorted(list(map(itemgetter(0), tokens.offsets)), bounds_of(spaced)) * ID_BYTES
+            encoded += [ids[start:stop] for start, stop in pairwise(edges.tolist())]
+        return encoded
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -84,8 +97,8 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _encode_words(self) -> Callable[[Iterable[bytes]], list[bytes]]:
-        return remembering(self._whole)
+    def _encode_words(self) -> Callable[[np.ndarray], list[bytes]]:
+        return remembering(self._together)
 
     @cached_property
     def _words_are_independent(self) -> bool:

@@ -1,6 +1,6 @@
 """Counts the tokens of a SentencePiece byte-pair model by merging with a heap and a linked list."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -96,7 +96,7 @@ class MergeCounter:
         return may_cut
 
     @cached_property
-    def _count_fragments(self) -> Callable[[Iterable[bytes]], list[int]]:
+    def _count_fragments(self) -> Callable[[np.ndarray], list[int]]:
         ranks = self._ranks
         alphabet = {piece for piece in ranks if len(piece) == 1}
 
@@ -107,4 +107,4 @@ class MergeCounter:
                 symbols = sum(1 if character in alphabet else len(character.encode()) for character in text)
             return symbols - count_merges(text, ranks)
 
-        return remembering(count_fragment)
+        return remembering(lambda fragments: list(map(count_fragment, fragments)))

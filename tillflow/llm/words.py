@@ -1,7 +1,6 @@
 """Words of a batch of texts as NumPy arrays, and fingerprints of runs of words."""
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import lru_cache
 from itertools import chain
 from typing import TypeVar
 
@@ -13,7 +12,7 @@ from xxhash import xxh3_64_intdigest
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_REMEMBERED_FRAGMENTS = 500_000
+_REMEMBERED_FRAGMENTS = 800_000
 _LONGEST_REMEMBERED = 48
 
 Result = TypeVar("Result")
@@ -70,7 +69,21 @@ def cut_fragments(texts: list[bytes], may_cut: np.ndarray) -> tuple[np.ndarray,
     return distinct, fragments.indices.to_numpy(), np.searchsorted(cuts, text_bounds)
 
 
-def remembering(compute: Callable[[bytes], Result]) -> Callable[[Iterable[bytes]], list[Result]]:
-    """Apply `compute` to many fragments, keeping the results of a bounded number of recent short ones."""
-    cached = lru_cache(_REMEMBERED_FRAGMENTS)(compute)
-    return lambda fragments: [cached(one) if len(one) <= _LONGEST_REMEMBERED else compute(one) for one in fragments]
+def remembering(compute: Callable[[list[bytes]], list[Result]]) -> Callable[[np.ndarray], list[Result]]:
+    """Have `compute` work only on the fragments that are not among a bounded number of remembered short ones."""
+    known: dict[bytes, Result] = {}
+
+    def look_up(fragments: np.ndarray) -> list[Result]:
+        results = list(map(known.get, fragments))
+        missing = [place for place, result in enumerate(results) if result is None]
+        unknown = fragments[missing].tolist()
+        # Common fragments turn up early, so the newest entries make room.
+        for _ in range(min(len(known) + len(unknown) - _REMEMBERED_FRAGMENTS, len(known))):
+            known.popitem()
+        for place, fragment, result in zip(missing, unknown, compute(unknown)):
+            results[place] = result
+            if len(fragment) <= _LONGEST_REMEMBERED:
+                known[fragment] = result
+        return results
+
+    return look_up
