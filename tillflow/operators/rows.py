@@ -1,10 +1,12 @@
-"""Filters and unions that all other operators share."""
+"""Filters, unions and differences that all other operators share."""
 
 import math
 import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from tillflow.functions.money import exceeds, finite
 
 CHANGE = "change"
 
+# `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
+_PLACE_BITS = 33
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows with a value in all the columns, a finite one for amounts. Unlike `dropna`, this reaches the file scan."""
@@ -31,6 +36,17 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
 
+def without_gaps(rows: DataFrame, place: str, first: int = 0) -> tuple[Column, int]:
+    """Consecutive numbers from `first` in the order of `place`, and the next free number.
+
+    `place` is a stored or cached `monotonically_increasing_id`. Only the number of rows of each task is collected.
+    """
+    task = F.shiftright(place, _PLACE_BITS).cast("int")
+    sizes = dict(rows.groupBy(task).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=first))
+    return F.lit(np.array(starts, np.int64))[task] + F.col(place) % (1 << _PLACE_BITS), starts[-1]
+
+
 def one_per_event(events: DataFrame, pick: Callable[[Column], Column], columns: Sequence[str]) -> DataFrame:
     """The `event_id` and `columns` of one copy of each event: the least or greatest by them, as `pick` decides.
 

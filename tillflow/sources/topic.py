@@ -4,12 +4,12 @@ import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import accumulate
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.operators.rows import without_gaps
 from tillflow.schemas import MESSAGE_COLUMNS
 from tillflow.sources.files import EARLIEST, FileSource
 from tillflow.sources.filesystem import Folder
@@ -17,8 +17,6 @@ from tillflow.sources.tables import WriteId
 from tillflow.sources.workspace import cached
 
 _SHARD_BITS = 16
-# `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
-_PLACE_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -57,8 +55,9 @@ class FileTopic:
             self._save(messages.select(F.col("payload").cast("string")), draft)
         else:
             with cached(messages.select("payload", F.monotonically_increasing_id().alias("place"))) as placed:
-                numbered, next_id = _numbered(placed, next_id)
-                self._save(numbered.withColumn("broker_time", F.timestamp_micros(F.lit(now))), draft)
+                number, next_id = without_gaps(placed, "place", next_id)
+                values = number, F.lit(0), number, F.timestamp_micros(F.lit(now)), F.col("payload")
+                self._save(placed.select(*values).toDF(*MESSAGE_COLUMNS), draft)
         folder.move(draft, f"published-{next_id:019}-{now:019}-{write}")
 
     def _end_of_capture(self, folder: Folder) -> tuple[int, int]:
@@ -123,13 +122,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("broker_time"),
         F.col("value").alias("payload"),
     )
-
-
-def _numbered(placed: DataFrame, first_id: int) -> tuple[DataFrame, int]:
-    """Messages of one log with ids that follow their `place`, and the next free id. Only task sizes are collected."""
-    task = F.shiftright("place", _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(task).count().collect())
-    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=first_id))
-    number = F.lit(starts)[task] + F.col("place") % (1 << _PLACE_BITS)
-    columns = number.alias("message_id"), F.lit(0).alias("topic_shard"), number.alias("shard_offset"), "payload"
-    return placed.select(*columns), starts[-1]
