@@ -4,7 +4,7 @@ import io
 import os
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import tillflow
 from tillflow.functions.columns import ColumnOrName, as_column
+from tillflow.operators.rows import without_gaps
 from tillflow.session import temporary_settings
 from tillflow.sources.filesystem import Folder
 from tillflow.sources.workspace import materialize, scratch_folder
@@ -27,8 +28,6 @@ _STAGE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
-# `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
-_PLACE_BITS = 33
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -97,8 +96,5 @@ def with_rank(rows: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFrame
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = store(in_order.withColumn("rank", F.monotonically_increasing_id()))
-    task = F.shiftright("rank", _PLACE_BITS).cast("int")
-    sizes = dict(numbered.groupBy(task).count().collect())
-    earlier = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
-    rank = F.lit(np.array(earlier, np.int64))[task] + F.col("rank") % (1 << _PLACE_BITS)
-    return numbered.withColumn("rank", rank), earlier[-1]
+    rank, total = without_gaps(numbered, "rank")
+    return numbered.withColumn("rank", rank), total
