@@ -1,5 +1,7 @@
 """Graph algorithms as repeated joins and aggregations. Each pass is stored, so lineage stays short."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from tillflow.operators.rows import stack
 from tillflow.session import shuffle_width
 from tillflow.sources.workspace import cached, materialize
 
-_STEPS_PER_PASS = 8
+_EDGES_PER_TASK = 500_000
+_STEPS_PER_PASS = 6
+_EXTRAPOLATED_PASS = 3
 _LINKS_PER_ROW = 50_000
 
 
@@ -19,14 +23,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     and Todor, "In-database connected component analysis", 2020). In every other pass a node with only one neighbour
     always takes that one's name, which folds up the star around a shared session at once.
     """
-    edges = _stored_edges(links)
+    edges, cores = materialize(_distinct_edges(links)), links.sparkSession.sparkContext.defaultParallelism
     merges = []
-    while not edges.isEmpty():
-        merge = _merge_into_neighbours(edges, len(merges))
+    while edge_count := edges.count():
+        # The number of tasks shrinks with the graph, since one that writes a table costs much even if it has no rows.
+        tasks = max(cores, edge_count // _EDGES_PER_TASK)
+        merge = materialize(_merge_into_neighbours(edges, len(merges)).coalesce(tasks))
         merges.append(merge)
         for end in ("a", "b"):
             edges = edges.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
-        edges = _stored_edges(edges)
+        edges = materialize(_distinct_edges(edges).coalesce(tasks))
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
@@ -61,22 +67,26 @@ def page_rank(
     with cached(by_origin.agg(F.collect_list("move").alias("moves")).sortWithinPartitions(*keys)) as lists:
         # Spark relies on the partitioning of a cache only once it is filled.
         lists.count()
-        while True:
+        for passes in count(1):
             # Scores are scaled so that the jumps, those from dead ends included, bring every node exactly 1.
             start = F.col("score") / (((1 - damping) * total + damping * stranded) / node_count)
             scores = scores.select("id", "parts", start.alias("start"), start.alias("score"))
             for _ in range(_STEPS_PER_PASS):
                 scores = _walk_one_step(scores, lists, keys)
-            scores = materialize(scores)
-            progress = "max(abs(1 - start / score))", "sum(score)", "sum(if(parts = 0, score, 0))"
+            scores = materialize(scores).withColumn("change", F.expr("abs(1 - start / score)"))
+            if passes == _EXTRAPOLATED_PASS:
+                # The slowest error, that of closed loops, shrinks by exactly `damping` a step, so it can be taken out
+                # (Haveliwala and others, "Computing PageRank using power extrapolation", 2003).
+                scores = scores.withColumn("score", F.col("score") - damping**_STEPS_PER_PASS * F.col("start"))
+            progress = "max(change)", "sum(score)", "sum(if(parts = 0, score, 0))"
             change, total, stranded = scores.selectExpr(*progress).first()
             if change <= tolerance:
                 return scores.join(nodes, "id").select("node", (F.col("score") / total).alias("score"))
 
 
-def _stored_edges(links: DataFrame) -> DataFrame:
+def _distinct_edges(links: DataFrame) -> DataFrame:
     proper = links.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _merge_into_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
@@ -87,7 +97,7 @@ def _merge_into_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
     nodes = both_ways.groupBy("node").agg(F.min(rank("neighbour")).alias("best"), F.count("*").alias("neighbours"))
     gives_way = (F.col("neighbours") == 1) & F.lit(pass_number % 2 == 0)
     choice = F.when(gives_way, F.col("best")).otherwise(F.least("best", rank("node")))
-    return materialize(nodes.select("node", choice["name"].alias("component")))
+    return nodes.select("node", choice["name"].alias("component"))
 
 
 def _numbered_graph(
