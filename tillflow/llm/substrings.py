@@ -28,7 +28,6 @@ MIN_WORDS = 50
 GROUP_SUFFIXES = 250_000
 
 _DOCUMENT = ["doc_id", "variant"]
-_GROUPS_PER_TASK = 4
 _PREFIXES_PER_GROUP = 4
 _SAMPLED_PER_PREFIX = 30
 
@@ -71,7 +70,8 @@ def _repeats(docs: DataFrame, min_words: int, group_suffixes: int) -> DataFrame:
         raise ValueError(f"min_words and group_suffixes must be at least 1, got {min_words} and {group_suffixes}")
     passages = _shared_passages(docs.where(F.col("doc_id").isNotNull()), min_words)
     total = passages.agg(F.sum(F.col("n_words") - min_words + 1)).first()[0] or 0
-    groups = max(math.ceil(total / group_suffixes), _GROUPS_PER_TASK * shuffle_width(docs.sparkSession))
+    tasks = shuffle_width(docs.sparkSession)
+    groups = tasks * max(math.ceil(total / group_suffixes / tasks), 1)
 
     depths = [*takewhile(lambda depth: depth < min_words, (3**step for step in count())), min_words]
     suffixes = _suffixes(passages, depths)
@@ -132,7 +132,7 @@ def _crowded_prefixes(suffixes: DataFrame, depths: list[int], most: int) -> Data
 
 
 def _partition_by_prefix(suffixes: DataFrame, crowded: DataFrame, depths: list[int], groups: int) -> DataFrame:
-    """Add the `group` of each suffix's shortest prefix that is not crowded.
+    """Add the `group` of each suffix's shortest prefix that is not crowded, and deal the groups out to tasks in turn.
 
     If even the longest is, its leaves all hang from one node. They are marked as `scattered` over all groups.
     """
@@ -143,7 +143,8 @@ def _partition_by_prefix(suffixes: DataFrame, crowded: DataFrame, depths: list[i
         choices.append(F.when(F.col(match).isNull(), prefix))
     subtree = F.coalesce(*choices)
     group = F.pmod(F.coalesce(subtree, F.xxhash64("doc_id", "start")), F.lit(groups))
-    return suffixes.select(*columns, subtree.isNull().alias("scattered"), group.alias("group"))
+    grouped = suffixes.select(*columns, subtree.isNull().alias("scattered"), group.cast("int").alias("group"))
+    return grouped.repartitionById(shuffle_width(suffixes.sparkSession), F.col("group"))
 
 
 def _deep_leaves(suffixes: DataFrame, depths: list[int]) -> DataFrame:
