@@ -12,6 +12,7 @@ from tests.llm.corpora import documents, prose, stored_rows, with_clashing_colum
 from tillflow.llm.bagminhash import signatures
 from tillflow.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tillflow.llm.queries import document_duplicate_classes
+from tillflow.llm.runtime import store
 
 
 def bag(weights):
@@ -100,6 +101,15 @@ def test_odd_rows_are_classed_and_one_of_each_class_stays(spark):
     assert_same_rows(drop_near_duplicates(docs), kept)
 
 
+def test_texts_are_shuffled_once_per_lookup(spark, stage_plans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert store(drop_near_duplicates(documents(session, ["one", "two"]).repartition(2))).count() == 2
+    lookups = [plan for plan in stage_plans if "row_number" in plan]
+    assert [plan.count("Exchange hashpartitioning(key") for plan in lookups] == [2, 2]
+    assert not any("hashpartitioning(cast" in plan for plan in lookups)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 

@@ -65,7 +65,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of `docs`, unchanged, for each of the `near_duplicate_classes`: one with the smallest id."""
     _, classes = _classify(docs, similarity)
     firsts = classes.where(F.col("key") == F.col("first")).select("key")
-    return _one_per_key(docs, F.struct("*").alias("row")).join(firsts, "key", "left_semi").select("row.*")
+    return _fetch(firsts, docs, F.struct("*").alias("row")).select("row.*")
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -112,7 +112,7 @@ def _contents(docs: DataFrame, bags: DataFrame, members: DataFrame, similarity:
     involved = members.select(F.explode(F.array("bag", "pivot.bag")).alias("bag")).distinct()
     wanted = bags.join(involved, "bag", "left_semi").select("key", "bag")
     tokens = text_function(docs.sparkSession, lambda texts: _tokens(texts, similarity), "array<bigint>")
-    return store(_one_per_key(docs, F.col("text")).join(wanted, "key").select("bag", tokens("text").alias("tokens")))
+    return store(_fetch(wanted, docs, F.col("text")).select("bag", tokens("text").alias("tokens")))
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -190,10 +190,12 @@ def _first_key() -> Column:
     return F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
 
 
-def _one_per_key(docs: DataFrame, carried: Column) -> DataFrame:
-    """Each distinct document `key` once. Spark drops repeats before the shuffle, and a join on the key reuses it."""
+def _fetch(wanted: DataFrame, docs: DataFrame, carried: Column) -> DataFrame:
+    """Add to each wanted `key` the `carried` column of one of its documents. Repeats are dropped before the shuffle."""
+    # Stored keys have nullable fields. Only if both types agree does the join reuse the window's shuffle of the texts.
+    keyed = docs.select(document_key().cast(wanted.schema["key"].dataType).alias("key"), carried)
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key.doc_id"))
-    return docs.select(document_key().alias("key"), carried).withColumn("copy", copy).where("copy = 1").drop("copy")
+    return keyed.withColumn("copy", copy).where("copy = 1").drop("copy").join(wanted, "key")
 
 
 def _shingles(texts: list[bytes], width: int) -> list[np.ndarray]:
