@@ -84,7 +84,7 @@ def test_best_fit_by_counts_equals_placing_one_piece_at_a_time():
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_the_library(name):
     maker, tokenizer = random.Random(2), Tokenizer.from_file(tokenizer_path(name))
-    parts = [*"aJs .,;!?'\n\t1<|é\u030c\u00a0Σ語", "'ll", "the", "<|endoftext|>"]
+    parts = [*"aJs .,;!?'-#\"\n\t1<|éÉßİǅж\u030c\u00a0Σ語", "'ll", "the", "<|endoftext|>"]
     texts = [*ODD_TEXTS[1:], *("".join(maker.choices(parts, k=maker.randrange(25))) for _ in range(3000))]
     encoded = Encoder(tokenizer.to_str()).encode([text.encode() for text in texts])
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -5,7 +5,6 @@ import struct
 from collections.abc import Callable
 from functools import cached_property
 from itertools import pairwise
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -15,13 +14,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillflow.llm.runtime import text_function
-from tillflow.llm.words import bounds_of, cut_fragments, remembering
+from tillflow.llm.words import cut_fragments, remembering
 
 ID_BYTES = 4
 
-_WORDS_PER_CALL = 200
+_END_OF_CYRILLIC = 0x530
 _SPACES = b" \t\n\r"
-_CLOSING_MARKS = b".,;:!?"
+_CLOSING_MARKS = b'!"#$%&)*,-.:;?'
 _PROBE = b"It's  a probe, \n\n\twith 12 Words; e.g.: caf\xc3\xa9 (really)?!  Yes! No?\r\n"
 
 
@@ -38,7 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, piece_tokens: int, end_id
     if piece_tokens < 1:
         raise ValueError(f"piece_tokens must be at least 1, got {piece_tokens}")
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
-    ending, piece_bytes = struct.pack("<I", end_id), piece_tokens * ID_BYTES
+    ending, piece_bytes = _packed([end_id]), piece_tokens * ID_BYTES
 
     def cut(texts: list[bytes]) -> pa.Array:
         closed = (ids + ending for ids in encoder.value.encode(texts))
@@ -66,8 +65,7 @@ class Encoder:
         return self._by_words(texts) if self._words_are_independent else [self._whole(text) for text in texts]
 
     def _whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
     def _by_words(self, texts: list[bytes]) -> list[bytes]:
         may_cut = np.zeros((256, 256), bool)
@@ -78,17 +76,29 @@ class Encoder:
         edges = np.frombuffer(offsets, np.int64)[bounds].tolist()
         return [content[start:stop].to_pybytes() for start, stop in pairwise(edges)]
 
-    def _together(self, words: list[bytes]) -> list[bytes]:
-        """A call costs more than a word does, so many words are encoded as one text and told apart by offset."""
-        encoded = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            spaced = [word.strip().decode(errors="replace") + " " for word in words[first : first + _WORDS_PER_CALL]]
-            tokens = self._tokenizer.encode("".join(spaced), add_special_tokens=False)
-            ids = np.array(tokens.ids, "<u4").tobytes()
-            edges = np.searchsorted(list(map(itemgetter(0), tokens.offsets)), bounds_of(spaced)) * ID_BYTES
-            encoded += [ids[start:stop] for start, stop in pairwise(edges.tolist())]
+    def _each_word(self, words: list[bytes]) -> list[bytes]:
+        """A word of plain letters goes straight to the model, which costs a third of the library's full path."""
+        tokenize, spellings = self._tokenizer.model.tokenize, self._letter_spellings
+        is_plain, encoded = set(map(chr, spellings)).issuperset, []
+        for word in words:
+            text = word.lstrip(_SPACES).decode(errors="replace")
+            ids = [token.id for token in tokenize(text.translate(spellings))] if is_plain(text) else None
+            encoded.append(self._whole(word) if ids is None else _packed(ids))
         return encoded
 
+    @cached_property
+    def _letter_spellings(self) -> dict[int, str]:
+        """How the library hands each Latin, Greek or Cyrillic letter to the model, if it keeps it within a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return {}
+        spellings = {}
+        for letter in filter(str.isalpha, map(chr, range(_END_OF_CYRILLIC))):
+            (word, _), *others = splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a"))
+            if not others and word[0] == word[-1] == "a":
+                spellings[ord(letter)] = word[1:-1]
+        return spellings
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -98,11 +108,15 @@ class Encoder:
 
     @cached_property
     def _encode_words(self) -> Callable[[np.ndarray], list[bytes]]:
-        return remembering(self._together)
+        return remembering(self._each_word)
 
     @cached_property
     def _words_are_independent(self) -> bool:
         """Whether white space only separates words, and closing marks are split from the letters before them."""
         added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probes = [_PROBE, *added]
+        probes = [_PROBE, *(b"a%cb" % mark for mark in _CLOSING_MARKS), *added, *(b"a%sb" % token for token in added)]
         return not self._whole(_SPACES) and self._by_words(probes) == [self._whole(probe) for probe in probes]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
