@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.columns import computed_once
 from tillflow.llm.runtime import store
+from tillflow.session import shuffle_width
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -51,12 +52,13 @@ def filter_urls(
     """
     url = F.coalesce("url", F.lit(""))
     host = F.translate(F.regexp_extract(url, _PARTS, 1), string.ascii_uppercase, string.ascii_lowercase)
-    parts = pages.select("page_id", url.alias("url"), host.alias("host"), F.regexp_extract(url, _PARTS, 2).alias("path"))
+    path = F.regexp_extract(url, _PARTS, 2)
+    parts = pages.select("page_id", url.alias("url"), host.alias("host"), path.alias("path"))
     ruled = store(parts.withColumn("ruling", _ruling(rules)).select(*parts.columns, "ruling.*"))
     scores = store((model or UrlModel.fit(ruled)).score(ruled))
     by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
-    verdict = F.coalesce("verdict", by_model).alias("verdict")
-    return ruled.join(scores, "url").select("page_id", "host", "path", "rule", verdict, "log_ratio", "block_probability")
+    judged = ruled.join(scores, "url").withColumn("verdict", F.coalesce("verdict", by_model))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability")
 
 
 @dataclass(frozen=True)
@@ -118,10 +120,12 @@ class MarkovPair:
         distinct = urls.select(F.coalesce("url", F.lit("")).alias("url")).distinct()
         numbered = store(distinct.withColumn("number", F.monotonically_increasing_id()))
         grams = _grams(numbered, self.order)
-        # With the ratios stored, this is a plain join, in which Spark splits a gram that nearly every URL has.
-        ratios = store(self._gram_ratios(grams.select("gram").distinct()))
+        # With the ratios stored, this is a plain join, in which Spark splits a gram that nearly every URL has. The hint
+        # keeps it from broadcasting the grams, whose size it would judge by that of the URLs.
+        ratios = store(self._gram_ratios(grams.select("gram").distinct())).hint("merge")
         mean = (F.sum("ratio") * _RESOLUTION / F.count("*")).alias("log_ratio")
-        return grams.join(ratios, "gram").groupBy("number").agg(mean).join(numbered, "number").select("url", "log_ratio")
+        means = grams.join(ratios, "gram").groupBy("number").agg(mean)
+        return means.join(numbered, "number").select("url", "log_ratio")
 
     def _gram_ratios(self, grams: DataFrame) -> DataFrame:
         steps = (
@@ -162,7 +166,9 @@ def _ruling(rules: Sequence[UrlRule]) -> Column:
 def _grams(urls: DataFrame, order: int) -> DataFrame:
     """Replace `url` by a row for each of its characters and its end: a `gram` that has the `order` before it too."""
     padded = F.concat(F.lit(_START * order), "url", F.lit(_END))
-    split = urls.withColumn("characters", computed_once(F.split(padded, "")))
+    # URLs are small beside the rows that they become, so they are spread over all tasks first.
+    spread = urls.repartition(shuffle_width(urls.sparkSession), "url")
+    split = spread.withColumn("characters", computed_once(F.split(padded, "")))
     starts = F.sequence(F.lit(1), F.size("characters") - order)
     grams = F.transform(starts, lambda start: F.concat_ws("", F.slice("characters", start, order + 1)))
     return split.withColumn("gram", F.explode(grams)).drop("url", "characters")
