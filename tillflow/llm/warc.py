@@ -4,7 +4,6 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from gzip import BadGzipFile, GzipFile
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -116,19 +115,41 @@ def format_record(record: dict) -> bytes:
 
 def parse_records(archive: bytes) -> Iterator[dict]:
     """The records of a plain or gzipped archive. Blocks are taken by their length, so they may hold any bytes."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
-        stream = GzipFile(fileobj=stream)
+    stream = io.BufferedReader(_Inflater(archive)) if archive.startswith(_GZIP_MAGIC) else io.BytesIO(archive)
     try:
         for line in stream:
             if line.startswith(b"WARC/"):
                 yield _parse_record(stream)
             elif line.strip():
                 raise ValueError(f"expected the start of a record, found {line[:40]!r}")
-    except (ValueError, EOFError, BadGzipFile, zlib.error) as error:
+    except (ValueError, EOFError, zlib.error) as error:
         yield {"record_type": UNREADABLE, "payload": str(error).encode()}
 
 
+class _Inflater(io.RawIOBase):
+    """Gzip members as one stream. The standard library's reader spends most of its time starting small members."""
+
+    def __init__(self, members: bytes):
+        self._members, self._at, self._member = members, 0, zlib.decompressobj(_GZIP_FORMAT)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (self._member.eof and self._at == len(self._members)):
+            if self._member.eof:
+                self._member = zlib.decompressobj(_GZIP_FORMAT)
+            offered = self._members[self._at : self._at + io.DEFAULT_BUFFER_SIZE]
+            content = self._member.decompress(offered, len(buffer))
+            self._at += len(offered) - len(self._member.unused_data or self._member.unconsumed_tail)
+            if content:
+                buffer[: len(content)] = content
+                return len(content)
+            if not offered and not self._member.eof:
+                raise EOFError("the archive ends within a gzip member")
+        return 0
+
+
 def _parse_record(stream: BinaryIO) -> dict:
     header = bytearray()
     while (line := stream.readline()).strip():
