@@ -9,6 +9,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import ITEM, ODD_TEXTS, documents, prose, table, with_clashing_columns
+from tillflow.llm import decontamination
 from tillflow.llm.decontamination import WuManber, drop_contaminated, find_contamination
 
 
@@ -69,6 +70,32 @@ def test_a_passage_at_the_end_of_a_very_long_text_counts_but_none_across_two_tex
     assert rows_of(clean) == rows_of(docs.where("doc_id > 0"))
 
 
+def test_only_hits_are_stored_between_the_groups_of_a_large_benchmark(spark, monkeypatch):
+    stored, store = [], decontamination.store
+
+    def recording(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "store", recording)
+    items = [(seed, " ".join(prose(seed, 12))) for seed in range(3)]
+    clean = [*enumerate(ODD_TEXTS), (None, None), *[(None, "nothing leaked")] * 2]
+    leaks = [*items, items[2], (None, items[1][1])]
+    docs = with_clashing_columns(documents(spark, clean + leaks))
+    kept = drop_contaminated(docs, table(spark, ITEM, items), group_bytes=1)
+    assert kept.columns == docs.columns
+    assert rows_of(kept) == rows_of(with_clashing_columns(documents(spark, clean)))
+    assert all(hits.columns == ["key", "hit_words", "item_ids"] for hits in stored)
+    assert [hits.count() for hits in stored] == [2, 1]
+
+
+@pytest.mark.parametrize("operator", [find_contamination, drop_contaminated])
+def test_one_group_takes_one_search_and_no_shuffle(spark, operator):
+    result = operator(documents(spark, ["a b"]), table(spark, ITEM, [(1, "b")]))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("in_slices(") == 1 and "Exchange" not in plan
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), table(spark, ITEM, [(1, "a")])).isEmpty()
     assert rows_of(find_contamination(documents(spark, ["a b"]), table(spark, ITEM, []))) == [(0, 2, (), ())]

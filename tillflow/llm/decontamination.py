@@ -6,16 +6,18 @@ Wu and Manber, "A fast algorithm for multi-pattern searching", 1994.
 import string
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.runtime import store, text_function, utf8
+from tillflow.functions.columns import computed_once
+from tillflow.llm.runtime import document_key, store, text_function, utf8
 from tillflow.llm.words import GOLDEN, bounds_of
 
 WINDOW_WORDS = 10
@@ -24,6 +26,7 @@ GROUP_BYTES = 8 << 20
 _BLOCK_WORDS = 3
 _LANE_WORDS = 256
 _MATCHES = "n_words bigint, hit_words array<int>, item_ids array<string>"
+_HIT_LISTS = ("hit_words", "item_ids")
 
 # Lower-cases A-Z and turns all other ASCII but letters and digits into spaces.
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -44,20 +47,34 @@ def find_contamination(
     pattern is hit. Both lists are sorted, the ids as strings.
 
     The benchmark is broadcast in groups of at most `group_bytes`, or one item if that is longer. Each group takes
-    one scan of the documents, which are never shuffled.
+    one scan of the documents. Only hits are kept between scans, and no text is stored or shuffled.
 
     A null or empty text has no words, on either side. Repeated documents each get their row. Items that share an id
     count as one, and an item without an id hits words but is not listed. Other columns are ignored.
     """
-    found = _search(docs.select("doc_id", "text"), benchmark, window, group_bytes)
-    return found.select("row.doc_id", "matches.*")
+    matches, further = _search(docs, benchmark, window, group_bytes)
+    found = docs.select(document_key().alias("key"), matches.alias("matches")).select("key", "matches.*")
+    if further is not None:
+        lists = (F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in _HIT_LISTS)
+        merged = {name: F.array_union(name, F.coalesce(f"more_{name}", name)) for name in _HIT_LISTS}
+        found = found.join(store(further.groupBy("key").agg(*lists)), "key", "left")
+        found = found.withColumns({name: F.array_sort(values) for name, values in merged.items()})
+    return found.select("key.doc_id", "n_words", *_HIT_LISTS)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, group_bytes: int = GROUP_BYTES
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, in which `find_contamination` hits no word."""
-    return _search(docs, benchmark, window, group_bytes).where(F.size("matches.hit_words") == 0).select("row.*")
+    """The rows of `docs`, unchanged, in which `find_contamination` hits no word.
+
+    With more than one group of items, the rows are joined once with the keys of those that the later groups hit.
+    """
+    matches, further = _search(docs, benchmark, window, group_bytes)
+    clean = docs.where(F.size(matches["hit_words"]) == 0)
+    if further is None:
+        return clean
+    keyed = clean.select(document_key().alias("key"), F.struct("*").alias("row"))
+    return keyed.join(further, "key", "left_anti").select("row.*")
 
 
 class WuManber:
@@ -176,25 +193,28 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_FOLDING).split()
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, window: int, group_bytes: int) -> DataFrame:
-    """Each document as `row`, with its `matches` in all groups of items."""
+def _search(docs: DataFrame, benchmark: DataFrame, window: int, group_bytes: int) -> tuple[Column, DataFrame | None]:
+    """The matches of `text` in the first group of items, and the stored hits of all further groups if there are any."""
     if window < 1:
         raise ValueError(f"window must be at least 1, got {window}")
-    spark, groups = docs.sparkSession, _item_groups(benchmark, group_bytes)
-    found = docs.select(F.struct("*").alias("row")).withColumn("matches", _matches(spark, next(groups), window))
-    for items in groups:
-        both = store(found).withColumn("more", _matches(spark, items, window))
-        lists = (
-            F.array_sort(F.array_union(f"matches.{name}", f"more.{name}")).alias(name)
-            for name in ("hit_words", "item_ids")
-        )
-        found = both.select("row", F.struct("matches.n_words", *lists).alias("matches"))
-    return found
-
-
-def _matches(spark: SparkSession, items: list[Item], window: int) -> Column:
-    group = spark.sparkContext.broadcast(_ItemGroup(items, window))
-    return text_function(spark, lambda texts: group.value.match(texts), _MATCHES)("row.text")
+    context = docs.sparkSession.sparkContext
+    groups = (context.broadcast(_ItemGroup(items, window)) for items in _item_groups(benchmark, group_bytes))
+    matches = _matches(docs, next(groups))
+    further = [_stored_hits(docs, group) for group in groups]
+    return matches, reduce(DataFrame.unionByName, further) if further else None
+
+
+def _matches(docs: DataFrame, group: Broadcast) -> Column:
+    return text_function(docs.sparkSession, lambda texts: group.value.match(texts), _MATCHES)("text")
+
+
+def _stored_hits(docs: DataFrame, group: Broadcast) -> DataFrame:
+    """One row for the `key` of each document that the group hits, with its lists. The group is then released."""
+    found = docs.select(document_key().alias("key"), computed_once(_matches(docs, group)).alias("matches"))
+    hits = found.select("key", "matches.hit_words", "matches.item_ids").where(F.size("hit_words") > 0)
+    stored = store(hits.dropDuplicates(["key"]))
+    group.destroy()
+    return stored
 
 
 def _item_groups(benchmark: DataFrame, group_bytes: int) -> Iterator[list[Item]]:
