@@ -19,7 +19,7 @@ PLAIN_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 FRAGMENTS = [*"a_@.-+ ()7é７\u200b", "b.c", "@x.y", "1.", "0255.", "256", "1.2.3.4", "4111 1111", "11111111", "+1555"]
-FRAGMENTS += [" dot ", " at ", "[at]", "one "]
+FRAGMENTS += [" dot ", " at ", "[at]", "one ", " arroba ", " punto ", " dos un six", "&#64;", "&#1;", "%40"]
 
 
 def is_valid(kind, found):
@@ -55,11 +55,21 @@ def test_plain_identifiers_are_exactly_those_of_the_simple_patterns(text):
         ("email", "ann＠example．org"),
         ("email", "a\u200bnn@exam\u00adple.org"),
         ("email", "\ufb01n [\u0430t] example d\u043et org"),
+        ("email", "&#97;nn&commat;example&#x2E;or&#103;"),
+        ("email", "ann%40example%2eorg"),
+        ("email", "ann&#xFF20;example.org"),
+        ("email", "ann punto lee arroba example punto org"),
+        ("email", "ann arobase example point org"),
+        ("email", "ann Klammeraffe example.org"),
         ("ip", "192[.]0[.]2[.]44"),
+        ("ip", "un neuf deux point zéro point deux point six"),
         ("ip", "one nine two dot zero dot two dot four four"),
         ("ip", "\U0001d7cf\U0001d7d7\U0001d7d0.0.2.\u0664"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
         ("card", "four one one one 1111-1111 One-One-One-One"),
+        ("card", "vier-eins-eins-eins 1111 1111 Eins Eins Eins Eins"),
+        ("phone", "más uno dos cero dos cinco cinco cinco cero uno cuatro tres"),
+        ("phone", "plus eins (202) fünf fünf fünf null eins vier drei"),
         ("phone", "plus one (202) five five five zero one four three"),
         ("phone", "＋1\u00a0202\u2011555\u20110143"),
     ],
@@ -71,19 +81,37 @@ def test_a_disguise_is_traced_to_exactly_its_source_characters(kind, disguise):
 
 @pytest.mark.parametrize(
     "text",
-    ["We met at noon. Then one or two left", "Look at example.org", "a dot on the map at last", "someone often phones"],
+    [
+        "We met at noon. Then one or two left",
+        "Look at example.org",
+        "a dot on the map at last",
+        "someone often phones",
+        "tired @ this point we left",
+        "un deux trois, c'est un point de vue",
+        "una arroba de vino a punto de caer",
+        "R&amp;D grew by 40%2 years ago &#9999999;",
+    ],
 )
 def test_ordinary_prose_is_left_alone(text):
     assert spans_in(text) == []
 
 
+def test_a_common_word_after_an_identifier_is_not_taken_for_part_of_it():
+    assert spans_in("+1 202 555 0143 un soir, ann@example.org point final") == [
+        ("phone", 0, 15, False),
+        ("email", 25, 40, False),
+    ]
+
+
 def test_a_plain_span_stays_when_a_disguised_one_reaches_further():
     text = "to j\u043ehn@example.org now"
     assert spans_in(text) == [("email", 3, 19, True), ("email", 5, 19, False)]
     assert redact(text, spans_in(text)) == "to [EMAIL] now"
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "a.", "a@", "+1", " at a", "one ", "\u0430", "9" * 5000 + "."])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1 ", "a.", "a@", "+1", " at a", "one ", "\u0430", "9" * 5000 + ".", "dos punto ", "&#49;"]
+)
 def test_long_runs_that_lead_nowhere_take_linear_time(unit):
     text = unit * (200_000 // len(unit)) + ", ann@example.org"
     assert spans_in(text)[-1] == ("email", len(text) - 15, len(text), False)

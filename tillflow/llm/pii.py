@@ -4,6 +4,7 @@ A chain of transducers rewrites a text into its plain form. Each records what it
 in the plain form can be traced back to the very characters that spell it in the source.
 """
 
+import html
 import re
 import sys
 import unicodedata
@@ -12,6 +13,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +31,18 @@ _LOOKALIKES = {
 }
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _SIGN_NAMES = {"at": "@", "dot": ".", "plus": "+", "dash": "-"}
+# The digits from zero to nine, the at sign and the dot in German, Spanish and French.
+_FOREIGN_DIGIT_NAMES = (
+    ("null", "eins", "zwei", "drei", "vier", "fünf", "sechs", "sieben", "acht", "neun"),
+    ("cero", "uno", "dos", "tres", "cuatro", "cinco", "seis", "siete", "ocho", "nueve"),
+    ("zéro", "un", "deux", "trois", "quatre", "cinq", "six", "sept", "huit", "neuf"),
+)
+_FOREIGN_AT_NAMES = ("klammeraffe", "arroba", "arobase")
+_FOREIGN_DOT_NAMES = ("punkt", "punto", "point")
+
+# HTML character references, and the URL escapes of the at sign, the plus and the dot.
+_ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|plus|period);|%(?:40|2[BbEe])")
+_ANY_CASE = re.IGNORECASE | re.ASCII
 
 _SPAN = pa.struct({"kind": pa.utf8(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()})
 _SPANS = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
@@ -127,12 +141,18 @@ class Alignment:
 
 @dataclass(frozen=True)
 class Transducer:
-    """Copies a text from left to right, writing `output(match)` in place of each match of `pattern`."""
+    """Copies a text from left to right, writing `output(match)` in place of each match of `pattern`.
+
+    With a `cue`, it changes only the texts in which that occurs.
+    """
 
     pattern: re.Pattern
     output: Callable[[re.Match], str]
+    cue: re.Pattern | None = None
 
     def apply(self, source: str) -> tuple[str, Alignment]:
+        if self.cue and not self.cue.search(source):
+            return source, Alignment([])
         edits = []
 
         def replace(match: re.Match) -> str:
@@ -147,16 +167,13 @@ class Transducer:
 
 @cache
 def _transducers() -> tuple[Transducer, ...]:
-    """Homoglyphs first, since the names of digits and signs may be written with them."""
+    """Escapes and homoglyphs first, since the names of digits and signs may be written with them."""
     plain_forms = _plain_forms()
     # A class tests characters beyond the basic plane one by one, so those are matched as a range and looked up.
     basic = "".join(character for character in plain_forms if character <= "\uffff")
     homoglyphs = re.compile(f"[{basic}\U00010000-\U0010ffff]")
 
-    flags = re.IGNORECASE | re.ASCII
-    name = "|".join(_DIGIT_NAMES)
-    # A spelled digit takes up the gap to the next one, so that "one nine two" reads as one number.
-    digits = re.compile(rf"(?u:\b)({name})(?u:\b)(?:[ -](?=(?:{name})(?u:\b)))?", flags)
+    digits = re.compile(_spelled_digit("|".join(_DIGIT_NAMES)), _ANY_CASE)
 
     bracketed = r"[\[({<] ?(%s) ?[\])}>]"
     any_dot = rf"(?: ?{bracketed % '?:dot|[.]'} ?| dot )"
@@ -168,19 +185,36 @@ def _transducers() -> tuple[Transducer, ...]:
         rf" (at) (?=[\w.-]++{any_dot}\w)",
         r"\b(plus) ?(?=[0-9])",
     )
-    signs = re.compile("|".join(sign_forms), flags)
+    signs = re.compile("|".join(sign_forms), _ANY_CASE)
 
     def sign(match: re.Match) -> str:
         written = match[match.lastindex].lower()
         return _SIGN_NAMES.get(written, written)
 
     return (
+        Transducer(_ESCAPE, lambda match: html.unescape(unquote(match[0]))),
         Transducer(homoglyphs, lambda match: plain_forms.get(match[0], match[0])),
+        _foreign_names(),
         Transducer(digits, lambda match: str(_DIGIT_NAMES.index(match[1].lower()))),
         Transducer(signs, sign),
     )
 
 
+def _foreign_names() -> Transducer:
+    """Words such as "un" and "point" are common, so they count only in a text that spells an at sign or a number."""
+    digits = {name: str(value) for names in _FOREIGN_DIGIT_NAMES for value, name in enumerate(names)}
+    plain = digits | dict.fromkeys(_FOREIGN_AT_NAMES, "@") | dict.fromkeys(_FOREIGN_DOT_NAMES, ".") | {"más": "+"}
+    digit, at, dot = map("|".join, (digits, _FOREIGN_AT_NAMES, _FOREIGN_DOT_NAMES))
+    forms = _spelled_digit(digit), rf" ({at}|{dot}) (?=\w)", rf"\b(más) (?=(?:{digit})\b)"
+    cue = re.compile(rf"[ -](?:(?:{at}) |(?:{digit})(?:[ -](?:(?:{dot}) )?(?:{digit})\b){{2}})", _ANY_CASE)
+    return Transducer(re.compile("|".join(forms), _ANY_CASE), lambda match: plain[match[match.lastindex].lower()], cue)
+
+
+def _spelled_digit(names: str) -> str:
+    """A digit's name takes up the gap to the next one, so that "one nine two" reads as one number."""
+    return rf"(?u:\b)({names})(?u:\b)(?:[ -](?=(?:{names})(?u:\b)))?"
+
+
 def _plain_forms() -> dict[str, str]:
     """ASCII for wide, styled and circled characters and the digits of all scripts, and nothing for invisible ones."""
     forms = dict(_LOOKALIKES)
