@@ -19,7 +19,7 @@ _MOST_BITS_PER_DIMENSION = 10
 def hilbert_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 6) -> DataFrame:
     """The rows with their `curve_index`, their `shard` from 0 and their gapless `slot` in it from 0.
 
-    Each of the `dimensions`, columns of any type that sorts, is quantised into `2 ** bits` cells of about equally
+    Each of the `dimensions`, columns of any atomic type, is quantised into `2 ** bits` cells of about equally
     many rows. Rows are sorted along the Hilbert curve through the cells, and cut into runs whose row counts are at
     most one apart. A crowded cell therefore spreads over several shards and tasks.
 
